@@ -1,0 +1,63 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, Decimal):
+        return float(f"{float(v):.9g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_sql(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same(df, con, sql, columns=None):
+    """Same column names (when given), same rows in any order, floats to 9 digits."""
+    if columns is not None:
+        assert df.columns == list(columns), df.columns
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
+    assert len(got) == len(want), (len(got), len(want))
+    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diffs, diffs[:5]
