@@ -76,7 +76,9 @@ def asof_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe
     run = Window.partitionBy(*keys, "__b").orderBy("__t", "__kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = both.withColumn("__run", F.max("__ev").over(run)).filter(F.col("__kind") == 1)
-    last = both.filter(F.col("__kind") == 0).groupBy(*keys, "__b").agg(F.max("__ev").alias("__last"))
+    # One summary row per (key, bucket) holding events or probes; a probe's bucket
+    # may have no event at all and still needs the carry from earlier buckets.
+    last = both.groupBy(*keys, "__b").agg(F.max("__ev").alias("__last"))
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(*keys, "__b", F.max("__last").over(before).alias("__carry"))
     w, c = within.alias("w"), carry.alias("c")

@@ -42,6 +42,15 @@ CYCLE_REQUIRED = ("lote_id", "granja", "evento", "event_ts", "cantidad_animales"
 
 # ---------------------------------------------------------------- transforms
 
+def bronze_rules() -> list:
+    """Swine bronze has no row rules: every landed row is kept."""
+    return []
+
+
+def bronze_typed(raw: DataFrame) -> DataFrame:
+    return raw
+
+
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Every raw row, all columns as text, plus the batch label; no row rules."""
     check_required_columns(raw, BRONZE_REQUIRED)
