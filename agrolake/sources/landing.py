@@ -10,11 +10,8 @@ exactly as landed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from agrolake.functions.parsing import blank_to_null
-
 # Landing table of each domain, keyed by the domain's name.
 LANDING_TABLES = {
     "cerdos": "cerdos_eventos",
@@ -32,6 +29,32 @@ BRANCHES = "sucursales"
 GRAIN_PLANTS = "plantas_acopio"
 
 
+# Raw text columns of each domain, in file order; every landing table ends
+# with batch_id (bigint) and execution_date (text).
+LANDING_COLUMNS = {
+    "cerdos": ("event_id", "lote_id", "event_timestamp", "unidad_negocio", "tipo_evento", "evento",
+               "granja", "cantidad_animales", "peso_promedio_kg", "destino", "created_at"),
+    "camiones": ("event_id", "trip_id", "event_timestamp", "unidad_negocio", "tipo_evento", "evento",
+                 "patente", "origen", "destino", "peso_kg", "created_at"),
+    "cereales": ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
+                 "cereal", "peso_kg", "origen", "destino", "planta_acopio", "created_at"),
+    "ganaderia": ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
+                  "animal_id", "categoria", "peso_kg", "origen", "destino", "establecimiento",
+                  "created_at"),
+    "insumos": ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
+                "insumo", "categoria", "cantidad", "unidad_medida", "origen", "destino", "sucursal",
+                "created_at"),
+    "semillero": ("event_id", "lote_id", "event_timestamp", "unidad_negocio", "tipo_evento", "evento",
+                  "cultivo", "cantidad_bolsas", "origen", "destino", "created_at"),
+}
+
+
+def landing_schema(domain: str) -> str:
+    """DDL schema of a landing table: raw text columns plus the two batch columns."""
+    cols = ", ".join(f"`{c}` string" for c in LANDING_COLUMNS[domain])
+    return f"{cols}, `batch_id` bigint, `execution_date` string"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -42,19 +65,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:
-    """Turn empty text into NULL in every string column."""
-    return df.select(*[
-        blank_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
-        else F.col(f.name)
+    """Turn empty text into NULL in every string column (one projection)."""
+    return df.selectExpr(*[
+        f"NULLIF(`{f.name}`, '') AS `{f.name}`" if isinstance(f.dataType, StringType) else f"`{f.name}`"
         for f in df.schema.fields
     ])
 
 
 def read_landing(spark: SparkSession, base_dir: str, domain: str) -> DataFrame:
-    """Raw rows of one domain, every batch, empty text as NULL."""
+    """Raw rows of one domain, every batch, empty text as NULL.
+
+    The table is read through its declared schema, so no file footer is read
+    to infer it and columns bind by name, never by position.
+    """
     if domain not in LANDING_TABLES:
         raise ValueError(f"unknown domain {domain!r}")
-    return blanks_to_null(read_table(spark, base_dir, LANDING_TABLES[domain]))
+    raw = spark.read.schema(landing_schema(domain)).parquet(table_path(base_dir, LANDING_TABLES[domain]))
+    return blanks_to_null(raw)
 
 
 def read_lookup(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
