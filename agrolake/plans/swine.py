@@ -35,6 +35,7 @@ BRONZE_REQUIRED = ("event_id", "event_timestamp", "evento", "lote_id", "granja",
                    "cantidad_animales", "peso_promedio_kg", "destino")
 # Lifecycle stages of a pig lot, in order.
 STAGES = ("NACIMIENTO", "ALIMENTACION", "SANIDAD", "TRASLADO", "VENTA")
+BRONZE_COLUMNS = RAW_COLUMNS + ("execution_date",)
 SILVER_COLUMNS = ("event_id", "lote_id", "event_ts", "evento", "granja",
                   "cantidad_animales", "peso_promedio_kg", "destino", "execution_date")
 CYCLE_REQUIRED = ("lote_id", "granja", "evento", "event_ts", "cantidad_animales")
@@ -54,7 +55,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Every raw row, all columns as text, plus the batch label; no row rules."""
     check_required_columns(raw, BRONZE_REQUIRED)
-    return raw.select(*RAW_COLUMNS, "execution_date")
+    return raw.select(*BRONZE_COLUMNS)
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
