@@ -26,10 +26,10 @@ from agrolake.plans import cattle, grain, seed, supplies, swine, trucks
 from agrolake.plans.domains import plan
 from agrolake.session import checkpoint_dir
 from agrolake.sources import manifests as M
+from agrolake.sources import versioned
 from agrolake.sources.landing import LANDING_COLUMNS, read_landing
 from agrolake.sources.storage import (
-    Layout, path_exists, read_batch, read_history, read_text, validate_date, validate_domain,
-    write_batch, write_kpi_tables, write_text,
+    Layout, read_batch, read_history, validate_date, validate_domain, write_batch, write_kpi_tables,
 )
 
 log = logging.getLogger(__name__)
@@ -287,29 +287,19 @@ def ingest_generic(spark: SparkSession, layout: Layout, domain: str, execution_d
 
 # ---------------------------------------------------------------- merged truck history
 
-def _current_version(spark: SparkSession, table_dir: str) -> str | None:
-    pointer = f"{table_dir}/_current"
-    return read_text(spark, pointer).strip() if path_exists(spark, pointer) else None
-
-
 def read_merged_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = _current_version(spark, table_dir)
-    return None if version is None else read_batch(spark, f"{table_dir}/{version}")
+    return versioned.read_current(spark, table_dir)
 
 
 def merge_trucks_batch(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> str:
     """Upsert one silver batch into the merged truck history.
 
     The new content (newest record per trip, milestone and time over the old
-    content plus the batch) is written to a fresh version folder, and only then
-    does the ``_current`` pointer move to it. A stop before the pointer moves
-    leaves the previous version current; merging a batch again is a no-op.
+    content plus the batch) becomes a new version of the table; a stop before
+    it is published leaves the previous version current, and merging a batch
+    again is a no-op.
     """
     rows = silver_batch.select(*trucks.MERGE_COLUMNS)
-    current = read_merged_history(spark, table_dir)
+    current = versioned.read_current(spark, table_dir)
     combined = rows if current is None else current.select(*trucks.MERGE_COLUMNS).unionByName(rows)
-    merged = trucks.merged_history_rows(combined)
-    version = f"v={uuid.uuid4().hex}"
-    write_batch(merged, f"{table_dir}/{version}")
-    write_text(spark, f"{table_dir}/_current", version)
-    return version
+    return versioned.publish(spark, table_dir, trucks.merged_history_rows(combined))
