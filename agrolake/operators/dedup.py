@@ -23,16 +23,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ``order`` entries are columns or column names; ties on all of them keep an
     arbitrary one of the tied rows, so callers end the tuple with enough
     columns to make it total. ``payload`` defaults to every non-key column.
+    Each column travels once in the packed row: a payload column that is also
+    an ordering column is read back from its ordering slot.
     """
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(
-        *[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(p).alias(p) for p in payload],
-    )
-    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{p}").alias(p) for p in payload])
+    slots, fields = {}, []
+    for i, o in enumerate(order):
+        name = f"__o{i}"
+        fields.append((F.col(o) if isinstance(o, str) else o).alias(name))
+        if isinstance(o, str) and o not in slots:
+            slots[o] = name
+    for p in payload:
+        if p not in slots:
+            slots[p] = p
+            fields.append(F.col(p).alias(p))
+    best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{slots[p]}").alias(p) for p in payload])
 
 
 def distinct_ignoring(df: DataFrame, ignore: Sequence[str]) -> DataFrame:

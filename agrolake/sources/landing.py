@@ -59,8 +59,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Raw times carry no zone and are defined as UTC; parsing and calendar dates
+    follow the session time zone, so every job pins it to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of the tables folder as it is."""
+    use_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -80,6 +88,7 @@ def read_landing(spark: SparkSession, base_dir: str, domain: str) -> DataFrame:
     """
     if domain not in LANDING_TABLES:
         raise ValueError(f"unknown domain {domain!r}")
+    use_utc(spark)
     raw = spark.read.schema(landing_schema(domain)).parquet(table_path(base_dir, LANDING_TABLES[domain]))
     return blanks_to_null(raw)
 
