@@ -146,6 +146,25 @@ def weight_gain_rows(silver_all: DataFrame) -> DataFrame:
                         (F.col("peso_final") - F.col("peso_inicial")).cast("double") / F.col("dias")))
 
 
+HISTORY_POINT_COLUMNS = ("animal_id", "event_ts", "event_id", "execution_date", "establecimiento",
+                         "tipo_movimiento")
+
+
+def history_points(silver: DataFrame) -> DataFrame:
+    """One movement per (animal, time): greatest event id, then latest batch."""
+    return latest_per_key(silver, ["animal_id", "event_ts"],
+                          ["event_id", "execution_date", "establecimiento", "tipo_movimiento"],
+                          ["event_id", "execution_date", "establecimiento", "tipo_movimiento"])
+
+
+def intervals_from_points(points: DataFrame) -> DataFrame:
+    """Validity intervals from kept movements: each lasts until the animal's next one."""
+    with_end = next_time(points, ["animal_id"], "event_ts", "valid_to")
+    return with_end.select("animal_id", F.col("event_ts").alias("valid_from"), "valid_to",
+                           "establecimiento", "tipo_movimiento",
+                           F.col("valid_to").isNull().alias("is_current"))
+
+
 def history_scd2_rows(silver_all: DataFrame) -> DataFrame:
     """Ranch history as validity intervals, one per movement, the last one open.
 
@@ -153,13 +172,7 @@ def history_scd2_rows(silver_all: DataFrame) -> DataFrame:
     each interval is the animal's next movement time, found per day and then
     across days, so a heavily repeated id does not pile onto one task.
     """
-    kept = latest_per_key(silver_all, ["animal_id", "event_ts"],
-                          ["event_id", "execution_date", "establecimiento", "tipo_movimiento"],
-                          ["establecimiento", "tipo_movimiento"])
-    with_end = next_time(kept, ["animal_id"], "event_ts", "valid_to")
-    return with_end.select("animal_id", F.col("event_ts").alias("valid_from"), "valid_to",
-                           "establecimiento", "tipo_movimiento",
-                           F.col("valid_to").isNull().alias("is_current"))
+    return intervals_from_points(history_points(silver_all))
 
 
 def _transfers(silver_all: DataFrame) -> DataFrame:

@@ -303,3 +303,33 @@ def merge_trucks_batch(spark: SparkSession, table_dir: str, silver_batch: DataFr
     current = versioned.read_current(spark, table_dir)
     combined = rows if current is None else current.select(*trucks.MERGE_COLUMNS).unionByName(rows)
     return versioned.publish(spark, table_dir, trucks.merged_history_rows(combined))
+
+
+# ---------------------------------------------------------------- cattle ranch history (SCD2)
+
+def upsert_cattle_history(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> str:
+    """Upsert one silver cattle batch into the ranch-history table.
+
+    The table stores the kept movement points (one per animal and time). Only
+    animals that appear in the batch are touched: their points are merged with
+    the batch's and their intervals recomputed, which closes each previously
+    open interval at the new movement; every other animal's rows are carried
+    over unchanged. The result is published as a new version of the table.
+    """
+    incoming = silver_batch.select(*cattle.HISTORY_POINT_COLUMNS)
+    current = versioned.read_current(spark, table_dir)
+    if current is None:
+        points = cattle.history_points(incoming)
+    else:
+        old = current.select(*cattle.HISTORY_POINT_COLUMNS)
+        touched = incoming.select("animal_id").distinct()
+        untouched = old.join(touched, "animal_id", "left_anti")
+        merged = cattle.history_points(old.join(touched, "animal_id", "left_semi").unionByName(incoming))
+        points = untouched.unionByName(merged.select(*cattle.HISTORY_POINT_COLUMNS))
+    return versioned.publish(spark, table_dir, points.select(*cattle.HISTORY_POINT_COLUMNS))
+
+
+def read_cattle_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The ranch history as validity intervals, from the stored movement points."""
+    points = versioned.read_current(spark, table_dir)
+    return None if points is None else cattle.intervals_from_points(points)

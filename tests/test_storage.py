@@ -173,3 +173,22 @@ def test_swine_gold_run_writes_every_table(spark, sf001, layout):
     totals = spark.read.parquet(layout.gold_table_dir("cerdos", swine.TOTALS.table, "2026-08-31"))
     query = swine.swine_totals(spark, sf001).drop("execution_date")
     assert rows_of_spark(totals) == rows_of_spark(query)
+
+
+def test_cattle_history_upserts_equal_full_history(spark, odd, layout):
+    from agrolake.plans import cattle
+    silver = cattle.silver_cattle(spark, odd)
+    first, second = _split_animals(silver)
+    table = os.path.join(layout.silver, "cattle_history")
+    P.upsert_cattle_history(spark, table, first)
+    P.upsert_cattle_history(spark, table, second)
+    P.upsert_cattle_history(spark, table, second)          # a repeated batch changes nothing
+    got = P.read_cattle_history(spark, table)
+    assert rows_of_spark(got) == rows_of_spark(cattle.history_scd2_rows(silver))
+    assert got.filter("is_current").groupBy("animal_id").count().filter("count <> 1").count() == 0
+
+
+def _split_animals(silver):
+    """Two invented batches: rows split by event id, so most animals appear in both."""
+    even = F.substring("event_id", -1, 1).isin("0", "2", "4", "6", "8", "a", "c", "e")
+    return silver.filter(even), silver.filter(~even)
