@@ -90,8 +90,10 @@ FROM veterinaria_tratamientos WHERE dose_ml IS NOT NULL GROUP BY 1"""
 VET_TREATMENTS_BY_RANCH_SQL = _sql.with_silver("ganaderia", """
 , t AS (SELECT treatment_id, animal_id, CAST(event_ts AS TIMESTAMP) AS ts, dose_ml
         FROM veterinaria_tratamientos WHERE animal_id IS NOT NULL)
-, m AS (SELECT t.treatment_id, arg_max(s.establecimiento, (s.event_ts, s.event_id)) AS establecimiento
-        FROM t JOIN s ON s.animal_id = t.animal_id AND s.event_ts <= t.ts GROUP BY t.treatment_id)
+, m AS (SELECT treatment_id, establecimiento FROM (
+          SELECT t.treatment_id, s.establecimiento, row_number() OVER (PARTITION BY t.treatment_id
+                 ORDER BY s.event_ts DESC, s.event_id DESC) AS rn
+          FROM t JOIN s ON s.animal_id = t.animal_id AND s.event_ts <= t.ts) x WHERE rn = 1)
 SELECT m.establecimiento, count(*) AS tratamientos, count(DISTINCT t.animal_id) AS animales,
        sum(t.dose_ml) AS dosis_total_ml
 FROM t LEFT JOIN m USING (treatment_id) GROUP BY m.establecimiento""")
