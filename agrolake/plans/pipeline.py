@@ -249,6 +249,16 @@ def run_domain(spark: SparkSession, layout: Layout, domain: str, execution_date:
     }
 
 
+def backfill(spark: SparkSession, layout: Layout, domain: str, dates) -> dict[str, dict]:
+    """Run a domain for several batches in date order; each date is validated first.
+
+    Every batch is replaced on its own, so a failure stops the backfill with the
+    earlier dates done and the failed date's previous output intact.
+    """
+    checked = sorted(validate_date(d) for d in dates)
+    return {d: run_domain(spark, layout, domain, d) for d in checked}
+
+
 # ---------------------------------------------------------------- generic ingest
 
 LINEAGE = ("source_domain", "ingestion_date", "source_file", "schema_version")
