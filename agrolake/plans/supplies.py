@@ -162,6 +162,17 @@ def running_balance_rows(silver_all: DataFrame) -> DataFrame:
                         F.sum("neto_dia").over(upto).alias("saldo_acumulado"))
 
 
+def stock_alert_rows(silver_all: DataFrame) -> DataFrame:
+    """Days on which a branch's running stock of a product is below zero.
+
+    More sold, consumed or transferred out than ever received points at missing
+    purchase records or wrong units; each such day is reported with its running
+    balance.
+    """
+    return running_balance_rows(silver_all).filter(F.col("saldo_acumulado") < 0) \
+        .select("sucursal", "insumo", "unidad_medida", "fecha", "neto_dia", "saldo_acumulado")
+
+
 PIVOT_MOVEMENTS = ("COMPRA", "TRANSFERENCIA", "VENTA", "CONSUMO")
 
 
@@ -255,6 +266,10 @@ def supplies_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_balance_rows(silver_supplies(spark, tables_dir))
 
 
+def supplies_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_alert_rows(silver_supplies(spark, tables_dir))
+
+
 def supplies_branch_movement_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return branch_movement_pivot_rows(silver_supplies(spark, tables_dir))
 
@@ -335,6 +350,9 @@ SELECT branch AS sucursal, insumo, unidad_medida, fecha, CAST(neto_dia AS BIGINT
        CAST(sum(neto_dia) OVER (PARTITION BY branch, insumo, unidad_medida ORDER BY fecha) AS BIGINT)
          AS saldo_acumulado
 FROM g""")
+SUPPLIES_STOCK_ALERTS_SQL = (
+    "SELECT sucursal, insumo, unidad_medida, fecha, neto_dia, saldo_acumulado FROM ("
+    + SUPPLIES_RUNNING_BALANCE_SQL + ") b WHERE saldo_acumulado < 0")
 SUPPLIES_BRANCH_MOVEMENT_PIVOT_SQL = _sql.with_silver("insumos", """
 SELECT sucursal,
   CAST(coalesce(sum(CASE WHEN tipo_movimiento = 'COMPRA' THEN cantidad END), 0) AS BIGINT) AS compra,

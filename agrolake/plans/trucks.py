@@ -134,6 +134,22 @@ def route_matrix_rows(summary: DataFrame) -> DataFrame:
         F.avg("duracion_min").alias("duracion_media_min"))
 
 
+def fleet_utilization_rows(summary: DataFrame) -> DataFrame:
+    """Trips started, loaded tonnes and hours on the road per truck and week.
+
+    Plates are normalized (upper case, no spaces); a trip belongs to the week
+    (starting Monday, UTC) of its VIAJE_INICIADO time, and trips without one are
+    left out. Hours come from trips that also have a VIAJE_FINALIZADO.
+    """
+    started = summary.filter(F.col("inicio").isNotNull())
+    return (started.withColumn("patente", normalize_plate("patente"))
+            .withColumn("semana", F.to_date(F.date_trunc("week", "inicio")))
+            .groupBy("patente", "semana")
+            .agg(F.count(F.lit(1)).alias("viajes"),
+                 (F.sum("peso_carga_kg") / F.lit(1000.0)).alias("toneladas_cargadas"),
+                 (F.sum("duracion_min") / F.lit(60.0)).alias("horas_en_ruta")))
+
+
 def duration_quantile_rows(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of trip duration per origin.
 
@@ -200,6 +216,10 @@ def trucks_route_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_matrix_rows(trucks_trip_summary(spark, tables_dir))
 
 
+def trucks_fleet_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet_utilization_rows(trucks_trip_summary(spark, tables_dir))
+
+
 def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duration_quantile_rows(trucks_trip_summary(spark, tables_dir))
 
@@ -263,3 +283,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, evento, event_ts
                  patente DESC NULLS LAST, origen DESC NULLS LAST, destino DESC NULLS LAST,
                  CAST(peso_kg AS VARCHAR) DESC NULLS LAST) AS rn FROM s) x
 WHERE rn = 1""")
+TRUCKS_FLEET_UTILIZATION_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
+SELECT upper(replace(patente, ' ', '')) AS patente, CAST(date_trunc('week', inicio) AS DATE) AS semana,
+       count(*) AS viajes, sum(peso_carga_kg) / 1000.0 AS toneladas_cargadas,
+       sum(duracion_min) / 60.0 AS horas_en_ruta
+FROM summary WHERE inicio IS NOT NULL GROUP BY 1, 2""")

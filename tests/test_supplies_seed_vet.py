@@ -18,6 +18,7 @@ CASES = [
     (supplies.supplies_branch_stock, supplies.SUPPLIES_BRANCH_STOCK_SQL),
     (supplies.supplies_running_balance, supplies.SUPPLIES_RUNNING_BALANCE_SQL),
     (supplies.supplies_branch_movement_pivot, supplies.SUPPLIES_BRANCH_MOVEMENT_PIVOT_SQL),
+    (supplies.supplies_stock_alerts, supplies.SUPPLIES_STOCK_ALERTS_SQL),
     (supplies.supplies_by_province, supplies.SUPPLIES_BY_PROVINCE_SQL),
     (supplies.top_items_per_branch, supplies.TOP_ITEMS_PER_BRANCH_SQL),
     (seed.bronze_seed, seed.BRONZE_SEED_SQL),
