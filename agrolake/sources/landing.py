@@ -72,10 +72,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def blanks_to_null(df: DataFrame) -> DataFrame:
-    """Turn empty text into NULL in every string column (one projection)."""
+# Batch columns are never NULL or empty; leaving them bare keeps a filter on a
+# batch pushable to the Parquet scan, where row-group statistics skip the other
+# batches (landing tables are written batch after batch).
+BATCH_COLUMNS = ("batch_id", "execution_date")
+
+
+def blanks_to_null(df: DataFrame, keep: tuple[str, ...] = BATCH_COLUMNS) -> DataFrame:
+    """Turn empty text into NULL in every string column but ``keep`` (one projection)."""
     return df.selectExpr(*[
-        f"NULLIF(`{f.name}`, '') AS `{f.name}`" if isinstance(f.dataType, StringType) else f"`{f.name}`"
+        f"NULLIF(`{f.name}`, '') AS `{f.name}`"
+        if isinstance(f.dataType, StringType) and f.name not in keep else f"`{f.name}`"
         for f in df.schema.fields
     ])
 
