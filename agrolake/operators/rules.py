@@ -33,8 +33,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def not_null(column: str, name: str | None = None) -> Rule:
-    return Rule(name or f"{column}_null", F.col(column).isNotNull())
+def not_null(column: str, name: str | None = None, text: bool = True) -> Rule:
+    """Requires a value; for text, empty text counts as missing, as a CSV cell would.
+
+    Written on the bare column so that Spark can push it to the Parquet scan.
+    """
+    c = F.col(column)
+    return Rule(name or f"{column}_null", (c.isNotNull() & (c != F.lit(""))) if text else c.isNotNull())
 
 
 def not_empty(column: str, name: str | None = None) -> Rule:

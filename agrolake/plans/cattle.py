@@ -20,7 +20,7 @@ from agrolake.operators.graph import connected_components, earliest_arrival
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.operators.sequence import next_time
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import read_landing
+from agrolake.sources.landing import blanks_to_null, read_landing
 
 DOMAIN = "ganaderia"
 RAW_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
@@ -52,7 +52,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 
 
 def bronze_rows(raw: DataFrame) -> DataFrame:
-    return R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS)
+    return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def outbreak_trace_rows(silver_all: DataFrame, ranch: str, start: str) -> DataFr
 # ---------------------------------------------------------------- jobs
 
 def bronze_cattle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_rows(read_landing(spark, tables_dir, DOMAIN))
+    return bronze_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def silver_cattle(spark: SparkSession, tables_dir: str) -> DataFrame:

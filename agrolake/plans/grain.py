@@ -16,7 +16,7 @@ from agrolake.operators import rules as R
 from agrolake.operators.dedup import distinct_ignoring
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import GRAIN_PLANTS, read_landing, read_lookup
+from agrolake.sources.landing import GRAIN_PLANTS, blanks_to_null, read_landing, read_lookup
 
 DOMAIN = "cereales"
 RAW_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
@@ -31,7 +31,7 @@ SILVER_COLUMNS = ("event_id", "event_ts", "tipo_movimiento", "cereal", "peso_kg"
 
 def bronze_rules() -> list[R.Rule]:
     return [
-        R.not_null("event_id"), R.not_null("peso_kg"), R.not_null("planta_acopio"),
+        R.not_null("event_id"), R.not_null("peso_kg", text=False), R.not_null("planta_acopio"),
         R.not_null("origen"), R.not_null("destino"),
         R.in_set("tipo_movimiento", MOVEMENTS), R.in_set("cereal", CEREALS),
         R.valid_time("event_timestamp"),
@@ -44,7 +44,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Valid rows; zero and negative weights still pass here."""
-    return R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS)
+    return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def by_province_rows(silver_all: DataFrame, plants: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def bronze_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_rows(read_landing(spark, tables_dir, DOMAIN))
+    return bronze_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def silver_grain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from agrolake.operators.dedup import distinct_ignoring
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.operators.quality import check_required_columns
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import read_landing
+from agrolake.sources.landing import blanks_to_null, read_landing
 
 DOMAIN = "semillero"
 RAW_COLUMNS = ("event_id", "lote_id", "event_timestamp", "unidad_negocio", "tipo_evento", "evento",
@@ -50,7 +50,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 
 
 def bronze_rows(raw: DataFrame) -> DataFrame:
-    return R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS)
+    return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def lot_balance_rows(silver_all: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def bronze_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_rows(read_landing(spark, tables_dir, DOMAIN))
+    return bronze_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def silver_seed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from agrolake.operators import rules as R
 from agrolake.operators.dedup import distinct_ignoring
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import BRANCHES, read_landing, read_lookup
+from agrolake.sources.landing import BRANCHES, blanks_to_null, read_landing, read_lookup
 
 DOMAIN = "insumos"
 RAW_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
@@ -63,7 +63,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 
 
 def bronze_rows(raw: DataFrame) -> DataFrame:
-    return R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS)
+    return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     typed = bronze_typed(raw)
     rules = bronze_rules()
     return (typed.filter(~R.all_pass(rules))
-            .select("event_id", "batch_id", "execution_date",
+            .select(F.expr("NULLIF(event_id, '')").alias("event_id"), "batch_id", "execution_date",
                     R.failed_rules(rules).alias("failed_rules")))
 
 
@@ -215,7 +215,7 @@ def approx_distinct_buyers_rows(silver_all: DataFrame, rsd: float = 0.01) -> Dat
 # ---------------------------------------------------------------- jobs
 
 def bronze_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_rows(read_landing(spark, tables_dir, DOMAIN))
+    return bronze_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def silver_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def silver_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def supplies_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_rows(read_landing(spark, tables_dir, DOMAIN))
+    return quarantine_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def supplies_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

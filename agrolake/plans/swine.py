@@ -24,7 +24,7 @@ from agrolake.operators.dedup import distinct_ignoring
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.operators.quality import check_required_columns
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import read_landing
+from agrolake.sources.landing import blanks_to_null, read_landing
 
 DOMAIN = "cerdos"
 RAW_COLUMNS = ("event_id", "lote_id", "event_timestamp", "unidad_negocio", "tipo_evento",
@@ -55,7 +55,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 def bronze_rows(raw: DataFrame) -> DataFrame:
     """Every raw row, all columns as text, plus the batch label; no row rules."""
     check_required_columns(raw, BRONZE_REQUIRED)
-    return raw.select(*BRONZE_COLUMNS)
+    return blanks_to_null(raw.select(*BRONZE_COLUMNS))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def stage_completeness_rows(silver_all: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def bronze_swine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_rows(read_landing(spark, tables_dir, DOMAIN))
+    return bronze_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def silver_swine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from agrolake.operators import rules as R
 from agrolake.operators.dedup import latest_per_key
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import read_landing
+from agrolake.sources.landing import blanks_to_null, read_landing
 
 DOMAIN = "camiones"
 RAW_COLUMNS = ("event_id", "trip_id", "event_timestamp", "unidad_negocio", "tipo_evento",
@@ -49,7 +49,7 @@ def bronze_typed(raw: DataFrame) -> DataFrame:
 
 
 def bronze_rows(raw: DataFrame) -> DataFrame:
-    return R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS)
+    return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -185,7 +185,7 @@ def merged_history_rows(silver_all: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def bronze_trucks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze_rows(read_landing(spark, tables_dir, DOMAIN))
+    return bronze_rows(read_landing(spark, tables_dir, DOMAIN, blanks_as_null=False))
 
 
 def silver_trucks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,17 +87,20 @@ def blanks_to_null(df: DataFrame, keep: tuple[str, ...] = BATCH_COLUMNS) -> Data
     ])
 
 
-def read_landing(spark: SparkSession, base_dir: str, domain: str) -> DataFrame:
+def read_landing(spark: SparkSession, base_dir: str, domain: str, blanks_as_null: bool = True) -> DataFrame:
     """Raw rows of one domain, every batch, empty text as NULL.
 
     The table is read through its declared schema, so no file footer is read
-    to infer it and columns bind by name, never by position.
+    to infer it and columns bind by name, never by position. Bronze jobs pass
+    ``blanks_as_null=False``: their rules treat empty text as missing on the
+    bare columns, which lets Spark push them to the scan, and they turn empty
+    text into NULL in their output.
     """
     if domain not in LANDING_TABLES:
         raise ValueError(f"unknown domain {domain!r}")
     use_utc(spark)
     raw = spark.read.schema(landing_schema(domain)).parquet(table_path(base_dir, LANDING_TABLES[domain]))
-    return blanks_to_null(raw)
+    return blanks_to_null(raw) if blanks_as_null else raw
 
 
 def read_lookup(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
