@@ -100,7 +100,10 @@ def land_raw_batches(raw: DataFrame, layout: Layout, domain: str, producer: str,
             empty_writer.options(**CSV_OPTIONS).csv(batch_dir)
         else:
             empty_writer.json(batch_dir)
-    written = _read_raw_dir(spark, root, fmt, columns, with_date=True)
+    # Count only the batches written now: the date filter prunes every other
+    # batch folder of the domain, so landing never re-reads the raw history.
+    dates = sorted({r[0] for r in out.select("date").distinct().collect()} | set(empty_dates))
+    written = _read_raw_dir(spark, root, fmt, columns, with_date=True).filter(F.col("date").isin(dates))
     counts = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     generated_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
     landed = raw.select(F.col("execution_date").alias("date")).unionByName(
@@ -191,12 +194,14 @@ def run_silver(spark: SparkSession, layout: Layout, domain: str, execution_date:
     _, in_policy, out_policy, _ = EMPTY_POLICY[domain]
     bronze = read_bronze(spark, layout, domain, execution_date)
     check_not_empty(bronze, in_policy, f"bronze {domain} {execution_date}")
-    silver = module.silver_rows(bronze)
-    check_not_empty(silver, out_policy, f"silver {domain} {execution_date}")
-    obs = Observation(f"silver_{domain}_{uuid.uuid4().hex[:8]}")
-    write_batch(silver.observe(obs, F.count(F.lit(1)).alias("silver_rows")).drop("execution_date"),
-                layout.batch_dir("silver", domain, execution_date))
-    return {"bronze_rows": bronze.count(), "silver_rows": obs.get["silver_rows"]}
+    check_not_empty(module.silver_rows(bronze), out_policy, f"silver {domain} {execution_date}")
+    # The checks above ran on their own plans; the counts come from the write itself.
+    tag = uuid.uuid4().hex[:8]
+    seen, kept = Observation(f"bronze_in_{tag}"), Observation(f"silver_out_{tag}")
+    observed = bronze.observe(seen, F.count(F.lit(1)).alias("n"))
+    silver = module.silver_rows(observed).observe(kept, F.count(F.lit(1)).alias("n"))
+    write_batch(silver.drop("execution_date"), layout.batch_dir("silver", domain, execution_date))
+    return {"bronze_rows": seen.get["n"], "silver_rows": kept.get["n"]}
 
 
 def read_silver(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> DataFrame:

@@ -48,10 +48,13 @@ def test_layered_run_matches_query_path(spark, sf001, layout):
     raw = read_landing(spark, sf001, "camiones")
     P.land_raw_batches(raw, layout, "camiones", "test")
     date = "2026-08-31"
-    P.run_bronze(spark, layout, "camiones", date)
-    P.run_silver(spark, layout, "camiones", date)
+    bronze_counts = P.run_bronze(spark, layout, "camiones", date)
+    silver_counts = P.run_silver(spark, layout, "camiones", date)
     stored = P.read_silver(spark, layout, "camiones", date).select(*trucks.SILVER_COLUMNS)
     assert rows_of_spark(stored) == rows_of_spark(trucks.silver_trucks(spark, sf001))
+    assert bronze_counts["total_rows"] == raw.count()
+    assert bronze_counts["valid_rows"] == silver_counts["bronze_rows"] == trucks.bronze_trucks(spark, sf001).count()
+    assert silver_counts["silver_rows"] == stored.count()
 
 
 def test_land_round_trip_and_manifest(spark, sf001, layout):
