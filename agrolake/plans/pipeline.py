@@ -16,12 +16,13 @@ import datetime as dt
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.operators import rules as R
 from agrolake.operators.kpis import compute
-from agrolake.operators.quality import FAIL, IGNORE, WARN, check_not_empty
+from agrolake.operators.quality import FAIL, IGNORE, WARN, EmptyBatchError, check_not_empty
 from agrolake.plans import cattle, grain, seed, supplies, swine, trucks
 from agrolake.plans.domains import plan
 from agrolake.session import checkpoint_dir
@@ -154,31 +155,44 @@ def read_raw_batch(spark: SparkSession, layout: Layout, domain: str, execution_d
 # ---------------------------------------------------------------- layers
 
 def run_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> dict:
-    """Validate one raw batch and replace its bronze batch; returns the ingest counts.
+    """Validate one raw batch: replace its bronze batch and its quarantine; returns the counts.
 
-    Counts of rows read and kept are observed during the write itself, so the
-    raw batch is scanned once.
+    The typed batch is persisted once; both writes and the counts read that
+    copy instead of scanning the raw files three times. Rejected rows keep
+    their raw values plus the names of the rules they break.
     """
     validate_date(execution_date)
     module = plan(domain)
     raw, _ = read_raw_batch(spark, layout, domain, execution_date)
     policy = EMPTY_POLICY[domain][0]
     check_not_empty(raw, FAIL if policy == FAIL else IGNORE, f"raw {domain} {execution_date}")
-    typed = module.bronze_typed(raw)
-    valid = R.all_pass(module.bronze_rules())
-    obs = Observation(f"bronze_{domain}_{uuid.uuid4().hex[:8]}")
-    observed = typed.observe(obs, F.count(F.lit(1)).alias("total_rows"),
-                             F.count_if(valid).alias("valid_rows"))
-    bronze = observed.filter(valid).select(*module.BRONZE_COLUMNS)
-    write_batch(bronze.drop("execution_date"), layout.batch_dir("bronze", domain, execution_date))
-    counts = dict(obs.get)
-    counts["rejected_rows"] = counts["total_rows"] - counts["valid_rows"]
+    rules = module.bronze_rules()
+    typed = module.bronze_typed(raw).withColumn("__valid", R.all_pass(rules)) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = typed.agg(F.count(F.lit(1)).alias("total_rows"),
+                        F.count_if("__valid").alias("valid_rows")).first()
+        counts = {"total_rows": row["total_rows"], "valid_rows": row["valid_rows"],
+                  "rejected_rows": row["total_rows"] - row["valid_rows"]}
+        bronze = typed.filter("__valid").select(*module.BRONZE_COLUMNS)
+        write_batch(bronze.drop("execution_date"), layout.batch_dir("bronze", domain, execution_date))
+        rejected = typed.filter(~F.col("__valid")).select(
+            *[c for c in module.BRONZE_COLUMNS if c != "execution_date"],
+            R.failed_rules(rules).alias("failed_rules"))
+        write_batch(rejected, layout.batch_dir("bronze", f"{domain}_quarantine", execution_date))
+    finally:
+        typed.unpersist()
     if counts["valid_rows"] == 0 and policy == WARN:
         log.warning("bronze %s %s: no valid rows; wrote an empty batch", domain, execution_date)
     log.info("bronze %s %s: %s", domain, execution_date, counts)
     return counts
 
 
+def read_quarantine(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> DataFrame:
+    return read_batch(spark, layout.batch_dir("bronze", f"{domain}_quarantine", execution_date)) \
+        .withColumn("execution_date", F.lit(execution_date))
+
+
 def read_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> DataFrame:
     module = plan(domain)
     path = layout.batch_dir("bronze", domain, execution_date)
@@ -188,20 +202,28 @@ def read_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date
 
 
 def run_silver(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> dict:
-    """Clean one bronze batch and replace its silver batch; checks run before the write."""
+    """Clean one bronze batch and replace its silver batch; checks run before the write.
+
+    The silver rows are computed once: persisted, counted (which also counts
+    the bronze rows read, through an observation), checked, then written from
+    the persisted copy.
+    """
     validate_date(execution_date)
     module = plan(domain)
     _, in_policy, out_policy, _ = EMPTY_POLICY[domain]
     bronze = read_bronze(spark, layout, domain, execution_date)
     check_not_empty(bronze, in_policy, f"bronze {domain} {execution_date}")
-    check_not_empty(module.silver_rows(bronze), out_policy, f"silver {domain} {execution_date}")
-    # The checks above ran on their own plans; the counts come from the write itself.
-    tag = uuid.uuid4().hex[:8]
-    seen, kept = Observation(f"bronze_in_{tag}"), Observation(f"silver_out_{tag}")
-    observed = bronze.observe(seen, F.count(F.lit(1)).alias("n"))
-    silver = module.silver_rows(observed).observe(kept, F.count(F.lit(1)).alias("n"))
-    write_batch(silver.drop("execution_date"), layout.batch_dir("silver", domain, execution_date))
-    return {"bronze_rows": seen.get["n"], "silver_rows": kept.get["n"]}
+    seen = Observation(f"bronze_in_{uuid.uuid4().hex[:8]}")
+    silver = module.silver_rows(bronze.observe(seen, F.count(F.lit(1)).alias("n"))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver_rows = silver.count()
+        if silver_rows == 0 and out_policy == FAIL:
+            raise EmptyBatchError(f"silver {domain} {execution_date} is empty")
+        write_batch(silver.drop("execution_date"), layout.batch_dir("silver", domain, execution_date))
+    finally:
+        silver.unpersist()
+    return {"bronze_rows": seen.get["n"], "silver_rows": silver_rows}
 
 
 def read_silver(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> DataFrame:

@@ -195,3 +195,15 @@ def _split_animals(silver):
     """Two invented batches: rows split by event id, so most animals appear in both."""
     even = F.substring("event_id", -1, 1).isin("0", "2", "4", "6", "8", "a", "c", "e")
     return silver.filter(even), silver.filter(~even)
+
+
+def test_bronze_run_writes_the_quarantine_beside_the_batch(spark, odd, layout):
+    raw = read_landing(spark, odd, "insumos")
+    P.land_raw_batches(raw, layout, "insumos", "test")
+    counts = P.run_bronze(spark, layout, "insumos", "2026-08-31")
+    quarantined = P.read_quarantine(spark, layout, "insumos", "2026-08-31")
+    assert quarantined.count() == counts["rejected_rows"] > 0
+    assert counts["valid_rows"] + counts["rejected_rows"] == raw.count()
+    from agrolake.plans import supplies
+    want = supplies.supplies_quarantine(spark, odd).select("event_id", "failed_rules")
+    assert rows_of_spark(quarantined.select("event_id", "failed_rules")) == rows_of_spark(want)
