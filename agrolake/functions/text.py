@@ -1,7 +1,7 @@
 """Text normalization rules.
 
-Each domain normalizes differently and the differences are part of the data
-contract: supplies lower-case after trimming spaces (tabs stay), seed lots
+Each domain normalizes differently, and the differences are part of what each
+domain's data means: supplies lower-case after trimming spaces (tabs stay), seed lots
 upper-case after trimming spaces, grain and cattle compare the text exactly.
 Accents are never folded, and Unicode case mapping applies (``maíz`` becomes
 ``MAÍZ``).

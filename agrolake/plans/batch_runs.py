@@ -109,7 +109,7 @@ def domain_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           "bronze_rows bigint, silver_rows bigint, gold_tables array<string>")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 RERUN_TRUCKS_BATCH_SQL = (
     f"WITH s AS ({_sql.silver('camiones')}) "

@@ -26,7 +26,7 @@ DOMAIN = "ganaderia"
 RAW_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
                "animal_id", "categoria", "peso_kg", "origen", "destino", "establecimiento",
                "created_at")
-# Movement types and animal categories as the landing contract spells them.
+# Movement types and animal categories as the landed data spells them.
 MOVEMENTS = ("NACIMIENTO", "TRASLADO", "VENTA", "FAENA", "MUERTE")
 CATEGORIES = ("Ternero", "Novillo", "Vaquillona", "Vaca", "Toro")
 # Movements after which the animal has left the company.
@@ -263,7 +263,7 @@ def cattle_outbreak_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GOLD_TABLES = (TOTALS, BY_MOVEMENT, BY_CATEGORY, BY_ORIGIN, BY_DESTINATION, BY_RANCH)
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 BRONZE_CATTLE_SQL = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({_sql.bronze('ganaderia')}) b"
 SILVER_CATTLE_SQL = _sql.silver("ganaderia")

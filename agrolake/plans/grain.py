@@ -21,7 +21,7 @@ from agrolake.sources.landing import GRAIN_PLANTS, blanks_to_null, read_landing,
 DOMAIN = "cereales"
 RAW_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
                "cereal", "peso_kg", "origen", "destino", "planta_acopio", "created_at")
-# Movement types and cereals as the landing contract spells them.
+# Movement types and cereals as the landed data spells them.
 MOVEMENTS = ("INGRESO", "EGRESO")
 CEREALS = ("Soja", "Maíz", "Trigo", "Girasol")
 BRONZE_COLUMNS = RAW_COLUMNS + ("execution_date",)
@@ -152,7 +152,7 @@ def grain_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GOLD_TABLES = (TOTALS, BY_CEREAL, BY_MOVEMENT)
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 BRONZE_GRAIN_SQL = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({_sql.bronze('cereales')}) b"
 SILVER_GRAIN_SQL = _sql.silver("cereales")

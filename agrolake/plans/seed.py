@@ -148,7 +148,7 @@ def seed_lot_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lot_balance_rows(silver_seed(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 BRONZE_SEED_SQL = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({_sql.bronze('semillero')}) b"
 SILVER_SEED_SQL = _sql.silver("semillero")

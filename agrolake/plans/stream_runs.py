@@ -56,7 +56,7 @@ def stream_cattle_current_location(spark: SparkSession, tables_dir: str) -> Data
     return versioned.read_current(spark, table).select(*jobs.LOCATION_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 STREAM_SUPPLIES_DAILY_SQL = _sql.with_silver("insumos", """
 SELECT CAST(event_ts AS DATE) AS fecha, sucursal, count(*) AS eventos, CAST(sum(cantidad) AS BIGINT) AS cantidad_total

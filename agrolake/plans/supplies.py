@@ -288,7 +288,7 @@ def approx_distinct_buyers_by_branch(spark: SparkSession, tables_dir: str) -> Da
 
 GOLD_TABLES = (TOTALS, BY_CATEGORY, BY_ITEM, BY_MOVEMENT, BY_BRANCH, BY_ORIGIN, BY_DESTINATION)
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 BRONZE_SUPPLIES_SQL = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({_sql.bronze('insumos')}) b"
 SILVER_SUPPLIES_SQL = _sql.silver("insumos")

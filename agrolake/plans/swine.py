@@ -237,7 +237,7 @@ def swine_lot_stage_completeness(spark: SparkSession, tables_dir: str) -> DataFr
 GOLD_TABLES = (TOTALS, BY_EVENT, BY_FARM, FARM_AVERAGES, FEED_CONVERSION, MORTALITY)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 
 BRONZE_SWINE_SQL = (f"SELECT {', '.join(RAW_COLUMNS)}, execution_date "

@@ -230,7 +230,7 @@ def trucks_merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 GOLD_TABLES = (TOTALS, BY_EVENT)
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 BRONZE_TRUCKS_SQL = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({_sql.bronze('camiones')}) b"
 SILVER_TRUCKS_SQL = _sql.silver("camiones")

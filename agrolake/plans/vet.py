@@ -77,7 +77,7 @@ def vet_treatments_by_ranch(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     cattle.silver_cattle(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 VET_TOTALS_SQL = """
 SELECT count(*) AS tratamientos_totales, avg(dose_ml) AS dosis_promedio_ml FROM veterinaria_tratamientos"""

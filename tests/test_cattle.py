@@ -1,7 +1,7 @@
 import pytest
 
 from agrolake.plans import cattle
-from tests.oracle import assert_same, duck, rows_of_sql
+from tests.sqlcheck import assert_same, duck, rows_of_sql
 
 CASES = [
     (cattle.bronze_cattle, cattle.BRONZE_CATTLE_SQL),
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_same(job(spark, tables), duck(tables), sql)
 

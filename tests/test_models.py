@@ -29,7 +29,7 @@ def test_sale_weight_job_scores_unsold_lots(spark, sf001):
 
 def test_forecast_shape_and_held_out_error(spark, sf001):
     """Held-out last 14 days. Daily demand is intermittent, so the forecast targets the
-    expected quantity: it is judged by squared error, on days and on each series' 14-day
+    expected quantity: it is measured by squared error, on days and on each series' 14-day
     total, against forecasting no demand at all."""
     demand = models.daily_demand(supplies.silver_supplies(spark, sf001))
     end = demand.agg(F.max("fecha")).first()[0]

@@ -3,7 +3,7 @@
 import pytest
 
 from agrolake.plans import cattle, grain, reports, seed, supplies, swine, trucks, vet
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (trucks.silver_trucks, trucks.SILVER_TRUCKS_SQL),
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_across_batches(spark, sf01, job, sql):
+def test_matches_duckdb_sql_across_batches(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck(sf01), sql)
 
 

@@ -11,7 +11,7 @@ from agrolake.plans import batch_runs, pipeline as P, swine, trucks
 from agrolake.sources import manifests as M
 from agrolake.sources.landing import read_landing
 from agrolake.sources.storage import Layout, validate_date
-from tests.oracle import rows_of_spark
+from tests.sqlcheck import rows_of_spark
 
 
 @pytest.fixture()

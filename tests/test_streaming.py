@@ -9,7 +9,7 @@ from agrolake.sources import versioned
 from agrolake.sources.landing import read_landing
 from agrolake.sources.storage import Layout
 from agrolake.streaming import jobs
-from tests.oracle import assert_same, duck, rows_of_spark
+from tests.sqlcheck import assert_same, duck, rows_of_spark
 
 
 @pytest.fixture()
@@ -74,5 +74,5 @@ def test_daily_stream_updates_late_days(spark, odd, layout):
     (stream_runs.stream_supplies_daily, stream_runs.STREAM_SUPPLIES_DAILY_SQL),
     (stream_runs.stream_cattle_current_location, cattle.CATTLE_CURRENT_LOCATION_SQL),
 ], ids=["bronze_trucks", "supplies_daily", "cattle_location"])
-def test_stream_jobs_match_reference_sql(spark, sf001, job, sql):
+def test_stream_jobs_match_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
