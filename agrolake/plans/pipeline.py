@@ -254,15 +254,19 @@ def run_gold(spark: SparkSession, layout: Layout, domain: str, execution_date: s
         tables = seed.history_kpis(read_silver_history(spark, layout, domain))
         write_kpi_tables(tables, layout, domain, None)
         return sorted(tables)
-    silver = read_silver(spark, layout, domain, execution_date)
-    check_not_empty(silver, EMPTY_POLICY[domain][3], f"silver {domain} {execution_date}")
-    tables = {k.table: compute(silver, k).drop("execution_date") for k in GOLD_DEFINITIONS[domain]}
-    if domain == "cerdos":
-        cycle = swine.cycle_by_lot_rows(silver)
-        check_not_empty(cycle, FAIL, f"swine cycle {execution_date}")
-        tables[swine.CYCLE_BY_LOT.table] = cycle.drop("execution_date")
-        tables[swine.CYCLE_SUMMARY.table] = compute(cycle, swine.CYCLE_SUMMARY).drop("execution_date")
-    write_kpi_tables(tables, layout, domain, execution_date)
+    # Every KPI table of the batch reads the same silver rows: scan them once.
+    silver = read_silver(spark, layout, domain, execution_date).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_not_empty(silver, EMPTY_POLICY[domain][3], f"silver {domain} {execution_date}")
+        tables = {k.table: compute(silver, k).drop("execution_date") for k in GOLD_DEFINITIONS[domain]}
+        if domain == "cerdos":
+            cycle = swine.cycle_by_lot_rows(silver)
+            check_not_empty(cycle, FAIL, f"swine cycle {execution_date}")
+            tables[swine.CYCLE_BY_LOT.table] = cycle.drop("execution_date")
+            tables[swine.CYCLE_SUMMARY.table] = compute(cycle, swine.CYCLE_SUMMARY).drop("execution_date")
+        write_kpi_tables(tables, layout, domain, execution_date)
+    finally:
+        silver.unpersist()
     return sorted(tables)
 
 
