@@ -207,3 +207,27 @@ def test_bronze_run_writes_the_quarantine_beside_the_batch(spark, odd, layout):
     from agrolake.plans import supplies
     want = supplies.supplies_quarantine(spark, odd).select("event_id", "failed_rules")
     assert rows_of_spark(quarantined.select("event_id", "failed_rules")) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("domain", ["cerdos", "camiones", "cereales", "ganaderia", "insumos", "semillero"])
+def test_layered_run_gold_equals_query_kpis(spark, odd, layout, domain):
+    from agrolake.operators.kpis import compute
+    from agrolake.plans import seed as seed_plan
+    from agrolake.plans.domains import plan
+
+    module = plan(domain)
+    raw = read_landing(spark, odd, domain)
+    P.land_raw_batches(raw, layout, domain, "test")
+    date = "2026-08-31"
+    written = P.run_domain(spark, layout, domain, date)["gold"]
+    silver = module.silver_rows(module.bronze_rows(raw))
+    if domain == "semillero":
+        expected = {k: v for k, v in seed_plan.history_kpis(silver).items()}
+        stamp = None
+    else:
+        expected = {k.table: compute(silver, k).drop("execution_date") for k in P.GOLD_DEFINITIONS[domain]}
+        stamp = date
+    assert set(expected) <= set(written)
+    for table, want in expected.items():
+        got = spark.read.parquet(layout.gold_table_dir(domain, table, stamp))
+        assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want), table
