@@ -62,7 +62,3 @@ def audit_valid_counts(df: DataFrame, valid: Column, keys: Sequence[str]) -> Dat
         F.count_if(valid).alias("valid_rows"),
     ).withColumn("rejected_rows", F.col("total_rows") - F.col("valid_rows"))
 
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Row count per key combination, repeats included."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

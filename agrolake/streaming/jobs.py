@@ -54,21 +54,32 @@ def bronze_trucks_stream(spark: SparkSession, layout: Layout, checkpoint: str, b
     rules = trucks.bronze_rules()
 
     def write(batch: DataFrame, epoch: int) -> None:
-        typed = trucks.bronze_typed(batch).persist()
-        valid = R.all_pass(rules)
-        typed.filter(valid).select(*trucks.BRONZE_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{bronze_dir}/epoch={epoch}")
-        typed.filter(~valid).select(*trucks.BRONZE_COLUMNS, R.failed_rules(rules).alias("failed_rules")) \
-            .write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch}")
-        typed.unpersist()
+        typed = trucks.bronze_typed(batch).withColumn("__valid", R.all_pass(rules)).persist()
+        try:
+            _replace_epoch(typed.filter("__valid").select(*trucks.BRONZE_COLUMNS), bronze_dir, epoch)
+            _replace_epoch(typed.filter(~F.col("__valid")).select(
+                *trucks.BRONZE_COLUMNS, R.failed_rules(rules).alias("failed_rules")), quarantine_dir, epoch)
+        finally:
+            typed.unpersist()
 
     stream = raw_stream(spark, layout, "camiones", max_files)
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
+def _replace_epoch(rows: DataFrame, folder: str, epoch: int) -> None:
+    """Append a micro-batch under ``execution_date=D/epoch=N``, replacing only those folders.
+
+    A micro-batch replayed after a failure rewrites exactly the folders it wrote
+    the first time, so rows are never doubled; other batches are not touched.
+    """
+    (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("execution_date", "epoch").parquet(folder))
+
+
 def read_epochs(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything a foreachBatch sink wrote, one folder per micro-batch."""
-    return spark.read.parquet(folder).drop("epoch")
+    """Everything a foreachBatch sink wrote, with ``execution_date`` as text."""
+    df = spark.read.option("basePath", folder).parquet(folder)
+    return df.withColumn("execution_date", F.col("execution_date").cast("string")).drop("epoch")
 
 
 # ---------------------------------------------------------------- supplies daily
