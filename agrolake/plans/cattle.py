@@ -128,6 +128,15 @@ def current_location_rows(silver_all: DataFrame) -> DataFrame:
                          "destino", (~F.col("tipo_movimiento").isin(*EXITS)).alias("activo"))
 
 
+def ranch_inventory_rows(silver_all: DataFrame) -> DataFrame:
+    """Animals currently at each ranch: the ranch of every animal whose latest movement
+    leaves it in the company, with their count by category."""
+    current = current_location_rows(silver_all).filter("activo")
+    return current.groupBy("establecimiento").agg(
+        F.count(F.lit(1)).alias("animales"),
+        *[F.count_if(F.col("categoria") == c).alias(c.lower()) for c in CATEGORIES])
+
+
 def weight_gain_rows(silver_all: DataFrame) -> DataFrame:
     """Gain per animal between its first and last weighed movement.
 
@@ -245,6 +254,10 @@ def cattle_current_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_location_rows(silver_cattle(spark, tables_dir))
 
 
+def cattle_ranch_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranch_inventory_rows(silver_cattle(spark, tables_dir))
+
+
 def cattle_weight_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weight_gain_rows(silver_cattle(spark, tables_dir))
 
@@ -327,3 +340,12 @@ CATTLE_TRANSFER_COMPONENTS_SQL = _sql.with_silver("ganaderia", """
           UNION SELECT walk.node, e.b FROM walk JOIN e ON walk.reach = e.a)
         SELECT node, min(reach) AS componente FROM walk GROUP BY node)
 SELECT node AS establecimiento, componente, count(*) OVER (PARTITION BY componente) AS tamano FROM r""")
+CATTLE_RANCH_INVENTORY_SQL = _sql.with_silver("ganaderia", """
+, c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY animal_id ORDER BY event_ts DESC, event_id DESC,
+          execution_date DESC, tipo_movimiento DESC NULLS LAST, categoria DESC NULLS LAST,
+          establecimiento DESC NULLS LAST, destino DESC NULLS LAST, origen DESC NULLS LAST) AS rn FROM s) x
+        WHERE rn = 1 AND tipo_movimiento NOT IN ('VENTA', 'FAENA', 'MUERTE'))
+SELECT establecimiento, count(*) AS animales, count_if(categoria = 'Ternero') AS ternero,
+       count_if(categoria = 'Novillo') AS novillo, count_if(categoria = 'Vaquillona') AS vaquillona,
+       count_if(categoria = 'Vaca') AS vaca, count_if(categoria = 'Toro') AS toro
+FROM c GROUP BY establecimiento""")

@@ -8,7 +8,7 @@ weight. Totals add inbound and outbound together; the plant balance nets them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolake.functions import parse_event_time, parse_whole_int
@@ -82,6 +82,22 @@ def plant_balance_rows(silver_all: DataFrame) -> DataFrame:
             .withColumn("saldo_kg", F.col("ingreso_kg") - F.col("egreso_kg")))
 
 
+def plant_running_stock_rows(silver_all: DataFrame) -> DataFrame:
+    """Daily net kilograms and running stock per plant and cereal (redeliveries once).
+
+    Movements are summed per day first, so the running-sum window sees one row
+    per day of each plant and cereal.
+    """
+    rows = distinct_ignoring(silver_all, ["execution_date"])
+    signed = F.when(F.col("tipo_movimiento") == "INGRESO", F.col("peso_kg")) \
+        .otherwise(-F.col("peso_kg")).cast("bigint")
+    daily = (rows.withColumn("fecha", F.to_date("event_ts"))
+             .groupBy("planta_acopio", "cereal", "fecha").agg(F.sum(signed).alias("neto_kg")))
+    upto = Window.partitionBy("planta_acopio", "cereal").orderBy("fecha") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("stock_kg", F.sum("neto_kg").over(upto))
+
+
 def cube_rows(silver_all: DataFrame) -> DataFrame:
     """Rollup by plant, cereal and movement type with subtotals and a grand total.
 
@@ -141,6 +157,10 @@ def grain_plant_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plant_balance_rows(silver_grain(spark, tables_dir))
 
 
+def grain_plant_running_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plant_running_stock_rows(silver_grain(spark, tables_dir))
+
+
 def grain_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube_rows(silver_grain(spark, tables_dir))
 
@@ -180,3 +200,11 @@ FROM s GROUP BY ROLLUP (planta_acopio, cereal, tipo_movimiento)""")
 GRAIN_BY_PROVINCE_SQL = _sql.with_silver("cereales", """
 SELECT p.province, s.cereal, count(*) AS movimientos, sum(s.peso_kg) / 1000.0 AS toneladas
 FROM s LEFT JOIN plantas_acopio p ON s.planta_acopio = p.city GROUP BY p.province, s.cereal""")
+GRAIN_PLANT_RUNNING_STOCK_SQL = _sql.with_silver("cereales", """
+, d AS (SELECT DISTINCT event_id, event_ts, tipo_movimiento, cereal, peso_kg, origen, destino, planta_acopio FROM s)
+, g AS (SELECT planta_acopio, cereal, CAST(event_ts AS DATE) AS fecha,
+               sum(CASE WHEN tipo_movimiento = 'INGRESO' THEN peso_kg ELSE -peso_kg END) AS neto_kg
+        FROM d GROUP BY 1, 2, 3)
+SELECT planta_acopio, cereal, fecha, CAST(neto_kg AS BIGINT) AS neto_kg,
+       CAST(sum(neto_kg) OVER (PARTITION BY planta_acopio, cereal ORDER BY fecha) AS BIGINT) AS stock_kg
+FROM g""")

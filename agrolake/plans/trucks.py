@@ -80,8 +80,8 @@ def _milestone(name: str, value):
     return F.max(F.when(F.col("evento") == name, value))
 
 
-def trip_summary_rows(silver_all: DataFrame) -> DataFrame:
-    """One row per trip over all batches.
+def _trips(silver_all: DataFrame) -> DataFrame:
+    """One row per trip over all batches, with a presence flag per milestone.
 
     First the newest record per (trip, milestone); then one aggregate per trip
     picks each milestone's values with a conditional ``max`` (at most one row
@@ -101,13 +101,31 @@ def trip_summary_rows(silver_all: DataFrame) -> DataFrame:
         _milestone("CARGA", F.col("peso_kg")).alias("peso_carga_kg"),
         _milestone("DESCARGA", F.col("peso_kg")).alias("peso_descarga_kg"),
         F.count(F.lit(1)).cast("int").alias("hitos"),
+        *[F.max(F.col("evento") == m).alias(f"has_{m.lower()}") for m in MILESTONES],
     )
     r = F.coalesce(F.col("r_start"), F.col("r_load"))
     return per_trip.select(
         "trip_id", r.getField("patente").alias("patente"), r.getField("origen").alias("origen"),
         r.getField("destino").alias("destino"), "inicio", "fin",
         minutes_between("fin", "inicio").alias("duracion_min"),
-        "peso_carga_kg", "peso_descarga_kg", "hitos")
+        "peso_carga_kg", "peso_descarga_kg", "hitos", *[f"has_{m.lower()}" for m in MILESTONES])
+
+
+TRIP_SUMMARY_COLUMNS = ("trip_id", "patente", "origen", "destino", "inicio", "fin", "duracion_min",
+                        "peso_carga_kg", "peso_descarga_kg", "hitos")
+
+
+def trip_summary_rows(silver_all: DataFrame) -> DataFrame:
+    """One row per trip over all batches: start, end, duration, loaded and unloaded weight."""
+    return _trips(silver_all).select(*TRIP_SUMMARY_COLUMNS)
+
+
+def incomplete_trip_rows(silver_all: DataFrame) -> DataFrame:
+    """Trips missing any of the four milestones, with the missing ones in trip order."""
+    missing = F.array(*[F.when(~F.col(f"has_{m.lower()}"), F.lit(m)) for m in MILESTONES])
+    return (_trips(silver_all).withColumn("faltantes", F.filter(missing, lambda x: x.isNotNull()))
+            .filter(F.size("faltantes") > 0)
+            .select("trip_id", "patente", "origen", "destino", "inicio", "hitos", "faltantes"))
 
 
 def by_plate_rows(silver_all: DataFrame) -> DataFrame:
@@ -216,6 +234,10 @@ def trucks_route_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_matrix_rows(trucks_trip_summary(spark, tables_dir))
 
 
+def trucks_incomplete_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incomplete_trip_rows(silver_trucks(spark, tables_dir))
+
+
 def trucks_fleet_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet_utilization_rows(trucks_trip_summary(spark, tables_dir))
 
@@ -288,3 +310,13 @@ SELECT upper(replace(patente, ' ', '')) AS patente, CAST(date_trunc('week', inic
        count(*) AS viajes, sum(peso_carga_kg) / 1000.0 AS toneladas_cargadas,
        sum(duracion_min) / 60.0 AS horas_en_ruta
 FROM summary WHERE inicio IS NOT NULL GROUP BY 1, 2""")
+TRUCKS_INCOMPLETE_TRIPS_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
+, present AS (SELECT trip_id, bool_or(evento = 'CARGA') AS has_carga, bool_or(evento = 'DESCARGA') AS has_descarga
+              FROM k GROUP BY trip_id)
+, m AS (SELECT summary.*, list_filter([
+          CASE WHEN inicio IS NULL THEN 'VIAJE_INICIADO' END,
+          CASE WHEN NOT has_carga THEN 'CARGA' END,
+          CASE WHEN NOT has_descarga THEN 'DESCARGA' END,
+          CASE WHEN fin IS NULL THEN 'VIAJE_FINALIZADO' END], lambda x: x IS NOT NULL) AS faltantes
+        FROM summary JOIN present USING (trip_id))
+SELECT trip_id, patente, origen, destino, inicio, hitos, faltantes FROM m WHERE len(faltantes) > 0""")

@@ -17,6 +17,7 @@ CASES = [
     (cattle.cattle_weight_gain, cattle.CATTLE_WEIGHT_GAIN_SQL),
     (cattle.cattle_history_scd2, cattle.CATTLE_HISTORY_SCD2_SQL),
     (cattle.cattle_transfer_components, cattle.CATTLE_TRANSFER_COMPONENTS_SQL),
+    (cattle.cattle_ranch_inventory, cattle.CATTLE_RANCH_INVENTORY_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (grain.grain_plant_balance, grain.GRAIN_PLANT_BALANCE_SQL),
     (grain.grain_cube, grain.GRAIN_CUBE_SQL),
     (grain.grain_by_province, grain.GRAIN_BY_PROVINCE_SQL),
+    (grain.grain_plant_running_stock, grain.GRAIN_PLANT_RUNNING_STOCK_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (trucks.trucks_route_matrix, trucks.TRUCKS_ROUTE_MATRIX_SQL),
     (trucks.trucks_merged_history, trucks.TRUCKS_MERGED_HISTORY_SQL),
     (trucks.trucks_fleet_utilization, trucks.TRUCKS_FLEET_UTILIZATION_SQL),
+    (trucks.trucks_incomplete_trips, trucks.TRUCKS_INCOMPLETE_TRIPS_SQL),
 ]
 
 
