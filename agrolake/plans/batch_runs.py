@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.plans import pipeline as P
+from agrolake.session import in_parallel
 from agrolake.plans import sqlparts as _sql
 from agrolake.plans import trucks
 from agrolake.sources import manifests as M
@@ -83,9 +84,11 @@ def trucks_silver_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = P.work_layout(spark)
     P.land_raw_batches(raw, layout, "camiones", PRODUCER)
     table_dir = f"{layout.silver.rstrip('/')}/camiones_history"
-    for date in _dates(raw):
-        P.run_bronze(spark, layout, "camiones", date)
-        P.run_silver(spark, layout, "camiones", date)
+    dates = _dates(raw)
+    # Batches are cleaned independently and concurrently; merges then run in date order.
+    in_parallel([lambda d=d: (P.run_bronze(spark, layout, "camiones", d),
+                              P.run_silver(spark, layout, "camiones", d)) for d in dates])
+    for date in dates:
         P.merge_trucks_batch(spark, table_dir, P.read_silver(spark, layout, "camiones", date))
     return P.read_merged_history(spark, table_dir).select(*trucks.MERGE_COLUMNS)
 
@@ -97,14 +100,17 @@ def domain_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts and the gold tables written.
     """
     layout = P.work_layout(spark)
-    results = []
-    for domain in DOMAINS:
+
+    def one(domain):
         raw = read_landing(spark, tables_dir, domain)
         P.land_raw_batches(raw, layout, domain, PRODUCER)
         date = _dates(raw)[-1]
         run = P.run_domain(spark, layout, domain, date)
-        results.append((domain, date, run["bronze"]["total_rows"], run["bronze"]["valid_rows"],
-                        run["silver"]["silver_rows"], run["gold"]))
+        return (domain, date, run["bronze"]["total_rows"], run["bronze"]["valid_rows"],
+                run["silver"]["silver_rows"], run["gold"])
+
+    # The domains share nothing, so their runs go concurrently in one session.
+    results = in_parallel([lambda d=d: one(d) for d in DOMAINS], 3)
     return spark.createDataFrame(results, "domain string, execution_date string, raw_rows bigint, "
                                           "bronze_rows bigint, silver_rows bigint, gold_tables array<string>")
 

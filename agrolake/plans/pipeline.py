@@ -25,7 +25,7 @@ from agrolake.operators.kpis import compute
 from agrolake.operators.quality import FAIL, IGNORE, WARN, EmptyBatchError, check_not_empty
 from agrolake.plans import cattle, grain, seed, supplies, swine, trucks
 from agrolake.plans.domains import plan
-from agrolake.session import checkpoint_dir
+from agrolake.session import checkpoint_dir, in_parallel
 from agrolake.sources import manifests as M
 from agrolake.sources import versioned
 from agrolake.sources.landing import LANDING_COLUMNS
@@ -175,12 +175,15 @@ def run_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date:
         counts = {"total_rows": row["total_rows"], "valid_rows": row["valid_rows"],
                   "rejected_rows": row["total_rows"] - row["valid_rows"]}
         bronze = typed.filter("__valid").select(*module.BRONZE_COLUMNS)
-        write_batch(bronze.drop("execution_date"), layout.batch_dir("bronze", domain, execution_date))
+        writes = [lambda: write_batch(bronze.drop("execution_date"),
+                                      layout.batch_dir("bronze", domain, execution_date))]
         if rules:
             rejected = typed.filter(~F.col("__valid")).select(
                 *[c for c in module.BRONZE_COLUMNS if c != "execution_date"],
                 R.failed_rules(rules).alias("failed_rules"))
-            write_batch(rejected, layout.batch_dir("bronze", f"{domain}_quarantine", execution_date))
+            writes.append(lambda: write_batch(
+                rejected, layout.batch_dir("bronze", f"{domain}_quarantine", execution_date)))
+        in_parallel(writes, 2)
     finally:
         typed.unpersist()
     if counts["valid_rows"] == 0 and policy == WARN:

@@ -10,9 +10,13 @@ re-planned from runtime sizes.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable, Sequence, TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -61,3 +65,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def env_root(name: str, default: str) -> str:
     """Return a layer root from the environment (RAW_BASE, BRONZE_BASE, ...)."""
     return os.environ.get(name, default)
+
+
+def in_parallel(tasks: Sequence[Callable[[], T]], workers: int = 4) -> list[T]:
+    """Run independent driver-side steps (each submitting its own Spark jobs) concurrently.
+
+    One session serves many threads, so independent writes or per-domain runs
+    overlap their scheduling and use idle executor slots. Results come back in
+    task order; the first failure is raised after every task has finished.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [f.result() for f in futures]

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrolake.session import env_root
+from agrolake.session import env_root, in_parallel
 
 _DOMAIN_NAME = re.compile(r"^[a-z][a-z0-9_]*$")
 _ISO_DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -93,10 +93,17 @@ def read_history(spark: SparkSession, domain_dir: str) -> DataFrame:
 
 
 def write_kpi_tables(tables: dict[str, DataFrame], layout: Layout, domain: str,
-                     execution_date: str | None) -> None:
-    """Replace each named KPI table (dated or undated); tables are written one by one."""
-    for name, table in tables.items():
-        table.write.mode("overwrite").parquet(layout.gold_table_dir(domain, name, execution_date))
+                     execution_date: str | None, parallel: int = 4) -> None:
+    """Replace each named KPI table (dated or undated).
+
+    The tables are independent, so their writes are submitted as concurrent
+    Spark jobs from a small thread pool; each job still replaces only its own
+    table folder. Replacement is per table, not atomic across tables, and the
+    first failure is raised after the other writes finish.
+    """
+    jobs = [lambda name=name, table=table: table.write.mode("overwrite").parquet(
+        layout.gold_table_dir(domain, name, execution_date)) for name, table in tables.items()]
+    in_parallel(jobs, parallel)
 
 
 def _fs(spark: SparkSession, path: str):
