@@ -85,44 +85,56 @@ def _last_day(df: DataFrame):
     return df.agg(F.max("fecha")).first()[0]
 
 
+def daily_totals(silver_all: DataFrame) -> DataFrame:
+    """Demand per series and UTC day, for days with demand only."""
+    rows = (silver_all.filter(F.col("tipo_movimiento").isin(*DEMAND_MOVEMENTS)
+                              & F.col("event_ts").isNotNull() & F.col("sucursal").isNotNull())
+            .withColumn("fecha", F.to_date("event_ts")))
+    return rows.groupBy(*SERIES, "fecha").agg(F.sum("cantidad").cast("double").alias("cantidad"))
+
+
 def daily_demand(silver_all: DataFrame) -> DataFrame:
     """Demand per series and UTC day, with days without demand filled with zero.
 
     Each series runs from its first demand day to the last day of the whole
-    history, so the filled table is bounded by series times days.
+    history, so the filled table has series times days rows; the forecast does
+    not need it (see ``forecast_rows``), it is for inspection and plotting.
     """
-    rows = (silver_all.filter(F.col("tipo_movimiento").isin(*DEMAND_MOVEMENTS)
-                              & F.col("event_ts").isNotNull() & F.col("sucursal").isNotNull())
-            .withColumn("fecha", F.to_date("event_ts")))
-    daily = rows.groupBy(*SERIES, "fecha").agg(F.sum("cantidad").alias("cantidad"))
+    daily = daily_totals(silver_all)
     end = _last_day(daily)
     if end is None:
-        return daily.withColumn("cantidad", F.col("cantidad").cast("double"))
+        return daily
     calendar = daily.groupBy(*SERIES).agg(F.min("fecha").alias("start")).select(
         *SERIES, F.explode(F.sequence("start", F.lit(end))).alias("fecha"))
     return (calendar.join(daily, [*SERIES, "fecha"], "left")
-            .withColumn("cantidad", F.coalesce(F.col("cantidad"), F.lit(0)).cast("double")))
+            .withColumn("cantidad", F.coalesce(F.col("cantidad"), F.lit(0.0))))
 
 
-def forecast_rows(demand: DataFrame, horizon_days: int = 14, history_days: int = 56) -> DataFrame:
+def forecast_rows(daily: DataFrame, horizon_days: int = 14, history_days: int = 56) -> DataFrame:
     """Moving-average forecast: per series, mean daily demand over the last ``history_days``.
 
     Supply demand is intermittent (most days have none), so a per-weekday split
     of a few weeks is mostly noise; the recent daily mean is the lower-variance
-    estimate of the expected quantity, and it is repeated over each of the
-    ``horizon_days`` days after the last observed day.
+    estimate of the expected quantity, repeated over each of the ``horizon_days``
+    days after the last observed day. The mean is computed without filling a
+    calendar: the window's demand divided by the days the series has existed in
+    the window (from its first demand day), so the work is one row per series.
+    ``daily`` may hold only days with demand, or be zero-filled; both give the
+    same forecast.
     """
-    end = _last_day(demand)
+    end = _last_day(daily)
     if end is None:
-        return demand.select(*SERIES, "fecha", F.col("cantidad").alias("cantidad_prevista")).limit(0)
-    recent = demand.filter(F.col("fecha") > F.date_sub(F.lit(end), history_days))
-    level = recent.groupBy(*SERIES).agg(F.avg("cantidad").alias("cantidad_prevista"))
-    future = demand.select(*SERIES).distinct().select(
-        *SERIES, F.explode(F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days)))
-        .alias("fecha"))
-    return (future.join(level, list(SERIES), "left")
-            .select(*SERIES, "fecha", F.coalesce("cantidad_prevista", F.lit(0.0)).alias("cantidad_prevista")))
+        return daily.select(*SERIES, "fecha", F.col("cantidad").alias("cantidad_prevista")).limit(0)
+    window_start = F.date_sub(F.lit(end), history_days - 1)
+    in_window = F.col("fecha") >= window_start
+    per_series = daily.groupBy(*SERIES).agg(
+        F.min("fecha").alias("first_day"),
+        F.coalesce(F.sum(F.when(in_window, F.col("cantidad"))), F.lit(0.0)).alias("window_qty"))
+    days = F.datediff(F.lit(end), F.greatest(F.col("first_day"), window_start)) + 1
+    level = per_series.select(*SERIES, (F.col("window_qty") / days).alias("cantidad_prevista"))
+    horizon = F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days))
+    return level.select(*SERIES, F.explode(horizon).alias("fecha"), "cantidad_prevista")
 
 
 def supplies_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast_rows(daily_demand(supplies.silver_supplies(spark, tables_dir)))
+    return forecast_rows(daily_totals(supplies.silver_supplies(spark, tables_dir)))

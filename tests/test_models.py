@@ -55,3 +55,13 @@ def test_demand_calendar_has_no_gaps(spark, odd):
     spans = demand.groupBy(*models.SERIES).agg(
         F.count(F.lit(1)).alias("n"), F.datediff(F.max("fecha"), F.min("fecha")).alias("d"))
     assert spans.filter(F.col("n") != F.col("d") + 1).count() == 0
+
+
+def test_forecast_same_from_sparse_or_filled_days(spark, sf001):
+    silver = supplies.silver_supplies(spark, sf001)
+    sparse = models.forecast_rows(models.daily_totals(silver))
+    filled = models.forecast_rows(models.daily_demand(silver))
+    a = {(r[0], r[1], r[2], r[3]): r[4] for r in sparse.collect()}
+    b = {(r[0], r[1], r[2], r[3]): r[4] for r in filled.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k])) for k in a)
