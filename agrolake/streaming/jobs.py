@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from agrolake.operators import rules as R
 from agrolake.plans import cattle, supplies, trucks
+from agrolake.plans.pipeline import CSV_OPTIONS
 from agrolake.sources import versioned
 from agrolake.sources.landing import LANDING_COLUMNS
 from agrolake.sources.storage import Layout
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def raw_stream(spark: SparkSession, layout: Layout, domain: str, max_files: int | None = None) -> DataFrame:
