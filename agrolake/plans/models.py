@@ -7,6 +7,7 @@ times days, not by raw events, and nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -62,8 +63,13 @@ def sale_weight_rows(silver_all: DataFrame) -> DataFrame:
     features = lot_features(silver_all)
     # Lots need some pre-sale evidence to be scored.
     informative = features.filter(F.coalesce(*[F.col(c) for c in _feature_columns()]).isNotNull())
-    train = informative.filter(F.col("peso_venta_kg").isNotNull())
-    model = sale_weight_pipeline().fit(train)
+    # Fitting makes several passes (imputer means, farm index, solver iterations):
+    # they read one persisted copy of the per-lot features, not the raw events.
+    train = informative.filter(F.col("peso_venta_kg").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = sale_weight_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(informative)
     return scored.select("lote_id", "granja", F.col("peso_venta_kg").isNotNull().alias("vendido"),
                          "peso_venta_kg", F.col("prediction").alias("peso_venta_predicho_kg"))
