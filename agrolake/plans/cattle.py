@@ -137,6 +137,25 @@ def ranch_inventory_rows(silver_all: DataFrame) -> DataFrame:
         *[F.count_if(F.col("categoria") == c).alias(c.lower()) for c in CATEGORIES])
 
 
+def movement_anomaly_rows(silver_all: DataFrame) -> DataFrame:
+    """Animals whose movements cannot all be right: more than one birth, or any
+    movement after their first sale, slaughter or death.
+
+    Movements count once per (animal, time, type), so redelivered rows add
+    nothing. The first exit per animal is an aggregate; joining it back is an
+    equi-join whose skewed partitions adaptive execution splits, so no window
+    has to hold all movements of one animal.
+    """
+    points = silver_all.select("animal_id", "event_ts", "tipo_movimiento").distinct()
+    exits = points.filter(F.col("tipo_movimiento").isin(*EXITS)).groupBy("animal_id") \
+        .agg(F.min("event_ts").alias("primera_salida"))
+    per_animal = points.join(exits, "animal_id", "left").groupBy("animal_id").agg(
+        F.count_if(F.col("tipo_movimiento") == "NACIMIENTO").alias("nacimientos"),
+        F.max("primera_salida").alias("primera_salida"),
+        F.count_if(F.col("event_ts") > F.col("primera_salida")).alias("movimientos_tras_salida"))
+    return per_animal.filter((F.col("nacimientos") > 1) | (F.col("movimientos_tras_salida") > 0))
+
+
 def weight_gain_rows(silver_all: DataFrame) -> DataFrame:
     """Gain per animal between its first and last weighed movement.
 
@@ -258,6 +277,10 @@ def cattle_ranch_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranch_inventory_rows(silver_cattle(spark, tables_dir))
 
 
+def cattle_movement_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement_anomaly_rows(silver_cattle(spark, tables_dir))
+
+
 def cattle_weight_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weight_gain_rows(silver_cattle(spark, tables_dir))
 
@@ -349,3 +372,12 @@ SELECT establecimiento, count(*) AS animales, count_if(categoria = 'Ternero') AS
        count_if(categoria = 'Novillo') AS novillo, count_if(categoria = 'Vaquillona') AS vaquillona,
        count_if(categoria = 'Vaca') AS vaca, count_if(categoria = 'Toro') AS toro
 FROM c GROUP BY establecimiento""")
+CATTLE_MOVEMENT_ANOMALIES_SQL = _sql.with_silver("ganaderia", """
+, p AS (SELECT DISTINCT animal_id, event_ts, tipo_movimiento FROM s)
+, e AS (SELECT animal_id, min(event_ts) AS primera_salida FROM p
+        WHERE tipo_movimiento IN ('VENTA', 'FAENA', 'MUERTE') GROUP BY animal_id)
+, a AS (SELECT p.animal_id, count_if(p.tipo_movimiento = 'NACIMIENTO') AS nacimientos,
+               max(e.primera_salida) AS primera_salida,
+               count_if(p.event_ts > e.primera_salida) AS movimientos_tras_salida
+        FROM p LEFT JOIN e USING (animal_id) GROUP BY p.animal_id)
+SELECT * FROM a WHERE nacimientos > 1 OR movimientos_tras_salida > 0""")

@@ -18,6 +18,7 @@ CASES = [
     (cattle.cattle_history_scd2, cattle.CATTLE_HISTORY_SCD2_SQL),
     (cattle.cattle_transfer_components, cattle.CATTLE_TRANSFER_COMPONENTS_SQL),
     (cattle.cattle_ranch_inventory, cattle.CATTLE_RANCH_INVENTORY_SQL),
+    (cattle.cattle_movement_anomalies, cattle.CATTLE_MOVEMENT_ANOMALIES_SQL),
 ]
 
 
@@ -62,3 +63,23 @@ def test_outbreak_trace_matches_brute_force(spark, request, folder):
     want = _brute_force_trace(links, cattle.OUTBREAK_RANCH, start)
     got = {r.establecimiento: r.primer_contacto for r in cattle.cattle_outbreak_trace(spark, tables).collect()}
     assert got == want
+
+
+def test_movement_anomalies_on_built_rows(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up movements: AR-1 is born twice, AR-2 moves after its death, AR-3's birth is redelivered
+    # in a second batch (counts once), AR-4 is a normal life.
+    rows = [
+        ("e1", "AR-1", t, "NACIMIENTO", "2026-01-31"), ("e2", "AR-1", t + dt.timedelta(days=3), "NACIMIENTO", "2026-01-31"),
+        ("e3", "AR-2", t, "NACIMIENTO", "2026-01-31"), ("e4", "AR-2", t + dt.timedelta(days=9), "MUERTE", "2026-01-31"),
+        ("e5", "AR-2", t + dt.timedelta(days=20), "TRASLADO", "2026-02-28"),
+        ("e6", "AR-3", t, "NACIMIENTO", "2026-01-31"), ("e6", "AR-3", t, "NACIMIENTO", "2026-02-28"),
+        ("e7", "AR-4", t, "NACIMIENTO", "2026-01-31"), ("e8", "AR-4", t + dt.timedelta(days=40), "VENTA", "2026-02-28"),
+    ]
+    silver = spark.createDataFrame(
+        rows, "event_id string, animal_id string, event_ts timestamp, tipo_movimiento string, execution_date string")
+    got = {r.animal_id: (r.nacimientos, r.movimientos_tras_salida)
+           for r in cattle.movement_anomaly_rows(silver).collect()}
+    assert got == {"AR-1": (2, 0), "AR-2": (1, 1)}
