@@ -55,12 +55,24 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
+def with_event_ts(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("event_ts", parse_event_time("event_timestamp"))
+
+
+def silver_keep():
+    """Silver's row condition over bronze rows with ``event_ts``."""
+    return (F.col("event_id").isNotNull() & F.col("animal_id").isNotNull()
+            & F.col("event_ts").isNotNull() & F.col("tipo_movimiento").isin(*MOVEMENTS))
+
+
+def silver_count():
+    """Silver rows among bronze rows with ``event_ts``, as an aggregate."""
+    return F.count_if(F.coalesce(silver_keep(), F.lit(False)))
+
+
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Rows with an id, an animal, a valid time and a known movement; category and weight are not rechecked."""
-    return (bronze.withColumn("event_ts", parse_event_time("event_timestamp"))
-            .filter(F.col("event_id").isNotNull() & F.col("animal_id").isNotNull()
-                    & F.col("event_ts").isNotNull() & F.col("tipo_movimiento").isin(*MOVEMENTS))
-            .select(*SILVER_COLUMNS))
+    return with_event_ts(bronze).filter(silver_keep()).select(*SILVER_COLUMNS)
 
 
 def _kg():

@@ -47,12 +47,24 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
+def with_event_ts(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("event_ts", parse_event_time("event_timestamp"))
+
+
+def silver_keep():
+    """Silver's row condition over bronze rows with ``event_ts``; the weight must be positive."""
+    return (F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
+            & F.col("tipo_movimiento").isin(*MOVEMENTS) & F.col("cereal").isin(*CEREALS)
+            & (F.col("peso_kg") > 0))
+
+
+def silver_count():
+    """Silver rows among bronze rows with ``event_ts``, as an aggregate."""
+    return F.count_if(F.coalesce(silver_keep(), F.lit(False)))
+
+
 def silver_rows(bronze: DataFrame) -> DataFrame:
-    return (bronze.withColumn("event_ts", parse_event_time("event_timestamp"))
-            .filter(F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
-                    & F.col("tipo_movimiento").isin(*MOVEMENTS) & F.col("cereal").isin(*CEREALS)
-                    & (F.col("peso_kg") > 0))
-            .select(*SILVER_COLUMNS))
+    return with_event_ts(bronze).filter(silver_keep()).select(*SILVER_COLUMNS)
 
 
 def _tonnes():

@@ -52,6 +52,21 @@ def bronze_rows(raw: DataFrame) -> DataFrame:
     return blanks_to_null(R.apply_rules(bronze_typed(raw), bronze_rules()).select(*BRONZE_COLUMNS))
 
 
+def with_event_ts(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("event_ts", parse_event_time("event_timestamp"))
+
+
+def silver_keep():
+    """Silver's row condition over bronze rows with ``event_ts``, before deduplication."""
+    return F.col("event_ts").isNotNull() & F.col("trip_id").isNotNull() & F.col("evento").isin(*MILESTONES)
+
+
+def silver_count():
+    """Silver rows among bronze rows with ``event_ts``, as an aggregate: one per kept
+    (trip, milestone, time) key within the group (callers group by batch)."""
+    return F.count_distinct(F.when(silver_keep(), F.struct("trip_id", "evento", "event_ts")))
+
+
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Parsed time, then the newest record per (batch, trip, milestone, time).
 
@@ -59,9 +74,7 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     to the greatest ``event_id`` and then to the remaining columns as text, so
     the choice is total and rerunning on the output changes nothing.
     """
-    parsed = (bronze.withColumn("event_ts", parse_event_time("event_timestamp"))
-              .filter(F.col("event_ts").isNotNull() & F.col("trip_id").isNotNull()
-                      & F.col("evento").isin(*MILESTONES)))
+    parsed = with_event_ts(bronze).filter(silver_keep())
     order = ["created_at", "event_id", "event_timestamp", "unidad_negocio", "tipo_evento",
              "patente", "origen", "destino", F.col("peso_kg").cast("string")]
     payload = [c for c in SILVER_COLUMNS if c not in SILVER_KEY]
