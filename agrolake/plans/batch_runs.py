@@ -49,14 +49,16 @@ def bronze_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = P.work_layout(spark)
     raw = read_landing(spark, tables_dir, "insumos")
     P.land_raw_batches(raw, layout, "insumos", PRODUCER, declared=read_table(spark, tables_dir, MANIFESTS))
-    targets = []
-    for date in _dates(raw):
+    def attempt(date):
         target = f"{layout.bronze.rstrip('/')}/generic/insumos/date={date}"
         try:
             P.ingest_generic(spark, layout, "insumos", date, target)
         except M.ManifestError:
-            continue
-        targets.append(target)
+            return None
+        return target
+
+    # Batches are independent (own manifest, own target), so they are ingested concurrently.
+    targets = [t for t in in_parallel([lambda d=d: attempt(d) for d in _dates(raw)]) if t]
     if not targets:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in GENERIC_COLUMNS))
     frames = [read_batch(spark, t) for t in targets]

@@ -34,3 +34,13 @@ def test_redelivered_seed_rows_count_again_in_history_but_once_in_dedup(spark, s
     total = seed.seed_totals(spark, sf01).first()["eventos_totales"]
     dedup = sum(r["eventos"] for r in seed.seed_totals_dedup(spark, sf01).collect())
     assert dedup < total
+
+
+def test_generic_ingest_takes_exactly_the_batches_whose_manifest_passes(spark, sf01):
+    from agrolake.plans import batch_runs
+
+    got = {r[0]: r[1] for r in batch_runs.bronze_generic(spark, sf01).groupBy("ingestion_date").count().collect()}
+    want = dict(duck(sf01).execute(
+        f"SELECT i.execution_date, count(*) FROM insumos_movimientos i JOIN ({reports.MANIFEST_VALIDATION_SQL}) m "
+        "ON i.batch_id = m.batch_id WHERE m.generic_ok GROUP BY 1").fetchall())
+    assert got == want
