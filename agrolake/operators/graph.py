@@ -15,36 +15,43 @@ from pyspark.sql import functions as F
 from agrolake.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) with component = the smallest node reachable through edges.
 
-    Edges are treated as undirected. Min-label propagation: every node takes the
-    smallest label among itself and its neighbours until no label changes; the
-    number of rounds is bounded by the graph's diameter.
+    Edges are treated as undirected. Each round links every node's larger neighbours, then
+    its smaller ones, to the smallest node around it. That keeps the components and turns
+    each into a star around its smallest node, in about log(diameter) rounds.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
-    labels = undirected.select(F.col("a").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offered = undirected.join(labels.withColumnRenamed("node", "a"), "a") \
-            .select(F.col("b").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")) \
-            .checkpoint()
-        changed = updated.alias("n").join(labels.alias("o"), "node") \
-            .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
+    checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    alone = pairs.filter("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    links = _distinct_links(pairs).checkpoint()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        around = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        larger = _distinct_links(both.filter("b > a").join(around, "a")
+                                 .select(F.col("b").alias("a"), F.col("low").alias("b")))
+        below = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(below, "a")
+        links = _distinct_links(smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                                .unionByName(below.select("a", F.col("low").alias("b")))).checkpoint()
+        # The same links as before: every component is a star.
+        last, state = state, links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == last:
+            return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")))
+                    .unionByName(alone.join(links.select(F.explode(F.array("a", "b")).alias("node")), "node",
+                                            "left_anti")).distinct())
+
+
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    return (pairs.filter("a <> b")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
 def earliest_arrival(links: DataFrame, source: str, start, src: str = "src", dst: str = "dst",
-                     ts: str = "ts", max_iterations: int = 10_000) -> DataFrame:
+                     ts: str = "ts") -> DataFrame:
     """(node, arrival): earliest time each node is reached from ``source`` at ``start``.
 
     A link src -> dst usable at ``ts`` carries a node reached at time a to dst at
@@ -60,7 +67,7 @@ def earliest_arrival(links: DataFrame, source: str, start, src: str = "src", dst
     start_col = F.lit(start).cast("timestamp")
     reached = spark.range(1).select(F.lit(source).alias("node"), start_col.alias("arrival")).checkpoint()
     frontier = reached
-    for _ in range(max_iterations):
+    while True:
         offered = timed.join(frontier.withColumnRenamed("node", "src"), "src") \
             .filter(F.col("ts") >= F.col("arrival")) \
             .groupBy("dst").agg(F.min("ts").alias("arrival")).withColumnRenamed("dst", "node")
@@ -72,4 +79,3 @@ def earliest_arrival(links: DataFrame, source: str, start, src: str = "src", dst
         reached = reached.join(improved.select("node"), "node", "left_anti").unionByName(improved) \
             .checkpoint()
         frontier = improved
-    raise RuntimeError("earliest arrival did not converge")
