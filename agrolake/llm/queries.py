@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.llm import exact_dedup, mixing, packing, sharding, simhash_dedup
+from agrolake.llm import exact_dedup, mixing, packing, quality, sharding, simhash_dedup, vector_search
 from agrolake.llm.common import read_documents
 
 
@@ -45,3 +45,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces placed in as few sequences of 2,048 tokens as best-fit finds."""
     return (packing.packed_documents(read_documents(spark, tables_dir), max_tokens=2048)
             .withColumnRenamed("id", "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of low quality, and whether the corpus keeps it."""
+    docs = read_documents(spark, tables_dir)
+    low = quality.score(docs, quality.train(docs))
+    return docs.select("doc_id", low.alias("low_quality")).withColumn("kept", F.col("low_quality") < 0.5)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products for every fiftieth vector, against all others."""
+    return vector_search.top_k(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("id") % 50 == 0)
