@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.llm import exact_dedup, mixing, packing, quality, sharding, simhash_dedup, vector_search
+from agrolake.llm import exact_dedup, line_dedup, mixing, packing, quality, repeats, sharding, simhash_dedup, vector_search
 from agrolake.llm.common import read_documents
 
 
@@ -57,3 +57,16 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth vector, against all others."""
     return vector_search.top_k(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return (repeats.remove_repeats(read_documents(spark, tables_dir), length=400)
+            .select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                    F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without runs of three or more lines that an earlier document has."""
+    return (line_dedup.drop_repeated_lines(read_documents(spark, tables_dir).select("doc_id", "text"), min_lines=3)
+            .select("row.doc_id", "n_lines", "n_removed", "kept_text"))
