@@ -24,6 +24,14 @@ def _pairs(suffixes: DataFrame, span: int) -> DataFrame:
     return suffixes.withColumn("next", F.lead("rank", span).over(Window.partitionBy(*DOC).orderBy("line")))
 
 
+def _look_up(pairs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """Left join on (rank, next). Rows without a pair skip the join, where they would all meet."""
+    whole = F.col("rank").isNotNull() & F.col("next").isNotNull()
+    joined = pairs.filter(whole).join(found, ["rank", "next"], "left")
+    rest = pairs.filter(~whole).withColumn(column, F.lit(None).cast(found.schema[column].dataType))
+    return joined.select(*DOC, "line", column).unionByName(rest.select(*DOC, "line", column))
+
+
 def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
     """Add ``first`` and ``later`` to the lines: does a repeated run's first or later copy start here?
 
@@ -36,8 +44,7 @@ def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
         ranks = (pairs.filter("next IS NOT NULL").groupBy("rank", "next").count().filter("count > 1")
                  .repartitionByRange("rank", "next").sortWithinPartitions("rank", "next")
                  .select("rank", "next", F.monotonically_increasing_id().alias("new")))
-        suffixes = settled(pairs.join(settled(ranks), ["rank", "next"], "left")
-                           .select(*DOC, "line", F.col("new").alias("rank")))
+        suffixes = settled(_look_up(pairs, settled(ranks), "new").select(*DOC, "line", F.col("new").alias("rank")))
         length *= 2
     # Two overlapping prefixes make up one of exactly min_lines lines.
     pairs = _pairs(suffixes, min_lines - length) if min_lines > length else suffixes.withColumn("next", F.col("rank"))
@@ -46,7 +53,7 @@ def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("copies"), F.min(here).alias("origin")).filter("copies > 1"))
     is_first = here.eqNullSafe(F.col("origin"))
     repeated = F.col("origin").isNotNull()
-    return pairs.join(intervals, ["rank", "next"], "left").select(
+    return _look_up(pairs, intervals, "origin").select(
         *DOC, "line", (repeated & is_first).alias("first"), (repeated & ~is_first).alias("later"))
 
 

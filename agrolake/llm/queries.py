@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolake.llm import exact_dedup, line_dedup, mixing, packing, quality, repeats, sharding, simhash_dedup, vector_search
+from agrolake.llm import (
+    attention_scoring, exact_dedup, line_dedup, mixing, packing, quality, repeats, sharding, simhash_dedup,
+    vector_search,
+)
 from agrolake.llm.common import read_documents
 
 
@@ -70,3 +73,14 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without runs of three or more lines that an earlier document has."""
     return (line_dedup.drop_repeated_lines(read_documents(spark, tables_dir).select("doc_id", "text"), min_lines=3)
             .select("row.doc_id", "n_lines", "n_removed", "kept_text"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under word counts and under the attention model.
+
+    Documents whose crc32 of the doc_id as text leaves 2 when divided by 7 are held out.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    scored = attention_scoring.score_texts(read_documents(spark, tables_dir).select("doc_id", "text"), ~held_out)
+    return (scored.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out)
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from agrolake.llm.common import settled
 
-GRAM = 32
+GRAM = 128
 SEGMENT_BITS = 20
+PACKED = 7
 # Bytes sorted at once, and the size from which one anchor's stretches are not gathered.
 SORTED_BYTES, LARGE_GROUP = 1 << 19, 1 << 22
 
@@ -33,6 +34,7 @@ class Anchors:
     """Rolling hashes modulo 2**64 of all grams of a text, and the smallest in each window."""
 
     def __init__(self, length: int):
+        self.gram = min(GRAM, length // 2)
         size = (1 << SEGMENT_BITS) + length + 1
         base = 0x9E3779B97F4A7C15 | 1
         self.length = length
@@ -48,9 +50,9 @@ class Anchors:
             yield start + at, *rest
 
     def _segment(self, text: np.ndarray):
-        n, width = len(text), self.length - GRAM + 1
+        n, width = len(text), self.length - self.gram + 1
         sums = np.concatenate([[np.uint64(0)], np.cumsum(self.signs[text] * self.up[:n])])
-        grams = (sums[GRAM:] - sums[:-GRAM]) * self.down[:n - GRAM + 1]
+        grams = (sums[self.gram:] - sums[:-self.gram]) * self.down[:n - self.gram + 1]
         grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         # The place in the low bits makes values differ, and the first of equal grams win.
         low = np.uint64((2 << SEGMENT_BITS) - 1)
@@ -74,42 +76,48 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, mark the places where a ``length``-byte string starts that starts anywhere else too."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes + 1) - 1
-    signs = np.zeros(ends[-1] + 1, np.int64)
-    inside = np.ones(len(signs), bool)
+    signs = np.full(ends[-1] + 1 + PACKED, 256, np.int64)  # 256 ends every text
+    inside = np.ones(ends[-1] + 1, bool)
     inside[ends] = False
-    signs[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + len(texts)
-    signs[ends] = np.arange(len(texts))  # every text ends in a sign of its own
-
-    # Suffixes in order of their first ``length`` signs at least, by doubling.
-    n, span = len(signs), 1
-    rank = signs
-    while True:
-        key = rank * (n + len(texts) + 257) + np.r_[rank[span:] + 1, np.zeros(min(span, n), np.int64)][:n]
-        order = np.argsort(key, kind="stable")
-        new = np.r_[0, np.cumsum(key[order][1:] != key[order][:-1])]
-        rank = np.empty(n, np.int64)
-        rank[order] = new
+    signs[:len(inside)][inside] = np.frombuffer(b"".join(texts), np.uint8)
+
+    # Suffixes in order of their first ``length`` signs at least: PACKED signs in one number,
+    # then by doubling.
+    n, span = len(inside), PACKED
+    key = np.zeros(n, np.int64)
+    for at in range(PACKED):
+        key = key << 9 | signs[at:at + n]
+    order = np.argsort(key)
+    rank = np.empty(n, np.int64)
+    rank[order] = np.cumsum(np.r_[True, np.diff(key[order]) != 0])
+    known, prefix = rank.copy(), span
+    while span < length:
+        known, prefix = rank.copy(), span
+        key = rank << 32
+        key[:max(0, n - span)] |= rank[span:]
+        order = np.argsort(key)
+        rank[order] = np.cumsum(np.r_[True, np.diff(key[order]) != 0])
         span *= 2
-        if span >= length or new[-1] == n - 1:
-            break
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
+    place = np.empty(n, np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
     following = place[np.minimum(order + 1, n - 1)]  # where the suffix without its first sign stands
 
-    # Intervals of equal prefixes, one sign longer each turn; only places still inside one stay.
-    first = signs[order]
-    border = np.r_[True, first[1:] != first[:-1]]
+    # Intervals of equal prefixes, first as long as the last doubling under ``length`` knows
+    # them, then one sign longer each turn. Only places still inside an interval stay.
+    border = np.r_[True, np.diff(known[order]) != 0]
     common = np.flatnonzero(~border)
-    for _ in range(length - 1):
+    before, after = following[common - 1], following[common]
+    for _ in range(length - prefix):
         if not common.size:
             break
-        interval = np.cumsum(border)
-        same = interval[following[common]] == interval[following[common - 1]]
-        border[common[~same]] = True
-        common = common[same]
+        interval = np.cumsum(border, dtype=np.int32)
+        same = interval[after] == interval[before]
+        if not same.all():
+            border[common[~same]] = True
+            common, before, after = common[same], before[same], after[same]
     found = np.zeros(n, bool)
     found[order[common]] = found[order[common - 1]] = True
-    return [found[e - s:e] for e, s in zip(ends, sizes)]
+    return [found[e - s:e] & (np.arange(s) <= s - length) for e, s in zip(ends, sizes)]
 
 
 def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
