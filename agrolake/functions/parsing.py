@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: a value followed by a line break is malformed.
 # Plain decimal notation: optional sign, ASCII digits, optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The same notation restricted to whole values: a fraction may only hold zeros.
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 # ISO-8601 date, or date-time with a T or a space, optional fraction, optional Z.
 VALID_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?)?\z"
 )
 
 

@@ -44,22 +44,17 @@ def build_session(master: str | None = None, app_name: str = "agrolake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which
-    writes to this folder. It must be on storage every executor can reach, so
-    it is read from ``spark.checkpoint.dir`` and never invented here.
+    Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, which writes to this
+    folder. It must be on storage that every executor can reach: ``spark.checkpoint.dir``,
+    or else a folder in the session's warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared "
-            "checkpoint folder")
-    sc.setCheckpointDir(configured)
-    return configured
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def env_root(name: str, default: str) -> str:

@@ -83,3 +83,11 @@ def test_blank_to_null_keeps_spaces(spark):
     rows = spark.createDataFrame([("",), (" ",), ("\t",), (None,), ("x",)], "s string") \
         .select(blank_to_null("s").alias("v")).collect()
     assert [r.v for r in rows] == [None, " ", "\t", None, "x"]
+
+
+def test_a_line_break_after_a_value_is_malformed(spark):
+    from agrolake.functions.parsing import parse_decimal_double, parse_event_time, parse_whole_int
+    row = spark.createDataFrame([("5\n", "2025-01-01\n", "5", "2025-01-01")], "n string, t string, m string, u string")
+    got = row.select(parse_whole_int(row.n), parse_decimal_double(row.n), parse_event_time(row.t),
+                     parse_whole_int(row.m), parse_event_time(row.u).isNotNull()).first()
+    assert list(got) == [None, None, None, 5, True]
