@@ -21,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import settled
+from agrolake.llm.common import settled, stored
 
 GRAM = 128
 SEGMENT_BITS = 20
-PACKED = 7
 # Bytes sorted at once, and the size from which one anchor's stretches are not gathered.
 SORTED_BYTES, LARGE_GROUP = 1 << 19, 1 << 22
 
@@ -76,27 +75,34 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, mark the places where a ``length``-byte string starts that starts anywhere else too."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes + 1) - 1
-    signs = np.full(ends[-1] + 1 + PACKED, 256, np.int64)  # 256 ends every text
+    # Of up to seven signs to a number, as many as double to the longest prefix under ``length``.
+    packed = max(range(1, min(8, length)), key=lambda p: p << ((length - 1) // p).bit_length() - 1)
+    signs = np.full(ends[-1] + 1 + packed, 256, np.int64)  # 256 ends every text
     inside = np.ones(ends[-1] + 1, bool)
     inside[ends] = False
     signs[:len(inside)][inside] = np.frombuffer(b"".join(texts), np.uint8)
 
-    # Suffixes in order of their first ``length`` signs at least: PACKED signs in one number,
-    # then by doubling.
-    n, span = len(inside), PACKED
+    # Suffixes in order of their first ``length`` signs at least: ``packed`` signs in one
+    # number, then by doubling.
+    n, span = len(inside), packed
     key = np.zeros(n, np.int64)
-    for at in range(PACKED):
+    for at in range(packed):
         key = key << 9 | signs[at:at + n]
     order = np.argsort(key)
-    rank = np.empty(n, np.int64)
-    rank[order] = np.cumsum(np.r_[True, np.diff(key[order]) != 0])
-    known, prefix = rank.copy(), span
+    first = np.r_[True, np.diff(key[order]) != 0]  # the first of each run of equal prefixes
+    rank = np.zeros(n + 1, np.int64)  # 0 stands behind the end
+    rank[order] = np.cumsum(first)
+    rank[order] = np.flatnonzero(first)[rank[order] - 1] + 1
+    known, prefix = rank[:n].copy(), span
     while span < length:
-        known, prefix = rank.copy(), span
-        key = rank << 32
-        key[:max(0, n - span)] |= rank[span:]
-        order = np.argsort(key)
-        rank[order] = np.cumsum(np.r_[True, np.diff(key[order]) != 0])
+        known, prefix = rank[:n].copy(), span
+        tied = np.flatnonzero(~(first & np.r_[first[1:], True]))
+        rows = order[tied]
+        key = rank[rows] << 32 | rank[np.minimum(rows + span, n)]
+        by_key = np.argsort(key)
+        rows = order[tied] = rows[by_key]
+        first[tied] = new = np.r_[True, np.diff(key[by_key]) != 0][:len(tied)]
+        rank[rows] = tied[new][np.cumsum(new) - 1] + 1
         span *= 2
     place = np.empty(n, np.int32)
     place[order] = np.arange(n, dtype=np.int32)
@@ -188,13 +194,15 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ident, mask=none), *map(pa.array, rest)],
                                                  ["id", "text_hash", "start", "windows", "anchor", "stretch"])
 
-    found = settled(docs.mapInArrow(
+    every = stored(docs.mapInArrow(
         find, "id long, text_hash long, start long, windows long, anchor long, stretch long"))
+    # Most anchors occur once, and their stretches go no further.
+    again = every.groupBy("anchor").count().filter("count > 1")
+    found = stored(every.join(again, "anchor", "left_semi"))
     kinds = found.groupBy("anchor", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_hash", "start")).alias("sample"))
-    shared = (kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("all"))
-              .filter("all > 1"))
-    # Stretches whose anchor occurs elsewhere. One copy of each kind is enough to compare.
+    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    # One copy of each kind is enough to compare.
     near = settled(found.join(kinds.join(shared, "anchor"), ["anchor", "stretch"]).select(
         "anchor", "id", "text_hash", "start", "windows", (F.col("copies") > 1).alias("whole"),
         ((F.col("kinds") > 1) & F.struct("id", "text_hash", "start").eqNullSafe(F.col("sample"))).alias("compare")))
