@@ -176,6 +176,17 @@ def _compare(length: int):
     return run
 
 
+def _join_uneven(rows: DataFrame, counted: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Join ``rows`` with ``counted``, one row per key and its ``copies``, however uneven the keys are.
+
+    Fewer than 10,000 keys can hold more than a 10,000th of all rows each. Those are broadcast.
+    """
+    often = F.col("copies") > total // 10_000
+    hot = F.broadcast(counted.filter(often))
+    return rows.join(hot, on).unionByName(
+        rows.join(hot.select(on), on, "left_anti").join(counted.filter(~often), on))
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Return ``id``, ``text_hash``, ``start``, ``windows``: runs of starts of repeated windows.
 
@@ -197,13 +208,14 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     every = stored(docs.mapInArrow(
         find, "id long, text_hash long, start long, windows long, anchor long, stretch long"))
     # Most anchors occur once, and their stretches go no further.
-    again = every.groupBy("anchor").count().filter("count > 1")
-    found = stored(every.join(again, "anchor", "left_semi"))
+    again = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    total = every.count()
+    found = stored(_join_uneven(every, again, ["anchor"], total).drop("copies"))
     kinds = found.groupBy("anchor", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "text_hash", "start")).alias("sample"))
     shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     # One copy of each kind is enough to compare.
-    near = settled(found.join(kinds.join(shared, "anchor"), ["anchor", "stretch"]).select(
+    near = settled(_join_uneven(found, kinds.join(shared, "anchor"), ["anchor", "stretch"], total).select(
         "anchor", "id", "text_hash", "start", "windows", (F.col("copies") > 1).alias("whole"),
         ((F.col("kinds") > 1) & F.struct("id", "text_hash", "start").eqNullSafe(F.col("sample"))).alias("compare")))
 
