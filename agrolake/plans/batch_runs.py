@@ -15,9 +15,8 @@ from agrolake.plans import pipeline as P
 from agrolake.session import in_parallel
 from agrolake.plans import sqlparts as _sql
 from agrolake.plans import trucks
-from agrolake.sources import manifests as M
 from agrolake.sources.landing import DOMAINS, MANIFESTS, read_landing, read_table
-from agrolake.sources.storage import read_batch
+from agrolake.sources.storage import validate_date
 
 PRODUCER = "agrolake-landing"
 RERUN_COLUMNS = ("event_id", "trip_id", "evento", "event_ts", "peso_kg", "created_at", "execution_date")
@@ -40,40 +39,26 @@ GENERIC_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento
 
 
 def bronze_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generic ingest of every supplies batch whose declared manifest allows it.
+    """Generic ingest of every supplies batch whose declared manifest allows it, as text.
 
-    Batches land with the manifests their producer declared; a batch whose
-    manifest is missing or invalid fails before anything is written and is
-    left out. Values come back as text.
+    Rows of batches without a valid manifest are refused before anything is written.
     """
     layout = P.work_layout(spark)
-    raw = read_landing(spark, tables_dir, "insumos")
-    P.land_raw_batches(raw, layout, "insumos", PRODUCER, declared=read_table(spark, tables_dir, MANIFESTS))
-    def attempt(date):
-        target = f"{layout.bronze.rstrip('/')}/generic/insumos/date={date}"
-        try:
-            P.ingest_generic(spark, layout, "insumos", date, target)
-        except M.ManifestError:
-            return None
-        return target
-
-    # Batches are independent (own manifest, own target), so they are ingested concurrently.
-    targets = [t for t in in_parallel([lambda d=d: attempt(d) for d in _dates(raw)]) if t]
-    if not targets:
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in GENERIC_COLUMNS))
-    frames = [read_batch(spark, t) for t in targets]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.select(*[F.col(c).cast("string").alias(c) for c in GENERIC_COLUMNS])
+    target = f"{layout.bronze.rstrip('/')}/generic/insumos"
+    return P.ingest_declared(read_landing(spark, tables_dir, "insumos"), read_table(spark, tables_dir, MANIFESTS),
+                             layout, "insumos", target).select(*GENERIC_COLUMNS)
 
 
 def rerun_trucks_batch(spark: SparkSession, tables_dir: str, execution_date: str | None = None) -> DataFrame:
     """Run bronze and silver twice for one truck batch (default: the latest) and return its silver rows."""
+    if execution_date is not None:
+        validate_date(execution_date)
     raw = read_landing(spark, tables_dir, "camiones")
-    date = execution_date or _dates(raw)[-1]
+    dates = _dates(raw)
+    date = execution_date or dates[-1]
     layout = P.work_layout(spark)
-    P.land_raw_batches(raw, layout, "camiones", PRODUCER)
+    P.land_raw_batches(raw.filter(F.col("execution_date") == date), layout, "camiones", PRODUCER,
+                       empty_dates=[] if date in dates else [date])
     for _ in range(2):
         P.run_bronze(spark, layout, "camiones", date)
         P.run_silver(spark, layout, "camiones", date)
@@ -105,8 +90,8 @@ def domain_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def one(domain):
         raw = read_landing(spark, tables_dir, domain)
-        P.land_raw_batches(raw, layout, domain, PRODUCER)
         date = _dates(raw)[-1]
+        P.land_raw_batches(raw.filter(F.col("execution_date") == date), layout, domain, PRODUCER)
         run = P.run_domain(spark, layout, domain, date)
         return (domain, date, run["bronze"]["total_rows"], run["bronze"]["valid_rows"],
                 run["silver"]["silver_rows"], run["gold"])

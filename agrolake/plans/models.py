@@ -58,19 +58,18 @@ def sale_weight_rows(silver_all: DataFrame) -> DataFrame:
     """Fit on sold lots, then predict every lot's sale weight.
 
     Returns lote_id, granja, vendido (has a sale), peso_venta_kg (actual, NULL
-    when unsold) and peso_venta_predicho_kg.
+    when unsold) and peso_venta_predicho_kg. A lot without early stages is
+    scored from its farm and the mean of the other lots' stages.
     """
     features = lot_features(silver_all)
-    # Lots need some pre-sale evidence to be scored.
-    informative = features.filter(F.coalesce(*[F.col(c) for c in _feature_columns()]).isNotNull())
     # Fitting makes several passes (imputer means, farm index, solver iterations):
     # they read one persisted copy of the per-lot features, not the raw events.
-    train = informative.filter(F.col("peso_venta_kg").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    train = features.filter(F.col("peso_venta_kg").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = sale_weight_pipeline().fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(informative)
+    scored = model.transform(features)
     return scored.select("lote_id", "granja", F.col("peso_venta_kg").isNotNull().alias("vendido"),
                          "peso_venta_kg", F.col("prediction").alias("peso_venta_predicho_kg"))
 
@@ -116,28 +115,26 @@ def daily_demand(silver_all: DataFrame) -> DataFrame:
             .withColumn("cantidad", F.coalesce(F.col("cantidad"), F.lit(0.0))))
 
 
-def forecast_rows(daily: DataFrame, horizon_days: int = 14, history_days: int = 56) -> DataFrame:
-    """Moving-average forecast: per series, mean daily demand over the last ``history_days``.
+def forecast_rows(daily: DataFrame, horizon_days: int = 14, half_life_days: int = 28) -> DataFrame:
+    """Weighted mean of each series' daily demand, repeated over the next ``horizon_days``.
 
-    Supply demand is intermittent (most days have none), so a per-weekday split
-    of a few weeks is mostly noise; the recent daily mean is the lower-variance
-    estimate of the expected quantity, repeated over each of the ``horizon_days``
-    days after the last observed day. The mean is computed without filling a
-    calendar: the window's demand divided by the days the series has existed in
-    the window (from its first demand day), so the work is one row per series.
+    A day counts half as much as one ``half_life_days`` later. Supply demand is
+    intermittent (most days have none), so a per-weekday split would be mostly
+    noise. The days without demand need no rows: the weights of all days since
+    the series' first one have a closed sum, so the work is one row per series.
     ``daily`` may hold only days with demand, or be zero-filled; both give the
     same forecast.
     """
     end = _last_day(daily)
     if end is None:
         return daily.select(*SERIES, "fecha", F.col("cantidad").alias("cantidad_prevista")).limit(0)
-    window_start = F.date_sub(F.lit(end), history_days - 1)
-    in_window = F.col("fecha") >= window_start
+    fade = 0.5 ** (1 / half_life_days)
+    weight = F.pow(F.lit(fade), F.datediff(F.lit(end), "fecha"))
     per_series = daily.groupBy(*SERIES).agg(
-        F.min("fecha").alias("first_day"),
-        F.coalesce(F.sum(F.when(in_window, F.col("cantidad"))), F.lit(0.0)).alias("window_qty"))
-    days = F.datediff(F.lit(end), F.greatest(F.col("first_day"), window_start)) + 1
-    level = per_series.select(*SERIES, (F.col("window_qty") / days).alias("cantidad_prevista"))
+        F.min("fecha").alias("first_day"), F.sum(weight * F.col("cantidad")).alias("weighted"))
+    days = F.datediff(F.lit(end), "first_day") + 1
+    weights = (1 - F.pow(F.lit(fade), days)) / (1 - fade)
+    level = per_series.select(*SERIES, (F.col("weighted") / weights).alias("cantidad_prevista"))
     horizon = F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon_days))
     return level.select(*SERIES, F.explode(horizon).alias("fecha"), "cantidad_prevista")
 

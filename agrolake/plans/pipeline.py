@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from agrolake.operators import rules as R
 from agrolake.operators.kpis import compute
 from agrolake.operators.quality import FAIL, IGNORE, WARN, EmptyBatchError, check_not_empty
-from agrolake.plans import cattle, grain, seed, supplies, swine, trucks
+from agrolake.plans import cattle, grain, seed, supplies, swine, trucks, vet
 from agrolake.plans.domains import plan
 from agrolake.session import checkpoint_dir, in_parallel
 from agrolake.sources import manifests as M
@@ -47,6 +47,7 @@ EMPTY_POLICY = {
     "ganaderia": (WARN, FAIL, FAIL, FAIL),
     "insumos": (WARN, FAIL, FAIL, FAIL),
     "semillero": (IGNORE, IGNORE, IGNORE, IGNORE),
+    "veterinaria": (IGNORE, IGNORE, IGNORE, IGNORE),
 }
 
 
@@ -63,8 +64,7 @@ def _text_schema(columns) -> str:
 # ---------------------------------------------------------------- raw landing
 
 def land_raw_batches(raw: DataFrame, layout: Layout, domain: str, producer: str,
-                     fmt: str = "csv", schema_version: str = "v1",
-                     declared: DataFrame | None = None, empty_dates=()) -> DataFrame:
+                     fmt: str = "csv", schema_version: str = "v1", empty_dates=()) -> DataFrame:
     """Write every execution date of ``raw`` as a batch folder, then its manifest.
 
     Data goes out in one distributed write partitioned by date (only the dates
@@ -72,11 +72,6 @@ def land_raw_batches(raw: DataFrame, layout: Layout, domain: str, producer: str,
     reading the files back, and each manifest is written last with that count.
     Returns the manifests as rows.
 
-    ``declared`` replays manifests that were declared elsewhere (rows of the
-    manifest table keyed by ``batch_id``): each batch then gets its declared
-    manifest as it stands, or none when nothing was declared for it, so that
-    ingest sees exactly what the producer sent.
-
     ``empty_dates`` are batches to land even when ``raw`` holds no row for them:
     a partitioned write cannot replace a partition it has no rows for, so each
     is written as its own empty folder (header only for CSV) with a manifest of
@@ -114,11 +109,6 @@ def land_raw_batches(raw: DataFrame, layout: Layout, domain: str, producer: str,
         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"), F.lit(producer).alias("generator"),
         F.lit(generated_at).alias("generated_at"), F.lit(schema_version).alias("schema_version"),
         F.lit(fmt).alias("format"))
-    if declared is not None:
-        batches = raw.select(F.col("execution_date").alias("date"), "batch_id").distinct()
-        manifest_rows = batches.join(declared, "batch_id").select(
-            "domain", F.col("date").alias("execution_date"), "rows", "generator", "generated_at",
-            "schema_version", "format")
     # One small row per batch: the manifests themselves are written from the driver.
     for m in manifest_rows.collect():
         M.write_manifest(spark, layout.batch_dir("raw", domain, m["execution_date"]), m.asDict())
@@ -247,11 +237,17 @@ GOLD_DEFINITIONS = {
     "cereales": grain.GOLD_TABLES,
     "ganaderia": cattle.GOLD_TABLES,
     "insumos": supplies.GOLD_TABLES,
+    "veterinaria": (vet.TOTALS, vet.BY_MEDICINE),
 }
 
 
 def run_gold(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> list[str]:
-    """Write every KPI table of the domain for one batch (seed KPIs: whole history, undated)."""
+    """Write every KPI table of the domain for one batch (seed KPIs: whole history, undated).
+
+    The swine feed, health and cycle tables must have rows. An empty one keeps its old
+    content, and the run fails after the other tables are written. Totals of an empty
+    veterinary batch are one row with a count of zero.
+    """
     validate_date(execution_date)
     if domain == "semillero":
         tables = seed.history_kpis(read_silver_history(spark, layout, domain))
@@ -261,13 +257,24 @@ def run_gold(spark: SparkSession, layout: Layout, domain: str, execution_date: s
     silver = read_silver(spark, layout, domain, execution_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_not_empty(silver, EMPTY_POLICY[domain][3], f"silver {domain} {execution_date}")
-        tables = {k.table: compute(silver, k).drop("execution_date") for k in GOLD_DEFINITIONS[domain]}
+        tables = {k.table: compute(silver, k, per_batch=domain != "veterinaria").drop("execution_date")
+                  for k in GOLD_DEFINITIONS[domain]}
+        empty = []
+        if domain == "insumos":
+            tables[supplies.DAILY_TABLE] = supplies.daily_rows(silver).drop("execution_date")
         if domain == "cerdos":
             cycle = swine.cycle_by_lot_rows(silver)
-            check_not_empty(cycle, FAIL, f"swine cycle {execution_date}")
             tables[swine.CYCLE_BY_LOT.table] = cycle.drop("execution_date")
             tables[swine.CYCLE_SUMMARY.table] = compute(cycle, swine.CYCLE_SUMMARY).drop("execution_date")
-        write_kpi_tables(tables, layout, domain, execution_date)
+            feed, health = silver.agg(F.count_if(swine.FEED_CONVERSION.where()),
+                                      F.count_if(swine.MORTALITY.where())).first()
+            empty += [] if feed else [swine.FEED_CONVERSION.table]
+            empty += [] if health else [swine.MORTALITY.table]
+            empty += [swine.CYCLE_BY_LOT.table, swine.CYCLE_SUMMARY.table] if cycle.isEmpty() else []
+        write_kpi_tables({name: table for name, table in tables.items() if name not in empty},
+                         layout, domain, execution_date)
+        if empty:
+            raise EmptyBatchError(f"gold {domain} {execution_date}: no rows for {', '.join(empty)}")
     finally:
         silver.unpersist()
     return sorted(tables)
@@ -330,6 +337,41 @@ def ingest_generic(spark: SparkSession, layout: Layout, domain: str, execution_d
     return {"expected_rows": expected, "actual_rows": written, "matches": written == expected}
 
 
+def ingest_declared(raw: DataFrame, manifests: DataFrame, layout: Layout, domain: str, target_dir: str) -> DataFrame:
+    """Land and ingest all batches of ``raw`` that have a valid manifest, and return what was written.
+
+    Each batch is landed and read in the format its own manifest names, in one write and one
+    scan per format however many batches there are. Values keep their text. Batches are told
+    apart by ``batch_id``, so several may share a date. Counts that differ from the manifest's
+    are logged.
+    """
+    spark, columns = raw.sparkSession, LANDING_COLUMNS[validate_domain(domain)]
+    valid = F.col("format").isin(*M.READABLE_FORMATS)
+    for key in M.REQUIRED_KEYS:
+        valid = valid & F.col(key).isNotNull()
+    declared = manifests.filter(valid).groupBy("batch_id").agg(
+        F.max(F.struct("format", "schema_version", "rows")).alias("manifest"))
+    accepted = raw.join(declared, "batch_id").select(
+        *columns, F.col("execution_date").alias("date"), "batch_id", "manifest.schema_version", "manifest.format")
+    parts = []
+    for fmt in M.READABLE_FORMATS:
+        folder = f"{layout.domain_dir('raw', domain)}/declared/{fmt}"
+        options = CSV_OPTIONS if fmt == "csv" else {}
+        (accepted.filter(F.col("format") == fmt).drop("format").write.mode("errorifexists")
+         .partitionBy("date", "batch_id", "schema_version").options(**options).format(fmt).save(folder))
+        schema = _text_schema([*columns, "date", "batch_id", "schema_version"])
+        parts.append(spark.read.schema(schema).options(**options).format(fmt).load(folder)
+                     .withColumn("source_file", F.input_file_name()))
+    rows = parts[0].unionByName(parts[1]).withColumnRenamed("date", "ingestion_date")
+    write_batch(rows.withColumn("source_domain", F.lit(domain)), target_dir)
+    written = read_batch(spark, target_dir)
+    counts = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("written")).join(declared, "batch_id")
+    for r in counts.filter("written <> manifest.rows").collect():  # one small row per batch
+        log.warning("generic ingest %s %s: manifest says %d rows, wrote %d",
+                    domain, r["batch_id"], r["manifest"]["rows"], r["written"])
+    return written
+
+
 # ---------------------------------------------------------------- merged truck history
 
 def read_merged_history(spark: SparkSession, table_dir: str) -> DataFrame | None:

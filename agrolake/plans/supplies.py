@@ -108,6 +108,9 @@ BY_ORIGIN = Kpi("kpi_origen", ("origen",), _EVENTS_QTY)
 BY_DESTINATION = Kpi("kpi_destino", ("destino",), _EVENTS_QTY)
 
 
+DAILY_TABLE = "kpi_diario"
+
+
 def daily_rows(silver: DataFrame) -> DataFrame:
     """Per batch and UTC day of the event, oldest first with a NULL day first."""
     return (silver.withColumn("fecha", F.to_date("event_ts"))

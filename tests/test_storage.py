@@ -231,3 +231,51 @@ def test_layered_run_gold_equals_query_kpis(spark, odd, layout, domain):
     for table, want in expected.items():
         got = spark.read.parquet(layout.gold_table_dir(domain, table, stamp))
         assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want), table
+
+
+def test_declared_ingest_takes_permitted_batches_in_their_format(spark, sf001, layout):
+    """Made-up batches: csv, json and xml ones, and two on one date of which one is undeclared."""
+    from agrolake.sources.landing import LANDING_COLUMNS
+
+    batches = [("a", "2026-01-01"), ("b", "2026-01-02"), ("c", "2026-01-03"), ("d", "2026-01-01")]
+    columns = LANDING_COLUMNS["insumos"]
+    raw = spark.createDataFrame(
+        [tuple({"event_id": f"{b}{i}", "cantidad": "0288", "event_timestamp": "2026-03-25T10:19:49",
+                "insumo": ' "ñ",\n x '}.get(c) for c in columns) + (date, b) for b, date in batches for i in range(3)],
+        ", ".join(f"{c} string" for c in [*columns, "execution_date", "batch_id"]))
+    manifests = spark.createDataFrame(
+        [(b, "insumos", date, 3, fmt, "v1") for (b, date), fmt in zip(batches, ["csv", "json", "xml"])],
+        "batch_id string, domain string, execution_date string, rows long, format string, schema_version string")
+    got = P.ingest_declared(raw, manifests, layout, "insumos", f"{layout.bronze}/declared")
+    want = raw.filter(F.col("batch_id").isin("a", "b")).select(*columns, "batch_id")
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+    assert {(r[0], r[1]) for r in got.select("batch_id", "ingestion_date").collect()} == set(batches[:2])
+
+
+def test_gold_run_fails_on_empty_feed_table_after_writing_the_others(spark, sf001, layout):
+    raw = read_landing(spark, sf001, "cerdos").filter("evento <> 'ALIMENTACION'")
+    P.land_raw_batches(raw, layout, "cerdos", "test")
+    with pytest.raises(EmptyBatchError, match="feed_conversion"):
+        P.run_domain(spark, layout, "cerdos", "2026-08-31")
+    assert spark.read.parquet(layout.gold_table_dir("cerdos", swine.MORTALITY.table, "2026-08-31")).count() > 0
+    assert not os.path.exists(layout.gold_table_dir("cerdos", swine.FEED_CONVERSION.table, "2026-08-31"))
+
+
+def test_gold_run_writes_daily_supplies_and_veterinary_tables(spark, sf001, layout):
+    from agrolake.plans import supplies, vet
+    from agrolake.sources.storage import write_batch
+
+    date = "2026-08-31"
+    P.land_raw_batches(read_landing(spark, sf001, "insumos"), layout, "insumos", "test")
+    P.run_domain(spark, layout, "insumos", date)
+    write_batch(vet.read_treatments(spark, sf001).drop("execution_date"), layout.batch_dir("silver", "veterinaria", date))
+    P.run_gold(spark, layout, "veterinaria", date)
+    for domain, table, want in [("insumos", "kpi_diario", supplies.supplies_daily(spark, sf001).drop("execution_date")),
+                                ("veterinaria", "resumen_general", vet.vet_totals(spark, sf001)),
+                                ("veterinaria", "por_entidad", vet.vet_by_medicine(spark, sf001))]:
+        assert rows_of_spark(spark.read.parquet(layout.gold_table_dir(domain, table, date))) == rows_of_spark(want)
+
+
+def test_rerun_rejects_a_malformed_date_first(spark, layout):
+    with pytest.raises(ValueError):
+        batch_runs.rerun_trucks_batch(spark, "no such folder", "../x")
