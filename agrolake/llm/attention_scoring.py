@@ -1,13 +1,13 @@
 """Score texts with a small causal self-attention model over subword ids, trained in numpy.
 
-The frequent subwords are groups of their own, the others share groups of about equal
-weight. How often each subword follows another inside words is counted over all training
-documents. Self-attention over the subwords so far corrects the counts' chances of the next
-group, and counts give the subword's share in it. A text's probability is the product over
+Texts come in a few kinds, such as languages, which show in the words they hold together.
+Counts over all training documents tell, for each kind, how often a subword follows another.
+Self-attention over the subwords so far tells which kind of text this is, and the kinds'
+chances of the next subword are mixed accordingly. A text's probability is the product over
 its subwords and one end sign.
 
 Texts are cut into overlapping windows. Each subword is scored once, in the window that
-holds the subwords before it.
+holds the most subwords before it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from math import log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,181 +31,253 @@ VOCABULARY = 49_409  # the tokenizer's ids, and one end sign
 END = VOCABULARY - 1
 # States after a closed run of letters and after other signs; END is that of a text's start.
 AFTER_LETTERS, AFTER_SIGNS = END - 1, END - 2
-SINGLE, SHARED = 40, 24
-GROUPS = SINGLE + SHARED
-WIDTH, WINDOW, STRIDE = 24, 64, 56
-SEEN_AS = 4096  # subwords enter the model by their id modulo this
-START = SEEN_AS  # what stands before the first one
+KINDS, BUCKETS = 8, 256
+KIND_COUNTS = [f"n{k}" for k in range(KINDS)]
+WINDOW, STRIDE = 64, 40
 FREQUENT, FREQUENT_PAIRS = 200_000, 1_000_000
+TEXT_END = b""  # stands among the words for the end of a text
 
 
 class Attention:
-    """One layer of causal self-attention with relative positions, predicting the next group."""
+    """One layer of causal self-attention that weighs the kinds of text at every place.
 
-    SHAPES = {"embed": (SEEN_AS + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-              "value": (WIDTH, WIDTH), "back": (WINDOW,), "out": (WIDTH, GROUPS)}
+    ``table`` says how much each subword speaks for each kind. Every window starts with a
+    sign that says nothing, so few subwords give a cautious answer.
+    """
+
+    SHAPES = {"query": (KINDS, KINDS), "value": (KINDS, KINDS), "back": (WINDOW,), "first": (1,), "kinds": (KINDS,)}
 
-    def __init__(self, flat: np.ndarray):
+    def __init__(self, flat: np.ndarray, table: np.ndarray):
         at = 0
         for name, shape in self.SHAPES.items():
             size = int(np.prod(shape))
             setattr(self, name, flat[at:at + size].reshape(shape))
             at += size
-        self.flat = flat
+        self.flat, self.table = flat, table
         steps = np.arange(WINDOW)
         self.distance = np.maximum(steps[:, None] - steps, 0)
         self.hidden = np.where(steps[:, None] >= steps, 0, -1e9).astype(np.float32)
 
     @classmethod
-    def fresh(cls) -> "Attention":
-        """Start out with no correction of the counts."""
-        rng = np.random.default_rng(1)
-        size = sum(int(np.prod(s)) for s in cls.SHAPES.values())
-        model = cls((rng.standard_normal(size) * 0.1).astype(np.float32))
-        model.out[:], model.back[:] = 0, 0
-        return model
-
-    def forward(self, inputs: np.ndarray, prior: np.ndarray):
-        x = self.embed[inputs]
-        q, k, v = x @ self.query, x @ self.key, x @ self.value
-        a = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + (self.back[self.distance] + self.hidden)
+    def fresh(cls) -> np.ndarray:
+        """Weights that add up the evidence of all subwords in the window alike."""
+        parts = {name: np.zeros(shape) for name, shape in cls.SHAPES.items()}
+        parts["value"] += np.eye(KINDS)
+        parts["first"] += np.log(WINDOW)
+        return np.concatenate([p.ravel() for p in parts.values()]).astype(np.float32)
+
+    def forward(self, inputs: np.ndarray, chances: np.ndarray):
+        x = self.table[inputs]
+        bias = self.back[self.distance] + self.hidden
+        bias[:, 0] += self.first
+        a = (x @ self.query) @ x.transpose(0, 2, 1)
+        a += bias
         np.exp(np.minimum(a, 60, out=a), out=a)
         a /= a.sum(axis=2, keepdims=True)
-        h = x + a @ v
-        logits = h @ self.out + prior
-        p = np.exp(np.minimum(logits, 60, out=logits))
-        total = p.sum(axis=2, keepdims=True)
-        return x, q, k, v, a, h, logits, p, total
-
-    def log_chance(self, inputs: np.ndarray, following: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        *_, logits, _, total = self.forward(inputs, prior)
-        return np.take_along_axis(logits, following[..., None], 2)[..., 0] - np.log(total[..., 0])
-
-    def gradient(self, inputs: np.ndarray, following: np.ndarray, counts: np.ndarray,
-                 prior: np.ndarray) -> np.ndarray:
-        """Gradient of the mean loss over the places where ``counts`` is 1."""
-        x, q, k, v, a, h, _, p, total = self.forward(inputs, prior)
-        p /= total
-        np.put_along_axis(p, following[..., None], np.take_along_axis(p, following[..., None], 2) - 1, 2)
-        p *= (counts / max(1, counts.sum()))[..., None]
+        v = x @ self.value * np.float32(WINDOW)
+        z = a @ v + self.kinds
+        z = np.exp(z - z.max(axis=2, keepdims=True))
+        z /= z.sum(axis=2, keepdims=True)
+        return x, a, v, z, (z * chances).sum(axis=2)
+
+    def log_chance(self, inputs: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        return np.log(self.forward(inputs, chances)[-1])
+
+    def gradient(self, inputs: np.ndarray, chances: np.ndarray, once: np.ndarray) -> np.ndarray:
+        """Gradient of the mean loss over the places where ``once`` is 1."""
+        x, a, v, z, p = self.forward(inputs, chances)
         rows = lambda m: m.reshape(-1, m.shape[-1])
-        dh = p @ self.out.T
-        da = dh @ v.transpose(0, 2, 1)
+        dz = (z - z * chances / p[..., None]) * (once / max(1, once.sum()))[..., None]
+        da = dz @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-        dv, scale = a.transpose(0, 2, 1) @ dh, np.float32(WIDTH ** 0.5)
-        dq, dk = ds @ k / scale, ds.transpose(0, 2, 1) @ q / scale
-        dx = dh + dq @ self.query.T + dk @ self.key.T + dv @ self.value.T
-        embed = np.zeros_like(self.embed)
-        np.add.at(embed, inputs.ravel(), rows(dx))
-        back = np.bincount(self.distance.ravel(), ds.sum(axis=0).ravel(), WINDOW)
-        parts = [embed, rows(x).T @ rows(dq), rows(x).T @ rows(dk), rows(x).T @ rows(dv), back,
-                 rows(h).T @ rows(p)]
-        return np.concatenate([m.ravel() for m in parts]).astype(np.float32)
+        dv = a.transpose(0, 2, 1) @ dz * np.float32(WINDOW)
+        parts = [rows(x).T @ rows(ds @ x), rows(x).T @ rows(dv),
+                 np.bincount(self.distance.ravel(), ds.sum(axis=0).ravel(), WINDOW), ds[..., 0].sum(),
+                 rows(dz).sum(axis=0)]
+        return np.concatenate([np.ravel(m) for m in parts]).astype(np.float32)
+
+
+def _smoothed(seen: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """Chances by kind from counts [id, kind], drawn towards all kinds' and then ``wide``.
+
+    The more different ids were seen, the more weight goes to those not seen.
+    """
+    together = seen.sum(axis=1)
+    new = max(1, np.count_nonzero(together))
+    shared = (together + new * wide) / (together.sum() + new)
+    new = np.maximum(1, np.count_nonzero(seen, axis=0))
+    return (seen + new * shared[:, None]) / (seen.sum(axis=0) + new)
 
 
 class Counts:
-    """What the training documents' words say about subwords. A state is what came before.
+    """Which subword follows which state in the training words, for each kind of text.
 
     The state is the last subword if it leaves its run of letters open. In ``pairs``, END
     after a state stands for a word's end, where the first subword of any word may follow.
     """
 
-    def __init__(self, singles: np.ndarray, pairs: np.ndarray, amounts: np.ndarray, state: np.ndarray):
+    def __init__(self, pairs: np.ndarray, amounts: np.ndarray, state: np.ndarray):
         self.state = state
         before, after = pairs // VOCABULARY, pairs % VOCABULARY
-        starts = np.bincount(after[before == END], amounts[before == END], VOCABULARY)
-        starts[END] = singles[END]
-        for s in (AFTER_LETTERS, AFTER_SIGNS):
-            ending = (before == s) & (after == END)
-            follow = np.flatnonzero(starts)
-            spread = starts[follow] / max(1, starts.sum()) * amounts[ending].sum()
-            pairs, amounts = np.r_[pairs[~ending], s * VOCABULARY + follow], np.r_[amounts[~ending], spread]
-            before, after = pairs // VOCABULARY, pairs % VOCABULARY
-        pairs, place = np.unique(pairs, return_inverse=True)
-        amounts = np.bincount(place, amounts, len(pairs))
-        weight = singles + 0.5
-        order = np.argsort(-weight, kind="stable")
-        self.group = np.empty(VOCABULARY, np.int64)
-        self.group[order[:SINGLE]] = np.arange(SINGLE)
-        upto = np.cumsum(weight[order[SINGLE:]])
-        self.group[order[SINGLE:]] = SINGLE + np.minimum((upto / upto[-1] * SHARED).astype(int), SHARED - 1)
-        totals = np.maximum(np.bincount(self.group, weight, GROUPS), 0.5)
-        self.share = (weight / totals[self.group]).astype(np.float32)
-        self.pairs, self.amounts = pairs, amounts.astype(np.float32)
-        state = self.pairs // VOCABULARY
-        seen = np.bincount(state * GROUPS + self.group[self.pairs % VOCABULARY], self.amounts, VOCABULARY * GROUPS)
-        self.seen = seen.reshape(VOCABULARY, GROUPS).astype(np.float32)
-        self.log_groups = np.log(self.seen + (5 * totals / totals.sum()).astype(np.float32))
-
-    def prior(self, states: np.ndarray) -> np.ndarray:
-        """Log chances of the next group after each state, up to a constant."""
-        return self.log_groups[states]
-
-    def log_share(self, states: np.ndarray, ids: np.ndarray) -> float:
-        """Summed log shares of the subwords in their groups."""
-        key = states * VOCABULARY + ids
-        at = np.minimum(np.searchsorted(self.pairs, key), max(0, len(self.pairs) - 1))
-        here = np.where(self.pairs[at] == key, self.amounts[at], 0) if len(self.pairs) else 0
-        return float(np.log((here + self.share[ids]) / (self.seen[states, self.group[ids]] + 1)).sum())
-
-    def states(self, ids: np.ndarray) -> np.ndarray:
-        return np.r_[END, self.state[ids[:-1]]]
-
-    def windows(self, ids: np.ndarray):
-        """Cut one text into (inputs, following, counts, states); every subword counts once."""
-        groups, n = self.group[ids], len(ids)
-        starts = np.arange(0, max(1, n - WINDOW + STRIDE), STRIDE)
-        at = starts[:, None] + np.arange(WINDOW)
-        counts = (at < n) & ((np.arange(WINDOW) >= WINDOW - STRIDE) | (starts[:, None] == 0))
-        at = np.minimum(at, n - 1)
-        return np.r_[START, ids[:-1] % SEEN_AS][at], groups[at], counts.astype(np.float32), self.states(ids)[at]
-
-
-def word_counts(docs: DataFrame, text: Column) -> DataFrame:
-    """Count the words of all ``docs``; each task adds up its own before the shuffle."""
+
+        def by(ids: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+            return np.stack([np.bincount(ids[chosen], n[chosen], VOCABULARY) for n in amounts.T], axis=1)
+
+        seen = by(after)
+        new = max(1, np.count_nonzero(seen.sum(axis=1)))
+        wide = (seen.sum(axis=1) + new / VOCABULARY) / (seen.sum() + new)
+        starts = _smoothed(by(after, before == END), wide)
+        first = []
+        for s in (AFTER_SIGNS, AFTER_LETTERS):
+            follow = _smoothed(by(after, before == s), wide)
+            ends = follow[END].copy()
+            follow[END] = 0
+            first.append(follow + ends * starts)
+        self.first = np.stack([*first, starts]).astype(np.float32)
+        self.wide = wide.astype(np.float32)
+        order = np.argsort(pairs)
+        self.pairs, self.amounts = pairs[order], amounts[order].astype(np.float32)
+        # Per state and kind: all that follows, and how many different ids do.
+        self.totals = by(before).astype(np.float32)
+        self.different = np.stack([np.bincount(before, n > 0, VOCABULARY) for n in amounts.T], axis=1)
+        self.different = np.maximum(1, self.different).astype(np.float32)
+        self.followers = np.maximum(1, np.bincount(before, minlength=VOCABULARY)).astype(np.float32)
+        share = (seen.sum(axis=0) + 1) / (seen.sum() + KINDS)
+        speaks = np.log((seen + share) / (seen.sum(axis=1, keepdims=True) + 1) / share)
+        speaks[END] = 0  # as an input, END is the sign before a window
+        self.speaks = np.clip(speaks, -4, 4).astype(np.float32)
+
+    def chances(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Chances [place, kind] of ``ids`` after the states ``before``."""
+        out = self.first[np.maximum(before - AFTER_SIGNS, 0), ids]
+        inner = np.flatnonzero(before < AFTER_SIGNS)
+        if inner.size:
+            states, ids = before[inner], ids[inner]
+            here = np.zeros((len(ids), KINDS), np.float32)
+            if len(self.pairs):
+                key = states * VOCABULARY + ids
+                at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+                here = self.amounts[at] * (self.pairs[at] == key)[:, None]
+            totals, new, different = self.totals[states], self.followers[states], self.different[states]
+            shared = (here.sum(axis=1) + new * self.wide[ids]) / (totals.sum(axis=1) + new)
+            out[inner] = (here + different * shared[:, None]) / (totals + different)
+        return out
+
+    def windows(self, texts: list[np.ndarray], at_once: int = 64):
+        """Cut texts into windows; yields (text number, inputs, chances, once) for some at a time.
+
+        ``once`` is 1 in one window for every subword. Every text ends with END.
+        """
+        sizes = np.array([len(t) for t in texts])
+        ends = np.cumsum(sizes)
+        ids = np.concatenate(texts)
+        inputs = np.r_[END, ids[:-1]]  # after a text's END, the next text starts
+        chances = self.chances(self.state[inputs], ids)
+        n = np.maximum(0, -((WINDOW - sizes) // STRIDE)) + 1
+        text = np.repeat(np.arange(len(texts)), n)
+        turn = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+        starts = (ends - sizes)[text] + turn * STRIDE
+        steps = np.arange(WINDOW)
+        for i in range(0, len(text), at_once):
+            part = slice(i, i + at_once)
+            at = starts[part, None] + steps
+            once = (at < ends[text[part], None]) & ((steps >= WINDOW - STRIDE) | (turn[part, None] == 0))
+            at = np.minimum(at, len(ids) - 1)
+            seen = inputs[at]
+            seen[:, 0] = END
+            yield text[part], seen, chances[at], once.astype(np.float32)
+
+
+def _words(text: str | None) -> list[bytes]:
+    return [*(text or "").encode("utf-8", "replace").lower().split(), TEXT_END]
+
+
+def _buckets(words: list[bytes]) -> np.ndarray:
+    """Hashed word counts; their root keeps lines that repeat from looking like a kind of text."""
+    return np.sqrt(np.bincount(np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS, minlength=BUCKETS))
+
+
+def kinds_of_text(docs: DataFrame, text: Column, rounds: int = 200) -> np.ndarray:
+    """Find kinds of text from how often hashed words meet in a text, over all ``docs``.
+
+    Returns log chances [kind, bucket]. Each kind draws both words of a pair on its own;
+    expectation-maximisation fits the kinds to the pairs.
+    """
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together = np.zeros((BUCKETS, BUCKETS))
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                seen = np.stack([_buckets(_words(v.as_py())) for v in batch.column(0).slice(i, 256)])
+                part = seen / seen.sum(axis=1, keepdims=True)
+                together += part.T @ seen - np.diag((part * seen).sum(axis=0))
+        at = np.flatnonzero(together)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(together.ravel()[at])], ["i", "n"])
+
+    together = np.full(BUCKETS ** 2, 1e-3)
+    for r in docs.select(text).mapInArrow(meet, "i long, n double").groupBy("i").agg(F.sum("n").alias("n")).collect():
+        together[r["i"]] += max(0.0, r["n"])
+    together = together.reshape(BUCKETS, BUCKETS) / together.sum()
+    words = together.sum(axis=0) * np.random.default_rng(3).uniform(0.5, 1.5, (KINDS, BUCKETS))
+    words, share = words / words.sum(axis=1, keepdims=True), np.full((KINDS, 1), 1 / KINDS)
+    for _ in range(rounds):
+        words = words * share * (words @ (together / ((words * share).T @ words))) + 1e-9
+        share = words.sum(axis=1, keepdims=True)
+        words, share = words / share, share / share.sum()
+    return np.log(words)
+
+
+def word_counts(docs: DataFrame, text: Column, kinds: np.ndarray) -> DataFrame:
+    """Count the words of all ``docs`` by kind of text; each task adds up its own before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out():
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()),
-                                               pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-        seen = Counter()
+            for k, words in enumerate(seen):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(list(words), pa.binary()), pa.array(np.full(len(words), k)),
+                    pa.array(list(words.values()), pa.int64())], ["word", "kind", "n"])
+        seen = [Counter() for _ in range(KINDS)]
         for batch in batches:
             for value in batch.column(0):
-                seen.update((value.as_py() or "").encode("utf-8", "replace").lower().split())
-            if len(seen) > 300_000:
-                yield out()
-                seen = Counter()
-        yield out()
-    return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
-
-
-def subword_counts(words: DataFrame, n_docs: int, tokenizer: str) -> Counts:
-    """Count subwords, and which follow which, over all training words."""
-    vocabulary = json.loads(tokenizer)["model"]["vocab"]
+                words = _words(value.as_py())
+                seen[np.argmax(kinds @ _buckets(words))].update(words)
+                if sum(map(len, seen)) > 300_000:
+                    yield from out()
+                    seen = [Counter() for _ in range(KINDS)]
+        yield from out()
+    return (docs.select(text).mapInArrow(count, "word binary, kind long, n long").groupBy("word")
+            .agg(F.sum("n").alias("c"), *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(name)
+                                          for k, name in enumerate(KIND_COUNTS)]))
+
+
+def subword_counts(words: DataFrame, tokenizer: str) -> Counts:
+    """Count which subwords follow which, over all training words."""
     state = np.arange(VOCABULARY)
-    for sign, i in vocabulary.items():
+    for sign, i in json.loads(tokenizer)["model"]["vocab"].items():
         if sign.endswith("</w>"):
             state[i] = AFTER_LETTERS if sign[0].isalpha() else AFTER_SIGNS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = SubwordIds(tokenizer)
         for batch in batches:
-            parts = [np.frombuffer(encoder.text(w.decode("utf-8", "replace")), "<u4").astype(np.int64)
-                     for w in batch.column(0).to_pylist()]
-            ids = np.concatenate([np.r_[x, END] for x in parts])  # END closes every word
-            before = np.r_[END, state[ids[:-1]]]
-            key, place = np.unique(before * VOCABULARY + ids, return_inverse=True)
-            amount = np.bincount(place, np.repeat(batch.column(1).to_numpy(), [len(x) + 1 for x in parts]), len(key))
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(amount.astype(np.int64))], ["pair", "n"])
-
-    pairs = settled(words.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    singles = np.zeros(VOCABULARY)
-    for r in pairs.groupBy((F.col("pair") % VOCABULARY).alias("id")).agg(F.sum("n").alias("n")).collect():
-        singles[r["id"]] = r["n"]
-    singles[END] = n_docs
+            parts = [encoder.text(w.decode("utf-8", "replace")) for w in batch.column(0).to_pylist()]
+            ids = np.frombuffer(b"".join(p + END.to_bytes(4, "little") for p in parts), "<u4").astype(np.int64)
+            key, place = np.unique(state[np.r_[END, ids[:-1]]] * VOCABULARY + ids, return_inverse=True)
+            times = [len(p) // 4 + 1 for p in parts]
+            amounts = [np.bincount(place, np.repeat(c.to_numpy(), times), len(key)).astype(np.int64)
+                       for c in batch.columns[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, *amounts)], ["pair", *KIND_COUNTS])
+
+    fields = ", ".join(f"{n} long" for n in ("pair", *KIND_COUNTS))
+    pairs = settled(words.select("word", *KIND_COUNTS).mapInArrow(count, fields)
+                    .groupBy("pair").agg(*[F.sum(n).alias(n) for n in KIND_COUNTS])
+                    .withColumn("n", sum(map(F.col, KIND_COUNTS), F.lit(0))))
     # Fewer than FREQUENT_PAIRS pairs can have more than this share of all.
-    often = int(singles.sum()) // FREQUENT_PAIRS + 1
+    often = (pairs.agg(F.sum("n")).first()[0] or 0) // FREQUENT_PAIRS + 1
     kept = pairs.filter(F.col("n") >= often).toPandas()
-    return Counts(singles, kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.float64), state)
+    return Counts(kept["pair"].to_numpy(np.int64), kept[KIND_COUNTS].to_numpy(np.float64), state)
+
+
+def _ids(encoder: SubwordIds, text: str) -> np.ndarray:
+    return np.frombuffer(encoder.text(text) + END.to_bytes(4, "little"), "<u4").astype(np.int64)
 
 
 def train(docs: DataFrame, text: Column, key: Column, counted: Broadcast, tokenizer: str,
@@ -214,24 +287,20 @@ def train(docs: DataFrame, text: Column, key: Column, counted: Broadcast, tokeni
     Each round gives every task the same weights and another part of the documents. Spark
     averages what the tasks learn, so the driver gets one set of weights per round.
     """
-    weights = Attention.fresh().flat
+    weights = Attention.fresh()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, model, known = SubwordIds(tokenizer), Attention(weights.copy()), counted.value
+        encoder, known = SubwordIds(tokenizer), counted.value
+        model = Attention(weights.copy(), known.speaks)
         first = second = np.zeros_like(weights)
         step = 0
         for batch in batches:
-            parts = []
+            texts = []
             for value, place in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = value.as_py() or ""
-                words = words[place % max(1, len(words) - 300):][:400]  # a passage anywhere in the text
-                ids = np.frombuffer(encoder.text(words), "<u4")
-                parts.append(known.windows(np.r_[ids, END].astype(np.int64)))
-            if not parts:
-                continue
-            inputs, following, counts, states = map(np.concatenate, zip(*parts))
-            for at in range(0, len(inputs), 32):
-                g = model.gradient(*(x[at:at + 32] for x in (inputs, following, counts)), known.prior(states[at:at + 32]))
+                texts.append(_ids(encoder, words[place % max(1, len(words) - 300):][:400]))  # anywhere in the text
+            for _, inputs, chances, once in known.windows(texts, 32) if texts else ():
+                g = model.gradient(inputs, chances, once)
                 step += 1
                 first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
                 model.flat -= np.float32(rate) * (first / (1 - 0.9 ** step)) / (
@@ -261,40 +330,35 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
     """
     tokenizer, text = tokenizer_json(tokenizer_file), F.col(f"`{text_col}`")
     training = docs.filter(is_training)
-    words = settled(word_counts(training, text))
-    n_docs = training.count()
-    n_words, n_different = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    total, kinds = n_words + n_docs, n_different + (n_docs > 0)
+    words = settled(word_counts(training, text, kinds_of_text(training, text)))
+    total, different = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     # Fewer than FREQUENT words can have more than this share of all tokens.
     often = total // FREQUENT + 1
-    frequent = {bytes(r["word"]): r["c"] for r in words.filter(F.col("c") >= often).collect()}
+    frequent = {bytes(r["word"]): r["c"] for r in words.filter(F.col("c") >= often).select("word", "c").collect()}
 
-    counted = docs.sparkSession.sparkContext.broadcast(subword_counts(words, n_docs, tokenizer))
+    counted = docs.sparkSession.sparkContext.broadcast(subword_counts(words, tokenizer))
     weights = train(training, text, F.col(f"`{id_col}`").cast("string"), counted, tokenizer)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, model, counts = SubwordIds(tokenizer), Attention(weights.copy()), counted.value
+        encoder, counts = SubwordIds(tokenizer), counted.value
+        model = Attention(weights.copy(), counts.speaks)
         log_known = {w: log10(c + 1) for w, c in frequent.items()}
         for batch in batches:
             for begin in range(0, len(batch), 64):
                 texts = [x or "" for x in batch.column(1).slice(begin, 64).to_pylist()]
-                tokens, rare, base, chance = [], [], [], []
+                tokens, rare, base = [], [], []
                 for value in texts:
-                    found = Counter(value.encode("utf-8", "replace").lower().split())
-                    tokens.append(found.total() + 1)
+                    found = Counter(_words(value))
+                    tokens.append(found.total())
                     rare.append([(w, n) for w, n in found.items() if w not in log_known])
                     base.append(sum(n * log_known[w] for w, n in found.items() if w in log_known))
-                    ids = np.r_[np.frombuffer(encoder.text(value), "<u4"), END].astype(np.int64)
-                    inputs, following, once, states = counts.windows(ids)
-                    log_chance = counts.log_share(counts.states(ids), ids)
-                    for at in range(0, len(inputs), 64):
-                        part = slice(at, at + 64)
-                        log_chance += float((model.log_chance(inputs[part], following[part], counts.prior(states[part]))
-                                             * once[part]).sum())
-                    chance.append(log_chance / np.log(10))
+                chance = np.zeros(len(texts))
+                for text_at, inputs, chances, once in counts.windows([_ids(encoder, t) for t in texts]):
+                    sums = (model.log_chance(inputs, chances) * once).sum(axis=1, dtype=float)
+                    chance += np.bincount(text_at, sums, len(texts))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(begin, 64), pa.array(tokens, pa.int64()), pa.array(base, pa.float64()),
-                    pa.array(chance, pa.float64()),
+                    pa.array(chance / np.log(10)),
                     pa.array([[{"word": w, "n": n} for w, n in r] for r in rare],
                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
                     ["id", "n_tokens", "base", "score", "rare"])
@@ -303,12 +367,11 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
                    .mapInArrow(score, "id long, n_tokens long, base double, score double, "
                                       "rare array<struct<word: binary, n: long>>")
                    .withColumn("row", F.monotonically_increasing_id()))
-    known = (rows.select("row", F.inline("rare")).join(words, "word", "left").groupBy("row")
+    known = (rows.select("row", F.inline("rare")).join(words.select("word", "c"), "word", "left").groupBy("row")
              .agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1.0)).alias("more"),
                   F.sum(F.when(F.col("c").isNull(), F.col("n")).otherwise(0)).alias("unknown")))
     return rows.drop("rare").join(known, "row", "left").select(
-        "id", "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0)) - (0 if n_docs else 1)).alias("n_known"),
+        "id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) + log10(n_docs + 1)
-         - F.col("n_tokens") * log10(total + kinds + 1)).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more", F.lit(0.0))
+         - F.col("n_tokens") * log10(total + different + 1)).alias("base_score"), "score")

@@ -9,17 +9,31 @@ from agrolake.llm import attention_scoring as scoring
 from tests.llm.rows import documents
 
 
+def made_up_counts():
+    """Counts of made-up pairs, with every fourth subword closing its word."""
+    rng = np.random.default_rng(1)
+    state = np.arange(scoring.VOCABULARY)
+    state[:-3:4] = scoring.AFTER_LETTERS
+    before = rng.choice([0, 41, 42, scoring.AFTER_SIGNS, scoring.AFTER_LETTERS, scoring.END], 4000)
+    after = rng.integers(0, scoring.VOCABULARY, 4000)
+    after[:40] = scoring.END
+    after[before < 43] -= after[before < 43] == scoring.END
+    pairs = np.unique(before * scoring.VOCABULARY + after)
+    return scoring.Counts(pairs, rng.integers(0, 90, (len(pairs), scoring.KINDS)).astype(float), state)
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
-    model = scoring.Attention.fresh()
-    model.flat[:] = rng.standard_normal(model.flat.size) * 0.2
-    groups, following = (rng.integers(0, scoring.GROUPS, (2, scoring.WINDOW)) for _ in range(2))
-    counts = np.ones(groups.shape, np.float32)
-    prior = rng.standard_normal((*groups.shape, scoring.GROUPS)).astype(np.float32)
-    loss = lambda: -float(model.log_chance(groups, following, prior.copy()).astype(float).mean())
-    slope = model.gradient(groups, following, counts, prior.copy())
-    for i in np.argsort(-np.abs(slope))[[0, 5, 20, 100, 400]]:
-        before, step = model.flat[i], 0.02
+    table = rng.standard_normal((50, scoring.KINDS)).astype(np.float32) * 0.3
+    model = scoring.Attention(scoring.Attention.fresh(), table)
+    model.flat += rng.standard_normal(model.flat.size).astype(np.float32) * 0.1
+    inputs = rng.integers(0, 50, (8, scoring.WINDOW))
+    chances = rng.random((*inputs.shape, scoring.KINDS)).astype(np.float32)
+    once = np.ones(inputs.shape, np.float32)
+    loss = lambda: -float(model.log_chance(inputs, chances).astype(float).mean())
+    slope = model.gradient(inputs, chances, once)
+    for i in np.argsort(-np.abs(slope))[[0, 5, 20, 60, 100]]:
+        before, step = model.flat[i], 0.004
         model.flat[i] = before + step
         up = loss()
         model.flat[i] = before - step
@@ -29,22 +43,26 @@ def test_gradient_matches_differences():
 
 
 def test_chances_of_the_next_subword_sum_to_one():
-    pairs = np.arange(0, 5_000_000, 997, dtype=np.int64)
-    counts = scoring.Counts(np.random.default_rng(1).random(scoring.VOCABULARY) * 90, pairs,
-                            np.full(len(pairs), 3.0), np.arange(scoring.VOCABULARY))
+    counts = made_up_counts()
     ids = np.arange(scoring.VOCABULARY)
-    for state in (0, 40, scoring.END):
-        prior = np.exp(counts.prior(np.array([state]))[0].astype(float))
-        share = [np.exp(counts.log_share(np.array([state]), ids[i:i + 1])) for i in range(0, len(ids), 1)]
-        total = (np.array(share) * (prior / prior.sum())[counts.group]).sum()
-        assert total == pytest.approx(1, abs=1e-3)
+    for state in (0, 7, 41, scoring.AFTER_SIGNS, scoring.AFTER_LETTERS, scoring.END):
+        total = counts.chances(np.full(len(ids), state), ids).sum(axis=0, dtype=float)
+        assert total == pytest.approx(np.ones(scoring.KINDS), abs=1e-3)
 
 
 def test_every_subword_is_scored_once():
-    counts = scoring.Counts(np.ones(scoring.VOCABULARY), np.array([5]), np.array([1.0]),
-                            np.arange(scoring.VOCABULARY))
-    for n in (1, 2, 63, 64, 65, 119, 120, 121, 500):
-        assert counts.windows(np.arange(n))[2].sum() == n
+    sizes = (1, 2, 63, 64, 65, 103, 104, 105, 500)
+    texts = [np.r_[np.arange(n - 1), scoring.END] for n in sizes]
+    scored = np.zeros(len(sizes))
+    for text, _, _, once in made_up_counts().windows(texts, 5):
+        scored += np.bincount(text, once.sum(axis=1), len(sizes))
+    assert scored.tolist() == list(sizes)
+
+
+def test_model_beats_word_counts_on_unseen_texts(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    rows = scoring.score_texts(docs, F.col("doc_id") % 7 != 2).filter("id % 7 = 2").toPandas()
+    assert rows["score"].sum() > rows["base_score"].sum()
 
 
 def test_word_scores_match_brute_force(spark, sf0001):
