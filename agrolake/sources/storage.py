@@ -118,6 +118,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a small folder; none if it does not exist."""
+    fs, hpath = _fs(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def rename_new(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file to a name that must still be free."""
+    fs, hpath = _fs(spark, path)
+    target = _fs(spark, new_path)[1]
+    if fs.exists(target) or not fs.rename(hpath, target):
+        raise FileExistsError(f"{new_path} was written by another job")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest) through the Hadoop FileSystem API."""
     fs, hpath = _fs(spark, path)

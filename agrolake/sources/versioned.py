@@ -1,8 +1,8 @@
-"""A keyed table kept as immutable versions plus a pointer to the current one.
+"""A keyed table kept as immutable versions plus numbered pointers, the last being current.
 
-Each upsert writes the whole new content to a fresh version folder and only then
-moves the ``_current`` pointer, so a reader always sees a complete version and a
-job stopped mid-write leaves the previous version current. Used where a table
+Each upsert writes the whole new content to a fresh version folder and only then adds
+a pointer to it, by renaming a complete file. A reader always sees a complete version,
+and a job stopped at any moment leaves the previous version current. Used where a table
 is updated batch by batch (merged histories, streaming upserts).
 """
 
@@ -13,14 +13,19 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agrolake.sources.storage import path_exists, read_batch, read_text, write_batch, write_text
+from agrolake.sources.storage import file_names, read_batch, read_text, rename_new, write_batch, write_text
 
-POINTER = "_current"
+POINTERS = "_versions"
+
+
+def _last_pointer(spark: SparkSession, table_dir: str) -> int:
+    names = file_names(spark, f"{table_dir.rstrip('/')}/{POINTERS}")
+    return max((int(n) for n in names if n.isdigit()), default=0)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    pointer = f"{table_dir.rstrip('/')}/{POINTER}"
-    return read_text(spark, pointer).strip() if path_exists(spark, pointer) else None
+    last = _last_pointer(spark, table_dir)
+    return read_text(spark, f"{table_dir.rstrip('/')}/{POINTERS}/{last}").strip() if last else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -29,10 +34,15 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def publish(spark: SparkSession, table_dir: str, content: DataFrame) -> str:
-    """Write ``content`` as a new version and make it current."""
-    version = f"v={uuid.uuid4().hex}"
+    """Write ``content`` as a new version and make it current.
+
+    Raises an error if another job published a version in the meantime.
+    """
+    version, pointers = f"v={uuid.uuid4().hex}", f"{table_dir.rstrip('/')}/{POINTERS}"
+    following = _last_pointer(spark, table_dir) + 1
     write_batch(content, f"{table_dir.rstrip('/')}/{version}")
-    write_text(spark, f"{table_dir.rstrip('/')}/{POINTER}", version)
+    write_text(spark, f"{pointers}/{version}.new", version)
+    rename_new(spark, f"{pointers}/{version}.new", f"{pointers}/{following}")
     return version
 
 
