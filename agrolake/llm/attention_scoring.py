@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import settled
+from agrolake.llm.common import settled, stored
 from agrolake.llm.subwords import SubwordIds, tokenizer_json
 
 VOCABULARY = 49_409  # the tokenizer's ids, and one end sign
@@ -109,27 +109,47 @@ def _smoothed(seen: np.ndarray, wide: np.ndarray) -> np.ndarray:
     return (seen + new * shared[:, None]) / (seen.sum(axis=0) + new)
 
 
+def _sums(ids: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Per id: its number of pairs, its amounts by kind, and its pairs by kind."""
+    columns = [np.ones(len(ids)), *amounts.T, *(amounts.T > 0)]
+    return np.stack([np.bincount(ids, c, VOCABULARY) for c in columns], axis=1)
+
+
+def _found(pairs: np.ndarray, amounts: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Amounts [key, kind] of the sorted ``pairs``; 0 for keys that are not among them."""
+    if not len(pairs):
+        return np.zeros((len(key), KINDS), np.float32)
+    at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+    return amounts[at] * (pairs[at] == key)[:, None]
+
+
 class Counts:
     """Which subword follows which state in the training words, for each kind of text.
 
     The state is the last subword if it leaves its run of letters open. In ``pairs``, END
     after a state stands for a word's end, where the first subword of any word may follow.
+    ``pairs`` may lack rare ones inside words. Then ``sums`` has the ``_sums`` of all pairs
+    by next subword and by state, and texts bring the counts of their own rare pairs.
     """
 
-    def __init__(self, pairs: np.ndarray, amounts: np.ndarray, state: np.ndarray):
+    def __init__(self, pairs: np.ndarray, amounts: np.ndarray, state: np.ndarray,
+                 sums: tuple[np.ndarray, np.ndarray] | None = None):
         self.state = state
         before, after = pairs // VOCABULARY, pairs % VOCABULARY
 
-        def by(ids: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-            return np.stack([np.bincount(ids[chosen], n[chosen], VOCABULARY) for n in amounts.T], axis=1)
+        by_next, by_state = sums or (_sums(after, amounts), _sums(before, amounts))
+
+        def following(s: int) -> np.ndarray:
+            chosen = before == s
+            return _sums(after[chosen], amounts[chosen])[:, 1:KINDS + 1]
 
-        seen = by(after)
+        seen = by_next[:, 1:KINDS + 1]
         new = max(1, np.count_nonzero(seen.sum(axis=1)))
         wide = (seen.sum(axis=1) + new / VOCABULARY) / (seen.sum() + new)
-        starts = _smoothed(by(after, before == END), wide)
+        starts = _smoothed(following(END), wide)
         first = []
         for s in (AFTER_SIGNS, AFTER_LETTERS):
-            follow = _smoothed(by(after, before == s), wide)
+            follow = _smoothed(following(s), wide)
             ends = follow[END].copy()
             follow[END] = 0
             first.append(follow + ends * starts)
@@ -138,32 +158,43 @@ class Counts:
         order = np.argsort(pairs)
         self.pairs, self.amounts = pairs[order], amounts[order].astype(np.float32)
         # Per state and kind: all that follows, and how many different ids do.
-        self.totals = by(before).astype(np.float32)
-        self.different = np.stack([np.bincount(before, n > 0, VOCABULARY) for n in amounts.T], axis=1)
-        self.different = np.maximum(1, self.different).astype(np.float32)
-        self.followers = np.maximum(1, np.bincount(before, minlength=VOCABULARY)).astype(np.float32)
+        self.totals = by_state[:, 1:KINDS + 1].astype(np.float32)
+        self.different = np.maximum(1, by_state[:, KINDS + 1:]).astype(np.float32)
+        self.followers = np.maximum(1, by_state[:, 0]).astype(np.float32)
         share = (seen.sum(axis=0) + 1) / (seen.sum() + KINDS)
         speaks = np.log((seen + share) / (seen.sum(axis=1, keepdims=True) + 1) / share)
         speaks[END] = 0  # as an input, END is the sign before a window
         self.speaks = np.clip(speaks, -4, 4).astype(np.float32)
 
-    def chances(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Chances [place, kind] of ``ids`` after the states ``before``."""
+    def rare_pairs(self, ids: np.ndarray) -> np.ndarray:
+        """The different pairs inside a text's words that ``pairs`` lacks."""
+        before = self.state[np.r_[END, ids[:-1]]]
+        key = np.unique((before * VOCABULARY + ids)[before < AFTER_SIGNS])
+        if not len(self.pairs):
+            return key
+        return key[self.pairs[np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)] != key]
+
+    def chances(self, before: np.ndarray, ids: np.ndarray,
+                rare: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """Chances [place, kind] of ``ids`` after the states ``before``.
+
+        ``rare`` has the sorted pairs and amounts that ``pairs`` lacks.
+        """
         out = self.first[np.maximum(before - AFTER_SIGNS, 0), ids]
         inner = np.flatnonzero(before < AFTER_SIGNS)
         if inner.size:
             states, ids = before[inner], ids[inner]
-            here = np.zeros((len(ids), KINDS), np.float32)
-            if len(self.pairs):
-                key = states * VOCABULARY + ids
-                at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-                here = self.amounts[at] * (self.pairs[at] == key)[:, None]
+            key = states * VOCABULARY + ids
+            here = _found(self.pairs, self.amounts, key)
+            if rare:
+                here += _found(*rare, key)
             totals, new, different = self.totals[states], self.followers[states], self.different[states]
             shared = (here.sum(axis=1) + new * self.wide[ids]) / (totals.sum(axis=1) + new)
             out[inner] = (here + different * shared[:, None]) / (totals + different)
         return out
 
-    def windows(self, texts: list[np.ndarray], at_once: int = 64):
+    def windows(self, texts: list[np.ndarray], at_once: int = 64,
+                rare: tuple[np.ndarray, np.ndarray] | None = None):
         """Cut texts into windows; yields (text number, inputs, chances, once) for some at a time.
 
         ``once`` is 1 in one window for every subword. Every text ends with END.
@@ -172,7 +203,7 @@ class Counts:
         ends = np.cumsum(sizes)
         ids = np.concatenate(texts)
         inputs = np.r_[END, ids[:-1]]  # after a text's END, the next text starts
-        chances = self.chances(self.state[inputs], ids)
+        chances = self.chances(self.state[inputs], ids, rare)
         n = np.maximum(0, -((WINDOW - sizes) // STRIDE)) + 1
         text = np.repeat(np.arange(len(texts)), n)
         turn = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
@@ -248,8 +279,11 @@ def word_counts(docs: DataFrame, text: Column, kinds: np.ndarray) -> DataFrame:
                                           for k, name in enumerate(KIND_COUNTS)]))
 
 
-def subword_counts(words: DataFrame, tokenizer: str) -> Counts:
-    """Count which subwords follow which, over all training words."""
+def subword_counts(words: DataFrame, tokenizer: str) -> tuple[Counts, DataFrame]:
+    """Count which subwords follow which, over all training words.
+
+    Returns the counts with all sums and the frequent pairs, and a table of the rare pairs.
+    """
     state = np.arange(VOCABULARY)
     for sign, i in json.loads(tokenizer)["model"]["vocab"].items():
         if sign.endswith("</w>"):
@@ -270,36 +304,56 @@ def subword_counts(words: DataFrame, tokenizer: str) -> Counts:
     pairs = settled(words.select("word", *KIND_COUNTS).mapInArrow(count, fields)
                     .groupBy("pair").agg(*[F.sum(n).alias(n) for n in KIND_COUNTS])
                     .withColumn("n", sum(map(F.col, KIND_COUNTS), F.lit(0))))
-    # Fewer than FREQUENT_PAIRS pairs can have more than this share of all.
-    often = (pairs.agg(F.sum("n")).first()[0] or 0) // FREQUENT_PAIRS + 1
-    kept = pairs.filter(F.col("n") >= often).toPandas()
-    return Counts(kept["pair"].to_numpy(np.int64), kept[KIND_COUNTS].to_numpy(np.float64), state)
+
+    def sums(place: str) -> np.ndarray:
+        rows = pairs.groupBy(F.expr(place).alias("i")).agg(
+            F.count(F.lit(1)).alias("pairs"), *[F.sum(n).alias(n) for n in KIND_COUNTS],
+            *[F.count_if(F.col(n) > 0).alias(f"{n}_pairs") for n in KIND_COUNTS]).toPandas()
+        out = np.zeros((VOCABULARY, 1 + 2 * KINDS))
+        out[rows["i"].to_numpy(np.int64)] = rows.drop(columns="i").to_numpy(float)
+        return out
+
+    by_next, by_state = sums(f"pair % {VOCABULARY}"), sums(f"pair div {VOCABULARY}")
+    # Fewer than FREQUENT_PAIRS pairs can have more than this share of all. The pairs that
+    # start or end a word are at most three for each subword.
+    often = int(by_next[:, 1:KINDS + 1].sum()) // FREQUENT_PAIRS + 1
+    frequent = (F.col("n") >= often) | (F.col("pair") >= AFTER_SIGNS * VOCABULARY)
+    kept = pairs.filter(frequent).toPandas()
+    counts = Counts(kept["pair"].to_numpy(np.int64), kept[KIND_COUNTS].to_numpy(np.float64), state, (by_next, by_state))
+    return counts, pairs.filter(~frequent).drop("n")
 
 
 def _ids(encoder: SubwordIds, text: str) -> np.ndarray:
     return np.frombuffer(encoder.text(text) + END.to_bytes(4, "little"), "<u4").astype(np.int64)
 
 
-def train(docs: DataFrame, text: Column, key: Column, counted: Broadcast, tokenizer: str,
-          rounds: int = 3, rate: float = 0.01) -> np.ndarray:
-    """Fit the attention weights on one passage of every training document.
+def _encoded(batch: pa.RecordBatch, at_once: int = 64):
+    """Yield some rows at a time with their subwords and the counts of their rare pairs."""
+    for begin in range(0, len(batch), at_once):
+        rows = batch.slice(begin, at_once)
+        found = rows["known"].flatten()
+        pairs, first = np.unique(found.field("pair").to_numpy(), return_index=True)
+        amounts = np.stack([found.field(n).to_numpy()[first] for n in KIND_COUNTS], axis=1).astype(np.float32)
+        yield rows, [np.frombuffer(x, "<u2").astype(np.int64) for x in rows["ids"].to_pylist()], (pairs, amounts)
+
 
-    Each round gives every task the same weights and another part of the documents. Spark
+def train(texts: DataFrame, counted: Broadcast, rounds: int = 3, rate: float = 0.01) -> np.ndarray:
+    """Fit the attention weights on one passage of every encoded training text.
+
+    Each round gives every task the same weights and another part of the texts. Spark
     averages what the tasks learn, so the driver gets one set of weights per round.
     """
     weights = Attention.fresh()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = SubwordIds(tokenizer), counted.value
+        known = counted.value
         model = Attention(weights.copy(), known.speaks)
         first = second = np.zeros_like(weights)
         step = 0
-        for batch in batches:
-            texts = []
-            for value, place in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = value.as_py() or ""
-                texts.append(_ids(encoder, words[place % max(1, len(words) - 300):][:400]))  # anywhere in the text
-            for _, inputs, chances, once in known.windows(texts, 32) if texts else ():
+        for rows, ids, rare in (part for batch in batches for part in _encoded(batch)):
+            places = rows["place"].to_pylist()
+            ids = [x[place % max(1, len(x) - 75):][:100] for x, place in zip(ids, places)]  # anywhere in the text
+            for _, inputs, chances, once in known.windows(ids, 32, rare):
                 g = model.gradient(inputs, chances, once)
                 step += 1
                 first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
@@ -309,7 +363,7 @@ def train(docs: DataFrame, text: Column, key: Column, counted: Broadcast, tokeni
                                           pa.array(np.full(len(weights), step))], ["i", "w", "steps"])
 
     for turn in range(rounds):
-        rows = (docs.select(text.alias("text"), F.pmod(F.xxhash64(key), F.lit(1 << 30)).alias("place"))
+        rows = (texts.select("ids", "known", F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)).alias("place"))
                 .filter(F.col("place") % rounds == turn).mapInArrow(learn, "i long, w double, steps long")
                 .groupBy("i").agg(F.sum("w").alias("w"), F.sum("steps").alias("steps")).filter("steps > 0").collect())
         if rows:
@@ -336,41 +390,56 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
     often = total // FREQUENT + 1
     frequent = {bytes(r["word"]): r["c"] for r in words.filter(F.col("c") >= often).select("word", "c").collect()}
 
-    counted = docs.sparkSession.sparkContext.broadcast(subword_counts(words, tokenizer))
-    weights = train(training, text, F.col(f"`{id_col}`").cast("string"), counted, tokenizer)
+    counts, rare_pairs = subword_counts(words, tokenizer)
+    counted = docs.sparkSession.sparkContext.broadcast(counts)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, counts = SubwordIds(tokenizer), counted.value
-        model = Attention(weights.copy(), counts.speaks)
         log_known = {w: log10(c + 1) for w, c in frequent.items()}
         for batch in batches:
             for begin in range(0, len(batch), 64):
-                texts = [x or "" for x in batch.column(1).slice(begin, 64).to_pylist()]
-                tokens, rare, base = [], [], []
-                for value in texts:
+                part = batch.slice(begin, 64)
+                tokens, rare, base, ids = [], [], [], []
+                for value in part.column(2).to_pylist():
                     found = Counter(_words(value))
                     tokens.append(found.total())
                     rare.append([(w, n) for w, n in found.items() if w not in log_known])
                     base.append(sum(n * log_known[w] for w, n in found.items() if w in log_known))
-                chance = np.zeros(len(texts))
-                for text_at, inputs, chances, once in counts.windows([_ids(encoder, t) for t in texts]):
-                    sums = (model.log_chance(inputs, chances) * once).sum(axis=1, dtype=float)
-                    chance += np.bincount(text_at, sums, len(texts))
+                    ids.append(_ids(encoder, value or ""))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(begin, 64), pa.array(tokens, pa.int64()), pa.array(base, pa.float64()),
-                    pa.array(chance / np.log(10)),
+                    part.column(0), part.column(1), pa.array(tokens, pa.int64()), pa.array(base, pa.float64()),
+                    pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()),
+                    pa.array([counts.rare_pairs(x) for x in ids], pa.list_(pa.int64())),
                     pa.array([[{"word": w, "n": n} for w, n in r] for r in rare],
                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                    ["id", "n_tokens", "base", "score", "rare"])
+                    ["id", "training", "n_tokens", "base", "ids", "pairs", "rare"])
+
+    rows = stored(docs.select(F.col(f"`{id_col}`").cast("long"), is_training, text)
+                  .mapInArrow(encode, "id long, training boolean, n_tokens long, base double, ids binary, "
+                                      "pairs array<long>, rare array<struct<word: binary, n: long>>")
+                  .withColumn("row", F.monotonically_increasing_id()))
+    pairs = stored(rows.select("row", F.explode("pairs").alias("pair")).join(rare_pairs, "pair").groupBy("row")
+                   .agg(F.collect_list(F.struct("pair", *KIND_COUNTS)).alias("known")))
+    texts = stored(rows.drop("pairs", "rare").join(pairs, "row", "left"))
+    weights = train(texts.filter("training"), counted)
 
-    rows = settled(docs.select(F.col(f"`{id_col}`").cast("long"), text)
-                   .mapInArrow(score, "id long, n_tokens long, base double, score double, "
-                                      "rare array<struct<word: binary, n: long>>")
-                   .withColumn("row", F.monotonically_increasing_id()))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = counted.value
+        model = Attention(weights.copy(), counts.speaks)
+        for part, ids, rare in (part for batch in batches for part in _encoded(batch)):
+            chance = np.zeros(len(ids))
+            for text_at, inputs, chances, once in counts.windows(ids, rare=rare):
+                sums = (model.log_chance(inputs, chances) * once).sum(axis=1, dtype=float)
+                chance += np.bincount(text_at, sums, len(ids))
+            yield pa.RecordBatch.from_arrays([*(part[n] for n in ("row", "id", "n_tokens", "base")),
+                                              pa.array(chance / np.log(10))], ["row", "id", "n_tokens", "base", "score"])
+
+    scored = (texts.select("row", "id", "n_tokens", "base", "ids", "known")
+              .mapInArrow(score, "row long, id long, n_tokens long, base double, score double"))
     known = (rows.select("row", F.inline("rare")).join(words.select("word", "c"), "word", "left").groupBy("row")
              .agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1.0)).alias("more"),
                   F.sum(F.when(F.col("c").isNull(), F.col("n")).otherwise(0)).alias("unknown")))
-    return rows.drop("rare").join(known, "row", "left").select(
+    return scored.join(known, "row", "left").select(
         "id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more", F.lit(0.0))

@@ -87,3 +87,13 @@ def test_word_scores_match_brute_force(spark, sf0001):
         if r.id is not None:
             assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score) == want[r.id]
     assert scoring.score_texts(docs.limit(0), train).count() == 0
+
+
+def test_rare_pairs_count_like_frequent_ones(spark, sf0001, monkeypatch):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(60)
+    monkeypatch.setattr(scoring, "train", lambda *_: scoring.Attention.fresh())
+    scores = []
+    for most in (1_000_000, 50):
+        monkeypatch.setattr(scoring, "FREQUENT_PAIRS", most)
+        scores.append({r.id: r.score for r in scoring.score_texts(docs, F.col("doc_id") % 7 != 2).collect()})
+    assert scores[1] == pytest.approx(scores[0], rel=1e-5)
