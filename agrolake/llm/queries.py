@@ -70,8 +70,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without runs of three or more lines that an earlier document has."""
-    return (line_dedup.drop_repeated_lines(read_documents(spark, tables_dir).select("doc_id", "text"), min_lines=3)
+    """Every document without runs of three or more lines, or of over 50 words, that occur earlier."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    return (line_dedup.drop_repeated_lines(docs, min_lines=3, long_words=50)
             .select("row.doc_id", "n_lines", "n_removed", "kept_text"))
 
 

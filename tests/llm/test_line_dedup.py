@@ -46,3 +46,12 @@ def test_matches_brute_force(spark, min_lines):
 
 def test_null_identifiers_take_part(spark):
     assert drop_repeated_lines(documents(spark)).count() == documents(spark).count()
+
+
+def test_long_runs_of_few_lines_go(spark):
+    long, half = " ".join(f"w{i}" for i in range(51)), [" ".join(f"{c}{i}" for i in range(30)) for c in "ab"]
+    rows = [(1, f"start\n{long}\nend"), (2, long), (3, f"{long}\nown line"), (4, "\n".join(half)),
+            (5, "\n".join(["before", *half, "after"])), (6, half[0]), (7, "short"), (8, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.row.doc_id: r.kept_text for r in drop_repeated_lines(docs, min_lines=3, long_words=50).collect()}
+    assert got == dict(rows) | {2: "", 3: "own line", 5: "before\nafter"}
