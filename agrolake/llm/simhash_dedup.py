@@ -17,10 +17,10 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import broadcast_if_small, settled
+from agrolake.llm.common import broadcast_if_small, settled, stored, whole_row
 from agrolake.operators.graph import connected_components
 
 
@@ -191,22 +191,27 @@ def mark_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     have fingerprint 0 and link like any others. NULL identifiers take part but never
     become a ``component_id`` beside others. An empty table gives no rows.
     """
+    return _near_groups_of(docs, F.col(f"`{id_col}`"), F.col(f"`{text_col}`"), shingle, max_bits)
+
+
+def _near_groups_of(docs: DataFrame, ident: Column, text: Column, shingle: int, max_bits: int) -> DataFrame:
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return near_groups(settled(docs.select(F.col(f"`{id_col}`").alias("id"),
-                                           fingerprints(F.col(f"`{text_col}`")).alias("fingerprint"))), max_bits)
+    return near_groups(settled(docs.select(ident.alias("id"), fingerprints(text).alias("fingerprint"))), max_bits)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest identifier.
+    """Keep exactly one row of each near-duplicate group, that with the smallest identifier.
 
-    Columns stay unchanged. Rows that share an identifier are kept or dropped together.
+    Columns stay unchanged. NULL identifiers come last. Rows are told apart by a number of
+    their own, so rows that share an identifier, or have none, do not share their fate.
     """
-    groups = mark_near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    dropped = settled(groups.filter(~F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct())
-    dropped = dropped.withColumnRenamed("id", "_dropped_id")
-    return docs.join(broadcast_if_small(dropped, 1_000_000),
-                     F.col(f"`{id_col}`").eqNullSafe(F.col("_dropped_id")), "left_anti")
+    rows = stored(docs.select(whole_row(docs).alias("row")).withColumn("number", F.monotonically_increasing_id()))
+    ident = F.col(f"row.`{id_col}`")
+    groups = _near_groups_of(rows, F.struct(ident.isNull().alias("unnamed"), ident.alias("id"), "number"),
+                             F.col(f"row.`{text_col}`"), shingle, max_bits)
+    dropped = settled(groups.filter("id.number != component_id.number").select("id.number"))
+    return rows.join(broadcast_if_small(dropped, 1_000_000), "number", "left_anti").select("row.*")

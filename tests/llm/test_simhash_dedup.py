@@ -61,3 +61,12 @@ def test_chains_and_dense_groups_lose_no_link(spark, monkeypatch, large_group):
     rows = spark.createDataFrame([(i, signed(f)) for i, f in prints], "id long, fingerprint long")
     want = plain_groups(prints)
     assert {r.id: r.component_id for r in near_groups(rows).collect()} == want
+
+
+def test_one_row_of_each_group_stays_whatever_the_identifiers(spark):
+    near, clean = "the same few words in every copy", "nothing like the others at all here"
+    rows = [(1, near), (None, near), (None, clean), (2, near), (2, "an unrelated text under a repeated number"),
+            (None, "only rows without a number say this"), (None, "only rows without a number say this")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text, r.doc_id) for r in drop_near_duplicates(docs).collect())
+    assert kept == sorted([(near, 1), (clean, None), rows[4][::-1], rows[5][::-1]])
