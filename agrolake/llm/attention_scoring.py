@@ -1,4 +1,4 @@
-"""Score texts with a small causal self-attention model over subword ids, trained in numpy.
+"""Score texts with subword counts by kind of text, mixed by a small causal self-attention layer.
 
 Texts come in a few kinds, such as languages, which show in the words they hold together.
 Counts over all training documents tell, for each kind, how often a subword follows another.
@@ -338,7 +338,7 @@ def _encoded(batch: pa.RecordBatch, at_once: int = 64):
 
 
 def train(texts: DataFrame, counted: Broadcast, rounds: int = 3, rate: float = 0.01) -> np.ndarray:
-    """Fit the attention weights on one passage of every encoded training text.
+    """Fit the attention weights on all windows of every encoded training text.
 
     Each round gives every task the same weights and another part of the texts. Spark
     averages what the tasks learn, so the driver gets one set of weights per round.
@@ -350,9 +350,7 @@ def train(texts: DataFrame, counted: Broadcast, rounds: int = 3, rate: float = 0
         model = Attention(weights.copy(), known.speaks)
         first = second = np.zeros_like(weights)
         step = 0
-        for rows, ids, rare in (part for batch in batches for part in _encoded(batch)):
-            places = rows["place"].to_pylist()
-            ids = [x[place % max(1, len(x) - 75):][:100] for x, place in zip(ids, places)]  # anywhere in the text
+        for _, ids, rare in (part for batch in batches for part in _encoded(batch)):
             for _, inputs, chances, once in known.windows(ids, 32, rare):
                 g = model.gradient(inputs, chances, once)
                 step += 1
@@ -363,8 +361,8 @@ def train(texts: DataFrame, counted: Broadcast, rounds: int = 3, rate: float = 0
                                           pa.array(np.full(len(weights), step))], ["i", "w", "steps"])
 
     for turn in range(rounds):
-        rows = (texts.select("ids", "known", F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1 << 30)).alias("place"))
-                .filter(F.col("place") % rounds == turn).mapInArrow(learn, "i long, w double, steps long")
+        rows = (texts.filter(F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(rounds)) == turn)
+                .select("ids", "known").mapInArrow(learn, "i long, w double, steps long")
                 .groupBy("i").agg(F.sum("w").alias("w"), F.sum("steps").alias("steps")).filter("steps > 0").collect())
         if rows:
             weights = np.empty_like(weights)

@@ -97,3 +97,17 @@ def test_rare_pairs_count_like_frequent_ones(spark, sf0001, monkeypatch):
         monkeypatch.setattr(scoring, "FREQUENT_PAIRS", most)
         scores.append({r.id: r.score for r in scoring.score_texts(docs, F.col("doc_id") % 7 != 2).collect()})
     assert scores[1] == pytest.approx(scores[0], rel=1e-5)
+
+
+def test_training_reads_texts_from_start_to_end(spark):
+    counts = made_up_counts()
+    usual = np.random.default_rng(2).choice(counts.pairs % scoring.VOCABULARY, 1000)
+    other_start, other_end = usual.copy(), usual.copy()
+    other_start[:50], other_end[-50:] = usual[500:550], usual[500:550]
+    counted = spark.sparkContext.broadcast(counts)
+    fields = "id long, ids binary, known array<struct<pair: long, " + ", ".join(
+        f"{n}: long" for n in scoring.KIND_COUNTS) + ">>"
+    weights = [scoring.train(spark.createDataFrame([(1, ids.astype("<u2").tobytes(), None)], fields), counted)
+               for ids in (usual, other_start, other_end)]
+    assert not np.allclose(weights[0], weights[1], atol=1e-6)
+    assert not np.allclose(weights[0], weights[2], atol=1e-6)
