@@ -60,8 +60,9 @@ def plan_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), total_ra
     """Return one row per source that says which documents to take and how often.
 
     ``sizes`` has ``id``, ``source``, ``size``. A document is taken ``whole`` times, and
-    once more if its (rank, id) is not above (``rank_to``, ``id_to``), or if it is the
-    one ``closing`` document whose size best fills the words still missing.
+    once more if its (rank, id) is not above (``rank_to``, ``id_to``), if it is one of the
+    later documents that still fit (``filled``), or if it is the one ``closing`` document
+    whose size best fills the words still missing.
     """
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = settled(source_targets(sizes, weights, total_ratio, max_ratio)
@@ -89,12 +90,40 @@ def plan_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), total_ra
                    .withColumn("id_to", F.col("last.id"))
                    .withColumn("missing", F.col("words") - F.coalesce("last.upto", "edge.before", F.lit(0))))
 
+    plan = settled(_by_source(plan, _filling(_ranked(sizes, plan, seed)))
+                   .withColumn("missing", F.coalesce("fill.missing", "missing"))
+                   .withColumn("filled", F.col("fill.taken")))
+
     # One more document closes the gap that whole documents leave.
     off = F.abs(F.col("size") - F.col("missing"))
-    closing = (_ranked(sizes, plan, seed).filter(~_in_sample() & (off < F.col("missing")))
+    closing = (_ranked(sizes, plan, seed).filter(~_in_sample() & ~_is_filled() & (off < F.col("missing")))
                .groupBy("source").agg(F.min(F.struct(off.alias("off"), "rank", "id", "size")).alias("closing")))
     return settled(_by_source(plan, closing).select(
-        "source", "source_size", "target", "whole", "chance", "rank_to", "id_to", "closing"))
+        "source", "source_size", "target", "whole", "chance", "rank_to", "id_to", "filled", "closing"))
+
+
+def _filling(ranked: DataFrame) -> DataFrame:
+    """Per source, go on by rank past documents that do not fit and take those that do.
+
+    Returns ``fill``: the words still ``missing``, and the documents ``taken``. Of one size,
+    at most missing / size documents fit, so few candidates are left to go through.
+    """
+    fits = (ranked.filter(~_in_sample() & (F.col("size") <= F.col("missing")) & F.col("id").isNotNull())
+            .groupBy("source", "missing", "size", "rank", "id").agg(F.sum("size").alias("words"))
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64))))
+    for keys in (["source", "words", "part"], ["source", "words"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy("rank", "id"))
+        fits = fits.withColumn("nth", nth).filter(F.col("nth") * F.col("words") <= F.col("missing"))
+    fits = (fits.groupBy("source").agg(F.first("missing").alias("gap"),
+                                       F.array_sort(F.collect_list(F.struct("rank", "id", "size", "words"))).alias("fits")))
+
+    def take(so_far: Column, doc: Column) -> Column:
+        more = F.struct((so_far["missing"] - doc["words"]).alias("missing"),
+                        F.concat(so_far["taken"], F.array(doc)).alias("taken"))
+        return F.when(doc["words"] <= so_far["missing"], more).otherwise(so_far)
+
+    start = F.struct(F.col("gap").cast("double").alias("missing"), F.filter("fits", lambda _: F.lit(False)).alias("taken"))
+    return fits.select("source", F.aggregate("fits", start, take).alias("fill"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -104,7 +133,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     ``copies`` is how often the mix takes the document, 0 included, and never over
     ``max_ratio`` rounded up. Whole documents are taken, so a source misses its target
-    by less than its smallest fitting document. The same input and seed give the same
+    by less than the smallest document left. The same input and seed give the same
     mix. NULL text has size 0; NULL is a source of its own; rows that repeat an
     identifier are ranked together. An empty table gives no rows.
     """
@@ -114,7 +143,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
                            word_count(F.col(f"`{text_col}`")).alias("size"))
 
     plan = plan_copies(settled(sized(F.lit(None)).drop("row")), weights, total_ratio, max_ratio, seed)
-    extra = _in_sample() | F.coalesce((F.col("closing.id") == F.col("id"))
+    extra = _in_sample() | _is_filled() | F.coalesce((F.col("closing.id") == F.col("id"))
                                       & (F.col("closing.size") == F.col("size")), F.lit(False))
     return (_by_source(sized(whole_row(docs)), broadcast_if_small(plan))
             .withColumn("rank", _rank(F.col("chance"), seed))
@@ -142,6 +171,10 @@ def _in_sample() -> Column:
                       | ((F.col("rank") == F.col("rank_to")) & (F.col("id") <= F.col("id_to"))), F.lit(False))
 
 
+def _is_filled() -> Column:
+    return F.coalesce(F.exists("filled", lambda d: (d["id"] == F.col("id")) & (d["size"] == F.col("size"))), F.lit(False))
+
+
 def _by_source(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Left join on ``source``, where NULL matches NULL."""
     plan = plan.withColumnRenamed("source", "plan_source")

@@ -49,3 +49,16 @@ def test_mixed_documents_repeat_rows(spark):
     out = mixed_documents(docs)
     assert out.columns == docs.columns and out.count() == copies
     assert mix(docs.limit(0)).count() == 0
+
+
+def test_small_sources_miss_by_less_than_the_smallest_document_left(spark):
+    rows = [(i, " ".join(["w"] * (20 + i * i * 37 % 900)), f"s{i % 30}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, want, left = defaultdict(int), {}, defaultdict(list)
+    for r in mix(docs, total_ratio=0.5, max_ratio=1.0).collect():
+        taken[r.row.source] += r.copies * r.size
+        want[r.row.source] = r.target
+        if not r.copies:
+            left[r.row.source].append(r.size)
+    for source, sizes in left.items():
+        assert want[source] - taken[source] < min(sizes), source
