@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolake.llm import (
-    attention_scoring, exact_dedup, line_dedup, mixing, packing, quality, repeats, sharding, simhash_dedup,
-    vector_search,
+    attention_scoring, exact_dedup, line_dedup, mixing, packing, personal_data, quality, repeats, sharding,
+    simhash_dedup, vector_search,
 )
 from agrolake.llm.common import read_documents
 
@@ -85,3 +85,23 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = attention_scoring.score_texts(read_documents(spark, tables_dir).select("doc_id", "text"), ~held_out)
     return (scored.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out)
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers.
+
+    The counts and ``base_sha256`` cover values in full form, ``spans`` also loose ones.
+    """
+    docs = read_documents(spark, tables_dir)
+    found = docs.select("doc_id", personal_data.spans(F.col("text"), personal_data.fit(docs)).alias("found"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s["full_form"])
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
