@@ -219,9 +219,12 @@ def find(text: str, weights: Weights) -> list[tuple[str, int, int, bool]]:
 def fit(docs: DataFrame, text_col: str = "text", train_rows: int = 500, train_chars: int = 20_000) -> Weights:
     """Train on at most ``train_rows`` texts of up to ``train_chars`` characters that seem to hold such data."""
     text = F.col(f"`{text_col}`")
-    sample = (docs.select(text.alias("text")).filter((F.length("text") <= train_chars) & F.col("text").rlike(r"@|\+[0-9]"))
-              .orderBy(F.xxhash64("text"), "text").limit(train_rows))
-    return train([r.text for r in sample.collect()])
+    likely = (docs.select(text.alias("text"), F.xxhash64(text).alias("h"))
+              .filter((F.length("text") <= train_chars) & F.col("text").rlike(r"@|\+[0-9]")))
+    # Hashes choose the sample first, so that no other text leaves the executors.
+    last = likely.select("h").distinct().orderBy("h").limit(train_rows).agg(F.max("h")).first()[0]
+    sample = likely.filter(F.col("h") <= F.lit(last)).groupBy("h").agg(F.min("text").alias("text"))
+    return train([r.text for r in sample.orderBy("h").collect()])
 
 
 def spans(text: Column, weights: Weights) -> Column:
