@@ -64,6 +64,25 @@ def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,
     return joined.select(*cols, F.coalesce(F.col("w.__next"), F.col("c.__next_first")).alias(out))
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                   slices: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows up to and including this one, by ``order``.
+
+    Rows that tie on ``order`` come in any order, so it must tell apart all rows whose values count.
+    """
+    keys, order = list(keys), list(order)
+    b = _sliced(df, keys + order[:-1], order[-1], slices)
+    upto = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = b.withColumns({f"__in_{v}": F.sum(v).over(upto) for v in values})
+    earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (b.groupBy(*keys, "__b").agg(*[F.sum(v).alias(v) for v in values])
+             .select(*keys, "__b", *[F.sum(v).over(earlier).alias(f"__before_{v}") for v in values]))
+    w, c = within.alias("w"), carry.alias("c")
+    total = {v: (F.col(f"w.__in_{v}") + F.coalesce(F.col(f"c.__before_{v}"), F.lit(0))).alias(v) for v in values}
+    return (w.join(c, _same_keys(w, c, keys + ["__b"]))
+            .select(*[total.get(col, F.col(f"w.{col}")) for col in df.columns]))
+
+
 def asof_latest(probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_ts: str,
                 event_ts: str, event_order: Sequence[str], values: Sequence[str],
                 out: str = "asof", slices: int | None = None) -> DataFrame:

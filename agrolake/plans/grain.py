@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrolake.functions import parse_event_time, parse_whole_int
+from agrolake.functions import parse_event_time, parse_whole_int, ratio, upper_trimmed
 from agrolake.operators import rules as R
 from agrolake.operators.dedup import distinct_ignoring
 from agrolake.operators.kpis import Kpi, compute, count_rows
 from agrolake.plans import sqlparts as _sql
-from agrolake.sources.landing import GRAIN_PLANTS, blanks_to_null, read_landing, read_lookup
+from agrolake.sources.landing import GRAIN_PLANTS, GRAIN_SILOS, blanks_to_null, read_landing, read_lookup
 
 DOMAIN = "cereales"
 RAW_COLUMNS = ("event_id", "event_timestamp", "unidad_negocio", "tipo_evento", "tipo_movimiento",
@@ -110,6 +110,30 @@ def plant_running_stock_rows(silver_all: DataFrame) -> DataFrame:
     return daily.withColumn("stock_kg", F.sum("neto_kg").over(upto))
 
 
+def capacity_use_rows(silver_all: DataFrame, plants: DataFrame, silos: DataFrame) -> DataFrame:
+    """Daily net kilograms and running stock per plant, against what its silos hold.
+
+    Plant names are compared in upper case without outer spaces. A city may have several
+    facilities, and those several silos, so capacities are summed per city before they meet
+    the stock. It is NULL where no silo of the city has a known capacity. Movements are summed
+    per day first (redeliveries once), so the running sum sees one row per day of each plant.
+    """
+    signed = F.when(F.col("tipo_movimiento") == "INGRESO", F.col("peso_kg")) \
+        .otherwise(-F.col("peso_kg")).cast("bigint")
+    daily = (distinct_ignoring(silver_all, ["execution_date"])
+             .groupBy(upper_trimmed("planta_acopio").alias("planta"), F.to_date("event_ts").alias("fecha"))
+             .agg(F.sum(signed).alias("neto_kg")))
+    upto = Window.partitionBy("planta").orderBy("fecha").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stock = daily.withColumn("stock_kg", F.sum("neto_kg").over(upto))
+    facilities = plants.select("facility_id", upper_trimmed("city").alias("planta")).distinct()
+    capacity = (silos.groupBy("facility_id").agg(F.sum("capacidad_toneladas").alias("t")).join(facilities, "facility_id")
+                .groupBy("planta").agg(F.sum("t").alias("capacidad_toneladas")))
+    usable = F.when(F.col("capacidad_toneladas") > 0, F.col("capacidad_toneladas"))
+    return stock.join(capacity, "planta", "left").select(
+        "planta", "fecha", "neto_kg", "stock_kg", "capacidad_toneladas",
+        ratio(F.col("stock_kg") / F.lit(1000.0), usable).alias("uso"))
+
+
 def cube_rows(silver_all: DataFrame) -> DataFrame:
     """Rollup by plant, cereal and movement type with subtotals and a grand total.
 
@@ -173,6 +197,11 @@ def grain_plant_running_stock(spark: SparkSession, tables_dir: str) -> DataFrame
     return plant_running_stock_rows(silver_grain(spark, tables_dir))
 
 
+def grain_plant_capacity_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity_use_rows(silver_grain(spark, tables_dir), read_lookup(spark, tables_dir, GRAIN_PLANTS),
+                             read_lookup(spark, tables_dir, GRAIN_SILOS))
+
+
 def grain_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube_rows(silver_grain(spark, tables_dir))
 
@@ -220,3 +249,13 @@ GRAIN_PLANT_RUNNING_STOCK_SQL = _sql.with_silver("cereales", """
 SELECT planta_acopio, cereal, fecha, CAST(neto_kg AS BIGINT) AS neto_kg,
        CAST(sum(neto_kg) OVER (PARTITION BY planta_acopio, cereal ORDER BY fecha) AS BIGINT) AS stock_kg
 FROM g""")
+GRAIN_PLANT_CAPACITY_USE_SQL = _sql.with_silver("cereales", """
+, d AS (SELECT DISTINCT event_id, event_ts, tipo_movimiento, cereal, peso_kg, origen, destino, planta_acopio FROM s)
+, g AS (SELECT upper(trim(planta_acopio)) AS planta, CAST(event_ts AS DATE) AS fecha,
+               sum(CASE WHEN tipo_movimiento = 'INGRESO' THEN peso_kg ELSE -peso_kg END) AS neto_kg
+        FROM d GROUP BY 1, 2)
+, r AS (SELECT planta, fecha, CAST(neto_kg AS BIGINT) AS neto_kg,
+               CAST(sum(neto_kg) OVER (PARTITION BY planta ORDER BY fecha) AS BIGINT) AS stock_kg FROM g)
+, c AS (SELECT r.*, (SELECT CAST(sum(capacidad_toneladas) AS BIGINT) FROM silos_acopio WHERE facility_id IN (
+               SELECT facility_id FROM plantas_acopio WHERE upper(trim(city)) = r.planta)) AS capacidad_toneladas FROM r)
+SELECT *, CASE WHEN capacidad_toneladas > 0 THEN stock_kg / 1000.0 / capacidad_toneladas END AS uso FROM c""")

@@ -165,6 +165,30 @@ def running_balance_rows(silver_all: DataFrame) -> DataFrame:
                         F.sum("neto_dia").over(upto).alias("saldo_acumulado"))
 
 
+def stock_age_rows(silver_all: DataFrame) -> DataFrame:
+    """Age of the stock on hand per branch, product and unit, when the oldest goods leave first.
+
+    What is left then comes from the latest additions, so each day's additions count only as
+    far as later ones fall short of the balance. Ages run to the latest day of any movement.
+    Flows are summed per day first, so the windows see one row per day of each series.
+    """
+    series = ["branch", "insumo", "unidad_medida"]
+    zero = F.lit(0).cast("bigint")
+    daily = (flows(silver_all).filter(F.col("event_ts").isNotNull()).withColumn("fecha", F.to_date("event_ts"))
+             .groupBy(*series, "fecha")
+             .agg(F.coalesce(F.sum("entrada"), zero).alias("entrada"), F.coalesce(F.sum("salida"), zero).alias("salida")))
+    today = daily.agg(F.max("fecha")).scalar()
+    later = Window.partitionBy(*series).orderBy(F.col("fecha").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("saldo") - F.coalesce(F.sum("entrada").over(later), zero)
+    taken = (daily.withColumn("saldo", F.sum(F.col("entrada") - F.col("salida")).over(Window.partitionBy(*series)))
+             .withColumn("taken", F.least("entrada", left)).filter("taken > 0")
+             .withColumn("age", F.datediff(today, "fecha")))
+    return (taken.groupBy(*series)
+            .agg(F.max("saldo").alias("saldo"), F.min("fecha").alias("fecha_mas_antigua"),
+                 (F.sum(F.col("taken") * F.col("age")) / F.sum("taken")).alias("edad_media_dias"))
+            .withColumnRenamed("branch", "sucursal"))
+
+
 def stock_alert_rows(silver_all: DataFrame) -> DataFrame:
     """Days on which a branch's running stock of a product is below zero.
 
@@ -269,6 +293,10 @@ def supplies_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_balance_rows(silver_supplies(spark, tables_dir))
 
 
+def supplies_stock_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_age_rows(silver_supplies(spark, tables_dir))
+
+
 def supplies_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock_alert_rows(silver_supplies(spark, tables_dir))
 
@@ -353,6 +381,19 @@ SELECT branch AS sucursal, insumo, unidad_medida, fecha, CAST(neto_dia AS BIGINT
        CAST(sum(neto_dia) OVER (PARTITION BY branch, insumo, unidad_medida ORDER BY fecha) AS BIGINT)
          AS saldo_acumulado
 FROM g""")
+SUPPLIES_STOCK_AGE_SQL = _sql.with_silver("insumos", _FLOWS + """
+, g AS (SELECT branch, insumo, unidad_medida, CAST(event_ts AS DATE) AS fecha,
+               coalesce(sum(entrada), 0) AS entrada, coalesce(sum(salida), 0) AS salida
+        FROM f WHERE (entrada IS NOT NULL OR salida IS NOT NULL) AND event_ts IS NOT NULL GROUP BY 1, 2, 3, 4)
+, b AS (SELECT branch, insumo, unidad_medida, sum(entrada) - sum(salida) AS saldo FROM g GROUP BY 1, 2, 3)
+, t AS (SELECT b.*, g.fecha, greatest(0, least(g.entrada, b.saldo - coalesce((SELECT sum(l.entrada) FROM g l
+                 WHERE l.branch IS NOT DISTINCT FROM g.branch AND l.insumo IS NOT DISTINCT FROM g.insumo
+                   AND l.unidad_medida = g.unidad_medida AND l.fecha > g.fecha), 0))) AS q
+        FROM g JOIN b ON b.branch IS NOT DISTINCT FROM g.branch AND b.insumo IS NOT DISTINCT FROM g.insumo
+                     AND b.unidad_medida = g.unidad_medida)
+SELECT branch AS sucursal, insumo, unidad_medida, CAST(saldo AS BIGINT) AS saldo, min(fecha) AS fecha_mas_antigua,
+       sum(q * ((SELECT max(fecha) FROM g) - fecha)) / sum(q) AS edad_media_dias
+FROM t WHERE q > 0 GROUP BY branch, insumo, unidad_medida, saldo""")
 SUPPLIES_STOCK_ALERTS_SQL = (
     "SELECT sucursal, insumo, unidad_medida, fecha, neto_dia, saldo_acumulado FROM ("
     + SUPPLIES_RUNNING_BALANCE_SQL + ") b WHERE saldo_acumulado < 0")

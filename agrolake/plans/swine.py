@@ -159,6 +159,20 @@ def liveweight_by_farm_rows(silver_all: DataFrame) -> DataFrame:
     )
 
 
+def mortality_rate_rows(silver_all: DataFrame) -> DataFrame:
+    """Deaths over head count per lot, where the drop in head count over the lot's life is its deaths.
+
+    Several rows may share a lot's first or last time; the largest head count among them counts.
+    Both ends come from one aggregate, so repeated rows change nothing.
+    """
+    micros = F.unix_micros("event_ts")
+    lots = (silver_all.filter(F.col("lote_id").isNotNull() & F.col("event_ts").isNotNull())
+            .groupBy("lote_id").agg(F.max(F.struct(-micros, _n().alias("n"))).getField("n").alias("animales_inicio"),
+                                    F.max(F.struct(micros, _n().alias("n"))).getField("n").alias("animales_fin")))
+    return (lots.withColumn("muertes", F.greatest(F.col("animales_inicio") - F.col("animales_fin"), F.lit(0)))
+            .withColumn("tasa_mortalidad", F.col("muertes") / F.col("animales_inicio")))
+
+
 def stage_completeness_rows(silver_all: DataFrame) -> DataFrame:
     """Which of the five stages each lot has shown, over all batches.
 
@@ -230,6 +244,10 @@ def swine_liveweight_by_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return liveweight_by_farm_rows(silver_swine(spark, tables_dir))
 
 
+def swine_mortality_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mortality_rate_rows(silver_swine(spark, tables_dir))
+
+
 def swine_lot_stage_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_completeness_rows(silver_swine(spark, tables_dir))
 
@@ -296,6 +314,14 @@ SELECT granja, count(DISTINCT lote_id) AS lotes_vendidos, CAST(sum(cantidad_anim
        sum(cantidad_animales * peso_promedio_kg) / 1000.0 AS toneladas_vivas
 FROM (SELECT DISTINCT event_id, lote_id, event_ts, evento, granja, cantidad_animales, peso_promedio_kg, destino
       FROM s WHERE evento = 'VENTA') d GROUP BY granja""")
+SWINE_MORTALITY_RATE_SQL = _sql.with_silver("cerdos", """
+, e AS (SELECT lote_id, min(event_ts) AS first_ts, max(event_ts) AS last_ts FROM s
+        WHERE lote_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY lote_id)
+, n AS (SELECT e.lote_id, max(CASE WHEN s.event_ts = first_ts THEN cantidad_animales END) AS animales_inicio,
+               max(CASE WHEN s.event_ts = last_ts THEN cantidad_animales END) AS animales_fin
+        FROM e JOIN s USING (lote_id) GROUP BY e.lote_id)
+SELECT *, greatest(animales_inicio - animales_fin, 0) AS muertes,
+       greatest(animales_inicio - animales_fin, 0) / animales_inicio AS tasa_mortalidad FROM n""")
 SWINE_LOT_STAGE_COMPLETENESS_SQL = _sql.with_silver("cerdos", """
 SELECT lote_id, CAST(count(DISTINCT CASE WHEN evento IN ('NACIMIENTO','ALIMENTACION','SANIDAD','TRASLADO','VENTA')
                                  THEN evento END) AS INTEGER) AS stages_seen,

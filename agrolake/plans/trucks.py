@@ -21,6 +21,7 @@ from agrolake.functions import minutes_between, normalize_plate, parse_event_tim
 from agrolake.operators import rules as R
 from agrolake.operators.dedup import latest_per_key
 from agrolake.operators.kpis import Kpi, compute, count_rows
+from agrolake.operators.sequence import running_totals
 from agrolake.plans import sqlparts as _sql
 from agrolake.sources.landing import blanks_to_null, read_landing
 
@@ -181,6 +182,27 @@ def fleet_utilization_rows(summary: DataFrame) -> DataFrame:
                  (F.sum("duracion_min") / F.lit(60.0)).alias("horas_en_ruta")))
 
 
+def double_booked_rows(summary: DataFrame) -> DataFrame:
+    """Trips during which the same truck was on other trips too, with their number.
+
+    Of a truck's other trips, those that start before this one ends overlap it, but for those
+    that end by its start. So ordered starts and ends are counted, and no pairs of trips are
+    formed. A trip that starts when another ends doesn't overlap it. Plates are compared in
+    upper case without spaces; trips without a plate, a start or a later end are left out.
+    """
+    trips = (summary.select("trip_id", normalize_plate("patente").alias("patente"), "inicio", "fin")
+             .filter((F.col("fin") > F.col("inicio")) & (F.col("patente") != "")))
+    # At the same time, ends (0) come before starts (1).
+    point = F.explode(F.array(
+        F.struct(F.col("inicio").alias("ts"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("fin").alias("ts"), F.lit(0).alias("starts"), F.lit(1).alias("ends"))))
+    points = trips.select("*", point.alias("p")).select(*trips.columns, "p.*", F.col("p.starts").alias("is_start"))
+    counted = running_totals(points, ["patente"], ["ts", "is_start"], ["starts", "ends"])
+    change = F.when(F.col("is_start") == 1, -F.col("ends")).otherwise(F.col("starts"))
+    return (counted.groupBy(*trips.columns).agg((F.sum(change) - 1).alias("viajes_solapados"))
+            .filter("viajes_solapados > 0"))
+
+
 def duration_quantile_rows(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of trip duration per origin.
 
@@ -255,6 +277,10 @@ def trucks_fleet_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet_utilization_rows(trucks_trip_summary(spark, tables_dir))
 
 
+def trucks_double_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return double_booked_rows(trucks_trip_summary(spark, tables_dir))
+
+
 def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duration_quantile_rows(trucks_trip_summary(spark, tables_dir))
 
@@ -323,6 +349,12 @@ SELECT upper(replace(patente, ' ', '')) AS patente, CAST(date_trunc('week', inic
        count(*) AS viajes, sum(peso_carga_kg) / 1000.0 AS toneladas_cargadas,
        sum(duracion_min) / 60.0 AS horas_en_ruta
 FROM summary WHERE inicio IS NOT NULL GROUP BY 1, 2""")
+TRUCKS_DOUBLE_BOOKED_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
+, v AS (SELECT trip_id, upper(replace(patente, ' ', '')) AS patente, inicio, fin FROM summary
+        WHERE fin > inicio AND replace(patente, ' ', '') <> '')
+SELECT a.trip_id, a.patente, a.inicio, a.fin, count(*) AS viajes_solapados
+FROM v a JOIN v b ON a.patente = b.patente AND a.trip_id <> b.trip_id AND a.inicio < b.fin AND b.inicio < a.fin
+GROUP BY ALL""")
 TRUCKS_INCOMPLETE_TRIPS_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
 , present AS (SELECT trip_id, bool_or(evento = 'CARGA') AS has_carga, bool_or(evento = 'DESCARGA') AS has_descarga
               FROM k GROUP BY trip_id)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from agrolake.functions import lower_trimmed
 from agrolake.operators.kpis import Kpi, compute, count_rows
-from agrolake.operators.sequence import asof_latest
+from agrolake.operators.sequence import asof_latest, running_totals
 from agrolake.plans import cattle
 from agrolake.plans import sqlparts as _sql
 from agrolake.sources.landing import VET_TREATMENTS, read_table
@@ -56,6 +56,32 @@ def treatments_by_ranch_rows(treatments: DataFrame, cattle_silver_all: DataFrame
                  F.sum("dose_ml").alias("dosis_total_ml")))
 
 
+def withdrawal_check_rows(treatments: DataFrame, cattle_silver_all: DataFrame, hours: int = 28 * 24) -> DataFrame:
+    """Sales and slaughters less than ``hours`` after a treatment of the same animal.
+
+    Each treatment carries its number within the animal. The last one by the exit and the last
+    one by the start of the period then give the number between, so no pairs of treatments
+    and exits are formed, however many an ear tag has.
+    """
+    known = treatments.filter(F.col("animal_id").isNotNull()) \
+        .select("animal_id", "event_ts", "treatment_id", "medicine", F.lit(1).alias("number"))
+    numbered = running_totals(known, ["animal_id"], ["event_ts", "treatment_id"], ["number"])
+    exits = (cattle_silver_all.filter(F.col("tipo_movimiento").isin("VENTA", "FAENA"))
+             .select("animal_id", "event_ts", "tipo_movimiento").distinct())
+    start = F.col("event_ts") - F.make_dt_interval(hours=F.lit(hours))
+    probes = exits.withColumn("probe", F.explode(F.array(
+        F.struct(F.col("event_ts").alias("ts"), F.lit(True).alias("at_exit")),
+        F.struct(start.alias("ts"), F.lit(False).alias("at_exit"))))).select("*", "probe.*").drop("probe")
+    found = asof_latest(probes, numbered, ["animal_id"], "ts", "event_ts", ["treatment_id"],
+                        ["number", "medicine"], out="last")
+    both = found.groupBy(*exits.columns).agg(
+        F.max(F.when(F.col("at_exit"), F.col("last"))).alias("last"),
+        F.max(F.when(~F.col("at_exit"), F.col("last.number"))).alias("before"))
+    count = F.col("last.number") - F.coalesce("before", F.lit(0))
+    return both.filter(count > 0).select(*exits.columns, count.alias("tratamientos"),
+                                         F.col("last.ts").alias("ultimo_tratamiento"), "last.medicine")
+
+
 def read_treatments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, VET_TREATMENTS)
 
@@ -77,6 +103,10 @@ def vet_treatments_by_ranch(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     cattle.silver_cattle(spark, tables_dir))
 
 
+def cattle_withdrawal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return withdrawal_check_rows(read_treatments(spark, tables_dir), cattle.silver_cattle(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 VET_TOTALS_SQL = """
@@ -97,3 +127,10 @@ VET_TREATMENTS_BY_RANCH_SQL = _sql.with_silver("ganaderia", """
 SELECT m.establecimiento, count(*) AS tratamientos, count(DISTINCT t.animal_id) AS animales,
        sum(t.dose_ml) AS dosis_total_ml
 FROM t LEFT JOIN m USING (treatment_id) GROUP BY m.establecimiento""")
+CATTLE_WITHDRAWAL_CHECK_SQL = _sql.with_silver("ganaderia", """
+, x AS (SELECT DISTINCT animal_id, event_ts, tipo_movimiento FROM s WHERE tipo_movimiento IN ('VENTA', 'FAENA'))
+, t AS (SELECT treatment_id, animal_id, CAST(event_ts AS TIMESTAMP) AS ts, medicine FROM veterinaria_tratamientos)
+SELECT x.animal_id, x.event_ts, x.tipo_movimiento, count(*) AS tratamientos, max(t.ts) AS ultimo_tratamiento,
+       first(t.medicine ORDER BY t.ts DESC, t.treatment_id DESC) AS medicine
+FROM x JOIN t ON t.animal_id = x.animal_id AND t.ts <= x.event_ts AND x.event_ts - t.ts < INTERVAL 28 DAYS
+GROUP BY x.animal_id, x.event_ts, x.tipo_movimiento""")

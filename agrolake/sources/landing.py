@@ -27,6 +27,7 @@ MANIFESTS = "manifiestos"
 VET_TREATMENTS = "veterinaria_tratamientos"
 BRANCHES = "sucursales"
 GRAIN_PLANTS = "plantas_acopio"
+GRAIN_SILOS = "silos_acopio"
 
 
 # Raw text columns of each domain, in file order; every landing table ends
