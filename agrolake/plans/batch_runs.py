@@ -15,8 +15,9 @@ from agrolake.plans import pipeline as P
 from agrolake.session import in_parallel
 from agrolake.plans import sqlparts as _sql
 from agrolake.plans import trucks
-from agrolake.sources.landing import DOMAINS, MANIFESTS, read_landing, read_table
-from agrolake.sources.storage import validate_date
+from agrolake.plans.reports import manifest_validation
+from agrolake.sources.landing import DOMAINS, MANIFESTS, VET_TREATMENTS, raw_schema, read_landing, read_table
+from agrolake.sources.storage import read_batch, validate_date
 
 PRODUCER = "agrolake-landing"
 RERUN_COLUMNS = ("event_id", "trip_id", "evento", "event_ts", "peso_kg", "created_at", "execution_date")
@@ -102,6 +103,58 @@ def domain_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           "bronze_rows bigint, silver_rows bigint, gold_tables array<string>")
 
 
+def backfill_all_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every landed batch of all domains from raw to gold, and report each batch's outcome.
+
+    Only rows of batches whose manifest allows the domain jobs to read them are landed; swine
+    needs no manifest. ``estado`` is ``ok`` or names what stopped the batch: ``manifiesto`` (no
+    row accepted), ``silver`` or ``gold`` (a layer without rows).
+    """
+    layout = P.work_layout(spark)
+    allowed = manifest_validation(spark, tables_dir).filter("domain_ok").select("batch_id").persist()
+
+    def land(domain):
+        raw = read_landing(spark, tables_dir, domain)
+        accepted = raw if domain == "cerdos" else raw.join(allowed, "batch_id", "left_semi")
+        P.land_raw_batches(accepted, layout, domain, PRODUCER)
+        # One row for each batch.
+        return [(domain, r["execution_date"], r["n"], r["accepted"]) for r in
+                raw.groupBy("execution_date").agg(F.count(F.lit(1)).alias("n"))
+                .join(accepted.groupBy("execution_date").agg(F.count(F.lit(1)).alias("accepted")),
+                      "execution_date", "left").collect()]
+
+    landed = [batch for batches in in_parallel([lambda d=d: land(d) for d in DOMAINS], 3) for batch in batches]
+    allowed.unpersist()
+    outcomes = {(o["domain"], o["execution_date"]): o for o in
+                P.run_batches(spark, layout, [(d, date) for d, date, _, accepted in landed if accepted])}
+    states = {"manifest": "manifiesto"}
+    none = {"bronze_rows": 0, "silver_rows": 0, "state": "manifest"}
+    rows = []
+    for domain, date, raw_rows, _ in landed:
+        o = outcomes.get((domain, date), none)
+        rows.append((domain, date, raw_rows, o["bronze_rows"], o["silver_rows"], states.get(o["state"], o["state"])))
+    return spark.createDataFrame(rows, "domain string, execution_date string, raw_rows bigint, bronze_rows bigint, "
+                                       "silver_rows bigint, estado string")
+
+
+def ingest_treatments(spark: SparkSession, layout: P.Layout, treatments: DataFrame) -> DataFrame:
+    """Land treatments as JSON batches, one for each month, and load those batches into bronze.
+
+    Returns the bronze rows of these batches. Every value keeps its type and content.
+    """
+    month = F.date_format(F.trunc("event_ts", "month"), "yyyy-MM-dd")
+    landed = P.land_raw_batches(treatments.withColumn("execution_date", month), layout, "veterinaria", PRODUCER, fmt="json")
+    dates = _dates(landed)
+    targets = [layout.batch_dir("bronze", "veterinaria", date) for date in dates]
+    in_parallel([lambda d=d, t=t: P.ingest_generic(spark, layout, "veterinaria", d, t) for d, t in zip(dates, targets)], 6)
+    schema = f"{raw_schema('veterinaria')}, {', '.join(f'{c} string' for c in P.LINEAGE)}"
+    return read_batch(spark, targets, schema) if targets else spark.createDataFrame([], schema)
+
+
+def vet_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_treatments(spark, P.work_layout(spark), read_table(spark, tables_dir, VET_TREATMENTS))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 RERUN_TRUCKS_BATCH_SQL = (

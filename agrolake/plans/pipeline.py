@@ -15,10 +15,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from functools import lru_cache
+from typing import Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from agrolake.operators import rules as R
 from agrolake.operators.kpis import compute
@@ -28,7 +31,7 @@ from agrolake.plans.domains import plan
 from agrolake.session import checkpoint_dir, in_parallel
 from agrolake.sources import manifests as M
 from agrolake.sources import versioned
-from agrolake.sources.landing import LANDING_COLUMNS
+from agrolake.sources.landing import DOMAINS, LANDING_COLUMNS, landing_schema, raw_columns, raw_schema
 from agrolake.sources.storage import (
     Layout, read_batch, read_history, validate_date, validate_domain, write_batch, write_kpi_tables,
 )
@@ -39,6 +42,9 @@ log = logging.getLogger(__name__)
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Times keep their microseconds, and an instant says that it is in UTC.
+FILE_OPTIONS = {"csv": CSV_OPTIONS, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+
 # Empty-table policy of each domain: (bronze input, silver input, silver output, gold input).
 EMPTY_POLICY = {
     "cerdos": (FAIL, IGNORE, FAIL, FAIL),
@@ -80,26 +86,19 @@ def land_raw_batches(raw: DataFrame, layout: Layout, domain: str, producer: str,
     if fmt not in M.READABLE_FORMATS:
         raise ValueError(f"cannot land format {fmt!r}; use one of {list(M.READABLE_FORMATS)}")
     spark = raw.sparkSession
-    columns = LANDING_COLUMNS[validate_domain(domain)]
+    columns = raw_columns(validate_domain(domain))
     root = layout.domain_dir("raw", domain)
     out = raw.select(*columns, F.col("execution_date").alias("date"))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(root)
-    else:
-        writer.json(root)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+     .options(**FILE_OPTIONS[fmt]).format(fmt).save(root))
     for date in empty_dates:
-        empty = spark.createDataFrame([], _text_schema(columns))
-        empty_writer = empty.coalesce(1).write.mode("overwrite")
-        batch_dir = layout.batch_dir("raw", domain, date)
-        if fmt == "csv":
-            empty_writer.options(**CSV_OPTIONS).csv(batch_dir)
-        else:
-            empty_writer.json(batch_dir)
+        (spark.createDataFrame([], raw_schema(domain)).coalesce(1).write.mode("overwrite")
+         .options(**FILE_OPTIONS[fmt]).format(fmt).save(layout.batch_dir("raw", domain, date)))
     # Count only the batches written now: the date filter prunes every other
     # batch folder of the domain, so landing never re-reads the raw history.
     dates = sorted({r[0] for r in out.select("date").distinct().collect()} | set(empty_dates))
-    written = _read_raw_dir(spark, root, fmt, columns, with_date=True).filter(F.col("date").isin(dates))
+    written = (spark.read.schema(f"{raw_schema(domain)}, `date` string").options(**FILE_OPTIONS[fmt])
+               .format(fmt).load(root).filter(F.col("date").isin(dates)))
     counts = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     generated_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
     landed = raw.select(F.col("execution_date").alias("date")).unionByName(
@@ -115,14 +114,6 @@ def land_raw_batches(raw: DataFrame, layout: Layout, domain: str, producer: str,
     return manifest_rows
 
 
-def _read_raw_dir(spark, path, fmt, columns, with_date=False):
-    schema = _text_schema(columns) + (", `date` string" if with_date else "")
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
-    return reader.json(path)
-
-
 def read_raw_batch(spark: SparkSession, layout: Layout, domain: str, execution_date: str,
                    formats=("csv",)) -> tuple[DataFrame, dict]:
     """A raw batch in the format its manifest names, with its columns checked.
@@ -187,12 +178,18 @@ def read_quarantine(spark: SparkSession, layout: Layout, domain: str, execution_
         .withColumn("execution_date", F.lit(execution_date))
 
 
+@lru_cache
+def bronze_schema(domain: str) -> StructType:
+    """Columns and types of a domain's bronze batches: what its bronze job makes of landed text."""
+    landed = SparkSession.active().createDataFrame([], landing_schema(domain))
+    columns = [c for c in plan(domain).BRONZE_COLUMNS if c != "execution_date"]
+    return plan(domain).bronze_typed(landed).select(*columns).schema
+
+
 def read_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> DataFrame:
-    module = plan(domain)
+    """One bronze batch through its declared schema, so extra columns and empty batches read alike."""
     path = layout.batch_dir("bronze", domain, execution_date)
-    columns = [c for c in module.BRONZE_COLUMNS if c != "execution_date"]
-    df = read_batch(spark, path)
-    return df.select(*columns).withColumn("execution_date", F.lit(execution_date))
+    return read_batch(spark, path, bronze_schema(domain)).withColumn("execution_date", F.lit(execution_date))
 
 
 def run_silver(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> dict:
@@ -301,6 +298,41 @@ def backfill(spark: SparkSession, layout: Layout, domain: str, dates) -> dict[st
     return {d: run_domain(spark, layout, domain, d) for d in checked}
 
 
+def run_batches(spark: SparkSession, layout: Layout, batches: Iterable[tuple[str, str]],
+                workers: int = 6) -> list[dict]:
+    """Run landed batches (domain, date) from raw to gold, past those that fail; returns each one's outcome.
+
+    ``state`` is ``ok``, or the first layer that refused the batch: ``manifest``, ``silver`` or
+    ``gold``. It is ``error`` if a step broke for another reason, which is logged. Rows that a
+    layer did not write count as 0. Batches share nothing, so they run concurrently; each
+    replaces its own folders only, and a layer that fails keeps its earlier output. Seed KPIs
+    cover the whole history, so they are written once, after all batches.
+    """
+    def one(domain: str, date: str) -> dict:
+        outcome, step = {"domain": domain, "execution_date": date, "bronze_rows": 0, "silver_rows": 0}, "manifest"
+        try:
+            outcome["bronze_rows"] = run_bronze(spark, layout, domain, date)["valid_rows"]
+            step = "silver"
+            outcome["silver_rows"] = run_silver(spark, layout, domain, date)["silver_rows"]
+            step = "gold"
+            if domain != "semillero":
+                run_gold(spark, layout, domain, date)
+            step = "ok"
+        except (M.ManifestError, EmptyBatchError) as refused:
+            log.warning("%s %s stopped: %s", domain, date, refused)
+        except Exception:
+            log.exception("%s %s broke after %s", domain, date, outcome)
+            step = "error"
+        return outcome | {"state": step}
+
+    batches = [(validate_domain(domain), validate_date(date)) for domain, date in batches]
+    outcomes = in_parallel([lambda b=b: one(*b) for b in batches], workers)
+    seeds = [o["execution_date"] for o in outcomes if o["domain"] == "semillero" and o["state"] == "ok"]
+    if seeds:
+        run_gold(spark, layout, "semillero", max(seeds))
+    return outcomes
+
+
 # ---------------------------------------------------------------- generic ingest
 
 LINEAGE = ("source_domain", "ingestion_date", "source_file", "schema_version")
@@ -308,7 +340,9 @@ LINEAGE = ("source_domain", "ingestion_date", "source_file", "schema_version")
 
 def ingest_generic(spark: SparkSession, layout: Layout, domain: str, execution_date: str,
                    target_dir: str) -> dict:
-    """Any domain's batch in its manifest's format, types inferred, lineage added.
+    """Any domain's batch in its manifest's format, with lineage added.
+
+    Types are inferred, except for domains whose raw files carry declared ones.
 
     Fails before writing on a missing or invalid manifest, writes to the named
     target, then reconciles the written row count with the manifest and warns on
@@ -318,10 +352,9 @@ def ingest_generic(spark: SparkSession, layout: Layout, domain: str, execution_d
     validate_date(execution_date)
     batch_dir = layout.batch_dir("raw", domain, execution_date)
     manifest = M.validate_manifest(M.read_manifest(spark, batch_dir))
-    if manifest["format"] == "csv":
-        df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(batch_dir)
-    else:
-        df = spark.read.json(batch_dir)
+    reader = spark.read.options(**FILE_OPTIONS[manifest["format"]]).format(manifest["format"])
+    typed = domain not in DOMAINS
+    df = (reader.schema(raw_schema(domain)) if typed else reader.option("inferSchema", "true")).load(batch_dir)
     with_lineage = df.withColumns({
         "source_domain": F.lit(domain),
         "ingestion_date": F.lit(execution_date),
@@ -378,42 +411,27 @@ def read_merged_history(spark: SparkSession, table_dir: str) -> DataFrame | None
     return versioned.read_current(spark, table_dir)
 
 
-def merge_trucks_batch(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> str:
-    """Upsert one silver batch into the merged truck history.
+def merge_trucks_batch(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> None:
+    """Upsert one silver batch into the merged truck history: the newest record per trip, milestone and time.
 
-    The new content (newest record per trip, milestone and time over the old
-    content plus the batch) becomes a new version of the table; a stop before
-    it is published leaves the previous version current, and merging a batch
-    again is a no-op.
+    The table has a bucket for each month of events, so a batch rewrites the months it
+    reports on and leaves the older history as it is. Merging a batch again is a no-op.
     """
-    rows = silver_batch.select(*trucks.MERGE_COLUMNS)
-    current = versioned.read_current(spark, table_dir)
-    combined = rows if current is None else current.select(*trucks.MERGE_COLUMNS).unionByName(rows)
-    return versioned.publish(spark, table_dir, trucks.merged_history_rows(combined))
+    versioned.merge(spark, table_dir, silver_batch.select(*trucks.MERGE_COLUMNS), versioned.month("event_ts"),
+                    lambda old, new: trucks.merged_history_rows(old.unionByName(new)))
 
 
 # ---------------------------------------------------------------- cattle ranch history (SCD2)
 
-def upsert_cattle_history(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> str:
+def upsert_cattle_history(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> None:
     """Upsert one silver cattle batch into the ranch-history table.
 
-    The table stores the kept movement points (one per animal and time). Only
-    animals that appear in the batch are touched: their points are merged with
-    the batch's and their intervals recomputed, which closes each previously
-    open interval at the new movement; every other animal's rows are carried
-    over unchanged. The result is published as a new version of the table.
+    The table stores the kept movement points (one per animal and time), in a bucket for each
+    month of movements. Intervals are derived when the table is read, so a new movement closes
+    the interval before it without touching that interval's bucket.
     """
-    incoming = silver_batch.select(*cattle.HISTORY_POINT_COLUMNS)
-    current = versioned.read_current(spark, table_dir)
-    if current is None:
-        points = cattle.history_points(incoming)
-    else:
-        old = current.select(*cattle.HISTORY_POINT_COLUMNS)
-        touched = incoming.select("animal_id").distinct()
-        untouched = old.join(touched, "animal_id", "left_anti")
-        merged = cattle.history_points(old.join(touched, "animal_id", "left_semi").unionByName(incoming))
-        points = untouched.unionByName(merged.select(*cattle.HISTORY_POINT_COLUMNS))
-    return versioned.publish(spark, table_dir, points.select(*cattle.HISTORY_POINT_COLUMNS))
+    versioned.merge(spark, table_dir, silver_batch.select(*cattle.HISTORY_POINT_COLUMNS), versioned.month("event_ts"),
+                    lambda old, new: cattle.history_points(old.unionByName(new)).select(*cattle.HISTORY_POINT_COLUMNS))
 
 
 def read_cattle_history(spark: SparkSession, table_dir: str) -> DataFrame | None:

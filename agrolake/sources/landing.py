@@ -50,10 +50,26 @@ LANDING_COLUMNS = {
 }
 
 
+# Raw columns of domains whose files carry types.
+TYPED_COLUMNS = {
+    "veterinaria": {"treatment_id": "bigint", "event_ts": "timestamp", "animal_id": "string", "medicine": "string",
+                    "dose_ml": "double"},
+}
+
+
+def raw_columns(domain: str) -> tuple[str, ...]:
+    return LANDING_COLUMNS[domain] if domain in LANDING_COLUMNS else tuple(TYPED_COLUMNS[domain])
+
+
+def raw_schema(domain: str) -> str:
+    """DDL schema of a domain's raw files; the event domains land as text."""
+    types = TYPED_COLUMNS.get(domain, {})
+    return ", ".join(f"`{c}` {types.get(c, 'string')}" for c in raw_columns(domain))
+
+
 def landing_schema(domain: str) -> str:
     """DDL schema of a landing table: raw text columns plus the two batch columns."""
-    cols = ", ".join(f"`{c}` string" for c in LANDING_COLUMNS[domain])
-    return f"{cols}, `batch_id` bigint, `execution_date` string"
+    return f"{raw_schema(domain)}, `batch_id` bigint, `execution_date` string"
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -78,12 +78,12 @@ def write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_batch(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read one Parquet batch, optionally through an expected schema."""
+def read_batch(spark: SparkSession, path: str | list[str], schema=None) -> DataFrame:
+    """Read one Parquet batch (or several), optionally through an expected schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
 def read_history(spark: SparkSession, domain_dir: str) -> DataFrame:

@@ -1,21 +1,28 @@
-"""A keyed table kept as immutable versions plus numbered pointers, the last being current.
+"""A keyed table in buckets, with immutable versions and numbered pointers, the last being current.
 
-Each upsert writes the whole new content to a fresh version folder and only then adds
-a pointer to it, by renaming a complete file. A reader always sees a complete version,
-and a job stopped at any moment leaves the previous version current. Used where a table
-is updated batch by batch (merged histories, streaming upserts).
+A version is a small list of the folder that holds each bucket. An upsert reads and rewrites
+only the buckets that its keys fall into, in a folder of its own, and then adds a pointer to the
+new list by renaming a complete file. A reader always sees a complete version, and a job stopped
+at any moment leaves the previous one current. Used where a table is updated batch by batch
+(merged histories, streaming upserts).
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from typing import Sequence
+from functools import reduce
+from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from agrolake.sources.storage import file_names, read_batch, read_text, rename_new, write_batch, write_text
+from agrolake.sources.storage import file_names, read_batch, read_text, rename_new, write_text
 
 POINTERS = "_versions"
+BUCKET = "__bucket"
 
 
 def _last_pointer(spark: SparkSession, table_dir: str) -> int:
@@ -23,37 +30,74 @@ def _last_pointer(spark: SparkSession, table_dir: str) -> int:
     return max((int(n) for n in names if n.isdigit()), default=0)
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    last = _last_pointer(spark, table_dir)
-    return read_text(spark, f"{table_dir.rstrip('/')}/{POINTERS}/{last}").strip() if last else None
+def _version(spark: SparkSession, table_dir: str, pointer: int) -> dict:
+    """``schema`` of the table and ``folders``: the folder of each bucket."""
+    if not pointer:
+        return {"schema": None, "folders": {}}
+    return json.loads(read_text(spark, f"{table_dir.rstrip('/')}/{POINTERS}/{pointer}"))
+
+
+def _read(spark: SparkSession, table_dir: str, version: dict, folders: Sequence[str]) -> DataFrame:
+    schema = StructType.fromJson(version["schema"])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return read_batch(spark, [f"{table_dir.rstrip('/')}/{f}" for f in folders], schema)
+
+
+def bucket_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The folder that currently holds each bucket."""
+    return _version(spark, table_dir, _last_pointer(spark, table_dir))["folders"]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = current_version(spark, table_dir)
-    return None if version is None else read_batch(spark, f"{table_dir.rstrip('/')}/{version}")
+    version = _version(spark, table_dir, _last_pointer(spark, table_dir))
+    return _read(spark, table_dir, version, sorted(version["folders"].values())) if version["schema"] else None
+
 
+def hashed(keys: Sequence[str], buckets: int) -> Column:
+    """Even buckets by the hash of the keys; NULL is a value like any other."""
+    return F.pmod(F.hash(*keys), F.lit(buckets)).cast("string")
 
-def publish(spark: SparkSession, table_dir: str, content: DataFrame) -> str:
-    """Write ``content`` as a new version and make it current.
 
-    Raises an error if another job published a version in the meantime.
+def month(column: str) -> Column:
+    """A bucket for each calendar month, for tables whose updates concern recent times."""
+    return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("none"))
+
+
+def merge(spark: SparkSession, table_dir: str, rows: DataFrame, bucket: Column,
+          combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Settle the table's old rows and new ones with ``combine``.
+
+    ``combine`` gets the old rows of all buckets that ``rows`` touch, and ``rows``. It returns
+    what those buckets shall hold. ``bucket`` must depend on the table's keys alone and stay the
+    same for the table's life. Raises an error if another job published a version in the meantime.
     """
-    version, pointers = f"v={uuid.uuid4().hex}", f"{table_dir.rstrip('/')}/{POINTERS}"
-    following = _last_pointer(spark, table_dir) + 1
-    write_batch(content, f"{table_dir.rstrip('/')}/{version}")
-    write_text(spark, f"{pointers}/{version}.new", version)
-    rename_new(spark, f"{pointers}/{version}.new", f"{pointers}/{following}")
-    return version
-
-
-def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str]) -> str:
-    """Replace the rows whose keys appear in ``rows`` and add the new keys (NULL keys match NULL)."""
-    current = read_current(spark, table_dir)
-    if current is None:
-        return publish(spark, table_dir, rows)
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(rows[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(rows, cond, "left_anti")
-    return publish(spark, table_dir, kept.unionByName(rows.select(*current.columns)))
+    root, last = table_dir.rstrip("/"), _last_pointer(spark, table_dir)
+    current, folder = _version(spark, table_dir, last), f"v={uuid.uuid4().hex}"
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()}  # at most the number of buckets
+        old = _read(spark, root, {"schema": current["schema"] or rows.schema.jsonValue()},
+                    [f for b, f in current["folders"].items() if b in touched])
+        content = combine(old, rows)
+        (content.withColumn(BUCKET, bucket).repartition(BUCKET)
+         .write.partitionBy(BUCKET).parquet(f"{root}/{folder}"))
+    finally:
+        rows.unpersist()
+    prefix = f"{BUCKET}="
+    written = {n.removeprefix(prefix): f"{folder}/{n}" for n in file_names(spark, f"{root}/{folder}") if n.startswith(prefix)}
+    kept = {b: f for b, f in current["folders"].items() if b not in touched}
+    pointer = f"{root}/{POINTERS}/{folder}.new"
+    write_text(spark, pointer, json.dumps({"schema": content.schema.jsonValue(), "folders": kept | written}))
+    rename_new(spark, pointer, f"{root}/{POINTERS}/{last + 1}")
+
+
+def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str],
+           bucket: Column | None = None, buckets: int = 16) -> None:
+    """Replace the rows whose keys appear in ``rows`` and add the new keys (NULL keys match NULL).
+    """
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new[k]) for k in keys])
+        return old.join(new, same, "left_anti").unionByName(new)
+
+    merge(spark, table_dir, rows, hashed(keys, buckets) if bucket is None else bucket, replaced)

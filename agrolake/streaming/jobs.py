@@ -96,7 +96,7 @@ def supplies_daily_stream(spark: SparkSession, layout: Layout, checkpoint: str,
 
     def write(batch: DataFrame, epoch: int) -> None:
         versioned.upsert(spark, table_dir, batch.select("fecha", "sucursal", "eventos", "cantidad_total"),
-                         DAILY_KEYS)
+                         DAILY_KEYS, versioned.month("fecha"))
 
     return _run(daily.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 

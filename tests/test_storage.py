@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import hashlib
 import os
@@ -279,3 +280,55 @@ def test_gold_run_writes_daily_supplies_and_veterinary_tables(spark, sf001, layo
 def test_rerun_rejects_a_malformed_date_first(spark, layout):
     with pytest.raises(ValueError):
         batch_runs.rerun_trucks_batch(spark, "no such folder", "../x")
+
+
+def test_bronze_reads_alike_with_an_extra_column_and_when_empty(spark, sf001, layout):
+    P.land_raw_batches(read_landing(spark, sf001, "camiones").filter("execution_date = '2026-08-31'"), layout, "camiones", "t")
+    P.run_bronze(spark, layout, "camiones", "2026-08-31")
+    batch, folder = P.read_bronze(spark, layout, "camiones", "2026-08-31"), lambda d: layout.batch_dir("bronze", "camiones", d)
+    batch.drop("execution_date").withColumn("added", F.lit(1)).write.parquet(folder("2026-09-01"))
+    batch.drop("execution_date", "destino").limit(0).write.parquet(folder("2026-09-02"))
+    wider, empty = (P.read_bronze(spark, layout, "camiones", d) for d in ("2026-09-01", "2026-09-02"))
+    assert wider.dtypes == empty.dtypes == batch.dtypes and dict(batch.dtypes)["peso_kg"] == "int"
+    assert wider.count() == batch.count() and empty.count() == 0
+
+
+def test_backfill_goes_on_past_failed_batches(spark, sf001, layout):
+    raw = read_landing(spark, sf001, "cereales").filter("execution_date = '2026-08-31'").limit(200)
+    days = ["2026-01-01", "2026-01-02", "2026-01-03"]
+    for day in days:
+        bad = raw.withColumn("peso_kg", F.lit("0")) if day == days[1] else raw  # made-up weights that silver refuses
+        P.land_raw_batches(bad.withColumn("execution_date", F.lit(day)), layout, "cereales", "t")
+    outcomes = P.run_batches(spark, layout, [("cereales", d) for d in [*days, "2026-01-04"]])
+    assert [o["state"] for o in outcomes] == ["ok", "silver", "ok", "manifest"]
+    assert outcomes[0]["silver_rows"] == outcomes[2]["silver_rows"] > 0 == outcomes[1]["silver_rows"]
+    kept = _digest(layout.batch_dir("silver", "cereales", days[0]))
+    P.land_raw_batches(raw.withColumn("peso_kg", F.lit("0")).withColumn("execution_date", F.lit(days[0])), layout, "cereales", "t")
+    assert P.run_batches(spark, layout, [("cereales", days[0])])[0]["state"] == "silver"
+    assert _digest(layout.batch_dir("silver", "cereales", days[0])) == kept
+
+
+def test_treatments_come_back_unchanged(spark, layout):
+    from agrolake.plans.batch_runs import ingest_treatments
+    # Made-up values that are easily lost on the way through a text format.
+    rows = [(2**63 - 1, dt.datetime(2026, 1, 31, 23, 59, 59, 999999), "", ' "Ñ\n\t, \\ ', 0.1 + 0.2),
+            (-5, dt.datetime(2026, 2, 1), None, None, None), (7, dt.datetime(1969, 12, 31, 1, 2, 3, 4), "null", "\r\n", 5e-324),
+            (8, dt.datetime(2026, 1, 1), "a", "NaN", float("inf")), (9, dt.datetime(2026, 1, 1), "a", "é", -1.0)]
+    schema = "treatment_id long, event_ts timestamp, animal_id string, medicine string, dose_ml double"
+    got = ingest_treatments(spark, layout, spark.createDataFrame(rows, schema)).collect()
+    assert sorted(tuple(r)[:5] for r in got) == sorted(rows)
+    assert {(r.treatment_id, r.ingestion_date) for r in got} >= {(-5, "2026-02-01"), (7, "1969-12-01"), (8, "2026-01-01")}
+    assert {(r.source_domain, r.schema_version) for r in got} == {("veterinaria", "v1")}
+    assert ingest_treatments(spark, layout, spark.createDataFrame([], schema)).count() == 0
+
+
+def test_backfill_report_agrees_with_the_layer_queries(spark, sf0001):
+    from agrolake.plans import batch_runs, reports
+    report = {(r.domain, r.execution_date): r for r in batch_runs.backfill_all_domains(spark, sf0001).collect()}
+    counts = {(r.domain, r.execution_date): r for r in reports.audit_ingest_counts(spark, sf0001).collect()}
+    layers = {(r.domain, r.execution_date): r for r in reports.audit_layers(spark, sf0001).collect()}
+    assert set(report) == set(counts)
+    for key, r in report.items():
+        assert r.raw_rows == counts[key].total_rows and r.estado in ("manifiesto", "silver", "gold", "ok")
+        if r.estado == "ok" and key in layers:
+            assert (r.bronze_rows, r.silver_rows) == (layers[key].bronze_rows, layers[key].silver_rows)
