@@ -64,6 +64,23 @@ def next_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,
     return joined.select(*cols, F.coalesce(F.col("w.__next"), F.col("c.__next_first")).alias(out))
 
 
+def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], out: str,
+              slices: int | None = None) -> DataFrame:
+    """Add ``out`` = a struct of ``order`` and ``values`` from the key's next row by ``order`` (NULL for the last).
+
+    Rows that tie on ``order`` follow each other by ``values``.
+    """
+    keys, order = list(keys), list(order)
+    b = _sliced(df, keys + order[:-1], order[-1], slices)
+    row = F.struct(*order, *values)
+    within = b.withColumn("__next", F.lead(row).over(Window.partitionBy(*keys, "__b").orderBy(*order, *values)))
+    carry = (b.groupBy(*keys, "__b").agg(F.min(row).alias("__first"))
+             .select(*keys, "__b", F.lead("__first").over(Window.partitionBy(*keys).orderBy("__b")).alias("__later")))
+    w, c = within.alias("w"), carry.alias("c")
+    return (w.join(c, _same_keys(w, c, keys + ["__b"]))
+            .select(*[F.col(f"w.{col}") for col in df.columns], F.coalesce("w.__next", "c.__later").alias(out)))
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
                    slices: int | None = None) -> DataFrame:
     """Replace each of ``values`` by its sum over the key's rows up to and including this one, by ``order``.

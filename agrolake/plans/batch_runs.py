@@ -8,6 +8,8 @@ table read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,14 @@ from agrolake.session import in_parallel
 from agrolake.plans import sqlparts as _sql
 from agrolake.plans import trucks
 from agrolake.plans.reports import manifest_validation
-from agrolake.sources.landing import DOMAINS, MANIFESTS, VET_TREATMENTS, raw_schema, read_landing, read_table
+from agrolake.sources.landing import (
+    DOMAINS, MANIFESTS, VET_TREATMENTS, blanks_to_null, raw_schema, read_landing, read_table,
+)
+from agrolake.sources.mixed_files import changed_columns, file_headers, read_by_header
 from agrolake.sources.storage import read_batch, validate_date
 
+log = logging.getLogger(__name__)
+
 PRODUCER = "agrolake-landing"
 RERUN_COLUMNS = ("event_id", "trip_id", "evento", "event_ts", "peso_kg", "created_at", "execution_date")
 
@@ -137,6 +144,42 @@ def backfill_all_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "silver_rows bigint, estado string")
 
 
+TRUCK_FILE_COLUMNS = (*trucks.RAW_COLUMNS, "remito")
+
+
+def load_truck_files(spark: SparkSession, layout: P.Layout, dates: list[str]) -> DataFrame:
+    """Load truck CSV files whose columns changed unannounced into one typed table, without shifting values.
+
+    Missing and new columns are logged for each file. Nothing is rejected; unreadable weights
+    and empty text become NULL. Only the batches of ``dates`` are replaced. Returns these
+    batches, read through the table's declared schema.
+    """
+    root, target = layout.domain_dir("raw", "camiones"), layout.domain_dir("bronze", "camiones_archivos")
+    headers = file_headers(spark, [layout.batch_dir("raw", "camiones", d) for d in dates])
+    for file, (missing, new) in changed_columns(headers, trucks.RAW_COLUMNS).items():
+        log.warning("%s lacks the columns %s and adds %s", file, missing, new)
+    rows = trucks.bronze_typed(blanks_to_null(read_by_header(spark, root, headers, TRUCK_FILE_COLUMNS, P.CSV_OPTIONS)))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target))
+    types = ", ".join(f"`{c}` {'int' if c == 'peso_kg' else 'string'}" for c in [*TRUCK_FILE_COLUMNS, "date"])
+    return (read_batch(spark, target, types).filter(F.col("date").isin(dates)).withColumnRenamed("date", "execution_date"))
+
+
+def inferred_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types that Spark infers for every column of each domain's latest batch, loaded by the generic ingest."""
+    layout = P.work_layout(spark)
+
+    def one(domain):
+        raw = read_landing(spark, tables_dir, domain)
+        date = _dates(raw)[-1]
+        P.land_raw_batches(raw.filter(F.col("execution_date") == date), layout, domain, PRODUCER)
+        target = layout.batch_dir("bronze", f"{domain}_generic", date)
+        loaded = P.ingest_generic(spark, layout, domain, date, target)["actual_rows"]
+        return [(domain, date, name, kind, loaded) for name, kind in read_batch(spark, target).dtypes if name not in P.LINEAGE]
+
+    rows = [row for part in in_parallel([lambda d=d: one(d) for d in DOMAINS], 3) for row in part]
+    return spark.createDataFrame(rows, "domain string, execution_date string, columna string, tipo string, filas bigint")
+
+
 def ingest_treatments(spark: SparkSession, layout: P.Layout, treatments: DataFrame) -> DataFrame:
     """Land treatments as JSON batches, one for each month, and load those batches into bronze.
 

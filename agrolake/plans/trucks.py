@@ -21,7 +21,7 @@ from agrolake.functions import minutes_between, normalize_plate, parse_event_tim
 from agrolake.operators import rules as R
 from agrolake.operators.dedup import latest_per_key
 from agrolake.operators.kpis import Kpi, compute, count_rows
-from agrolake.operators.sequence import running_totals
+from agrolake.operators.sequence import next_rows, running_totals
 from agrolake.plans import sqlparts as _sql
 from agrolake.sources.landing import blanks_to_null, read_landing
 
@@ -203,6 +203,24 @@ def double_booked_rows(summary: DataFrame) -> DataFrame:
             .filter("viajes_solapados > 0"))
 
 
+def empty_run_rows(summary: DataFrame) -> DataFrame:
+    """Where trucks drive empty from one trip's end to their next trip's start, with the loads going the same way.
+
+    Trips without a plate, a start, an origin or a destination are left out.
+    """
+    trips = (summary.withColumn("patente", normalize_plate("patente"))
+             .filter((F.col("patente") != "") & F.col("inicio").isNotNull() & F.col("origen").isNotNull()
+                     & F.col("destino").isNotNull()).select("patente", "inicio", "trip_id", "origen", "destino"))
+    following = next_rows(trips, ["patente"], ["inicio", "trip_id"], ["origen"], "next")
+    empty = (following.filter(F.col("destino") != F.col("next.origen"))
+             .groupBy(F.col("destino").alias("desde"), F.col("next.origen").alias("hasta"))
+             .agg(F.count(F.lit(1)).alias("vacios"), F.count_distinct("patente").alias("camiones")))
+    loaded = trips.groupBy(F.col("origen").alias("desde"), F.col("destino").alias("hasta")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    return (empty.join(loaded, ["desde", "hasta"], "left")
+            .select("desde", "hasta", "vacios", "camiones", F.coalesce("n", F.lit(0)).alias("viajes_cargados")))
+
+
 def duration_quantile_rows(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of trip duration per origin.
 
@@ -281,6 +299,10 @@ def trucks_double_booked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return double_booked_rows(trucks_trip_summary(spark, tables_dir))
 
 
+def trucks_empty_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return empty_run_rows(trucks_trip_summary(spark, tables_dir))
+
+
 def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duration_quantile_rows(trucks_trip_summary(spark, tables_dir))
 
@@ -355,6 +377,13 @@ TRUCKS_DOUBLE_BOOKED_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
 SELECT a.trip_id, a.patente, a.inicio, a.fin, count(*) AS viajes_solapados
 FROM v a JOIN v b ON a.patente = b.patente AND a.trip_id <> b.trip_id AND a.inicio < b.fin AND b.inicio < a.fin
 GROUP BY ALL""")
+TRUCKS_EMPTY_RUNS_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
+, v AS (SELECT trip_id, upper(replace(patente, ' ', '')) AS patente, inicio, origen, destino FROM summary
+        WHERE replace(patente, ' ', '') <> '' AND inicio IS NOT NULL AND origen IS NOT NULL AND destino IS NOT NULL)
+, n AS (SELECT *, lead(origen) OVER (PARTITION BY patente ORDER BY inicio, trip_id) AS hasta FROM v)
+SELECT destino AS desde, hasta, count(*) AS vacios, count(DISTINCT patente) AS camiones,
+       (SELECT count(*) FROM v WHERE v.origen = n.destino AND v.destino = n.hasta) AS viajes_cargados
+FROM n WHERE destino <> hasta GROUP BY destino, hasta""")
 TRUCKS_INCOMPLETE_TRIPS_SQL = _sql.with_silver("camiones", _TRIP_SUMMARY + """
 , present AS (SELECT trip_id, bool_or(evento = 'CARGA') AS has_carga, bool_or(evento = 'DESCARGA') AS has_descarga
               FROM k GROUP BY trip_id)

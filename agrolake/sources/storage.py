@@ -124,6 +124,24 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of a folder's data files; names that start with ``_`` or a dot are no data."""
+    fs, hpath = _fs(spark, folder)
+    return [f.getPath().toString() for f in fs.listStatus(hpath)
+            if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, without reading the rest; None if the file is empty."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def rename_new(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file to a name that must still be free."""
     fs, hpath = _fs(spark, path)

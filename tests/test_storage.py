@@ -332,3 +332,25 @@ def test_backfill_report_agrees_with_the_layer_queries(spark, sf0001):
         assert r.raw_rows == counts[key].total_rows and r.estado in ("manifiesto", "silver", "gold", "ok")
         if r.estado == "ok" and key in layers:
             assert (r.bronze_rows, r.silver_rows) == (layers[key].bronze_rows, layers[key].silver_rows)
+
+
+def test_files_with_other_columns_load_without_shifting_values(spark, layout):
+    columns = trucks.RAW_COLUMNS
+    orders = [columns, columns[::-1], ("remito", *columns[2:])]  # the last lacks event_id and trip_id
+    for day in ("2026-01-01", "2026-01-02"):
+        for n, header in enumerate(orders):
+            # Made-up values that name their column.
+            row = [f"{n}.0" if c == "peso_kg" else "" if c == "origen" else f'{c}, "{n}"\n' for c in header]
+            spark.createDataFrame([row], [*header]).write.mode("append").options(**P.CSV_OPTIONS).csv(
+                layout.batch_dir("raw", "camiones", day))
+    rows = batch_runs.load_truck_files(spark, layout, ["2026-01-01"]).collect()
+    assert len(rows) == 3 and {r.execution_date for r in rows} == {"2026-01-01"}
+    for r in rows:
+        header = orders[r.peso_kg]
+        assert all(r[c] == (f'{c}, "{r.peso_kg}"\n' if c in header and c != "origen" else None)
+                   for c in (*columns, "remito") if c != "peso_kg")
+
+
+def test_generic_ingest_infers_types(spark, sf0001):
+    types = {(r.domain, r.columna): r.tipo for r in batch_runs.inferred_column_types(spark, sf0001).collect()}
+    assert types[("cerdos", "granja")] == "string" and len({d for d, _ in types}) == 6

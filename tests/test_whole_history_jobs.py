@@ -5,11 +5,14 @@ import random
 
 import pytest
 
-from agrolake.plans import grain, sites, supplies, swine, trucks, vet
+from agrolake.plans import grain, reports, sites, supplies, swine, trucks, vet
 from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (trucks.trucks_double_booked, trucks.TRUCKS_DOUBLE_BOOKED_SQL),
+    (trucks.trucks_empty_runs, trucks.TRUCKS_EMPTY_RUNS_SQL),
+    (reports.stage_transitions, reports.STAGE_TRANSITIONS_SQL),
+    (reports.raw_column_profile, reports.RAW_COLUMN_PROFILE_SQL),
     (supplies.supplies_stock_age, supplies.SUPPLIES_STOCK_AGE_SQL),
     (sites.site_name_map, sites.SITE_NAME_MAP_SQL),
     (vet.cattle_withdrawal_check, vet.CATTLE_WITHDRAWAL_CHECK_SQL),
@@ -87,3 +90,30 @@ def test_mortality_is_the_drop_in_head_count(spark):
     got = swine.mortality_rate_rows(spark.createDataFrame(rows, "lote_id string, event_ts timestamp, cantidad_animales int"))
     assert sorted(tuple(r) for r in got.collect()) == [
         ("a", 100, 85, 15, 0.15), ("b", 7, 7, 0, 0.0), ("c", 7, 9, 0, 0.0)]
+
+
+def test_empty_runs_follow_each_truck(spark):
+    trips = [("t2", "AB 1", day(2), "Y", "Z"), ("t1", "ab1", day(1), "X", "Y"), ("t3", "AB1", day(3), "X", "Y"),
+             ("t4", "AB1", day(3), "Z", "X"), ("u1", "C", day(1), "Q", "Z"), ("u2", "C", day(2), "X", "Y"), ("v", "C", None, "A", "B"),
+             ("w1", "D", day(1), "Z", "X"), ("w2", None, day(2), "Q", "Z")]
+    summary = spark.createDataFrame(trips, "trip_id string, patente string, inicio timestamp, origen string, destino string")
+    # AB1 goes X-Y, Y-Z, then empty Z-X, X-Y, and empty Y-Z. C goes Q-Z, empty Z-X, X-Y.
+    assert sorted(tuple(r) for r in trucks.empty_run_rows(summary).collect()) == [("Y", "Z", 1, 1, 1), ("Z", "X", 2, 2, 2)]
+
+
+def test_transitions_of_two_cases(spark):
+    events = [("d", "a", "ONE", day(0), 0), ("d", "a", "TWO", day(0), 1), ("d", "a", "ONE", day(0, 6), 0), ("d", "a", "ONE", day(0, 6), 0),
+              ("d", "b", "ONE", day(3), 0), ("d", "b", "TWO", day(3, 3), 1), ("d", None, "ONE", day(3), 0), ("d", "b", None, day(3), 0)]
+    got = {(r.desde, r.hasta): (r.transiciones, r.horas_media, r.horas_mediana) for r in reports.transition_rows(
+        spark.createDataFrame(events, "domain string, case string, evento string, event_ts timestamp, place int")).collect()}
+    assert got == {(None, "ONE"): (2, None, None), ("ONE", "TWO"): (2, 1.5, 1.5), ("TWO", "ONE"): (1, 6.0, 6.0),
+                   ("ONE", None): (1, None, None), ("TWO", None): (1, None, None)}
+
+
+def test_profile_of_a_small_column(spark):
+    raw = spark.createDataFrame([("1.5", None), ("b", None), ("b", None), ("a", None), ("a", None), ("2026-01-01", None), (None, None)],
+                                "x string, y string")
+    assert {tuple(r) for r in reports.column_profile_rows(raw, ("x", "y")).collect()} == {
+        ("x", 7, 1, 4, 1, 1, 10, "a", 2), ("y", 7, 7, 0, 0, 0, None, None, 0)}
+    assert {tuple(r) for r in reports.column_profile_rows(raw.limit(0), ("x",)).collect()} == {
+        ("x", 0, 0, 0, 0, 0, None, None, 0)}
