@@ -4,7 +4,7 @@ Texts come in a few kinds, such as languages, which show in the words they hold
 Counts over all training documents tell, for each kind, how often a subword follows another.
 Self-attention over the subwords so far tells which kind of text this is, and the kinds'
 chances of the next subword are mixed accordingly. A text's probability is the product over
-its subwords and one end sign.
+its subwords and one end sign, and over what the ids leave out: gaps between signs and case.
 
 Texts are cut into overlapping windows. Each subword is scored once, in the window that
 holds the most subwords before it.
@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrolake.llm import layout
 from agrolake.llm.common import settled, stored
 from agrolake.llm.subwords import SubwordIds, tokenizer_json
 
@@ -375,7 +376,8 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
                 tokenizer_file: str | None = None) -> DataFrame:
     """Return ``id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` per row.
 
-    ``score`` is the model's log10 probability of the text with A-Z lower-cased.
+    ``score`` is the model's log10 probability of the text with A-Z lower-cased, whatever white
+    space separates its words.
     ``base_score`` is that of add-one word counts. Tokens are the words and one end. The
     model learns from the rows where ``is_training`` holds. NULL text counts as empty,
     repeated rows are scored alike, and an empty table gives no rows.
@@ -397,29 +399,35 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
         for batch in batches:
             for begin in range(0, len(batch), 64):
                 part = batch.slice(begin, 64)
-                tokens, rare, base, ids = [], [], [], []
+                tokens, rare, base, ids, answers = [], [], [], [], []
                 for value in part.column(2).to_pylist():
                     found = Counter(_words(value))
                     tokens.append(found.total())
                     rare.append([(w, n) for w, n in found.items() if w not in log_known])
                     base.append(sum(n * log_known[w] for w, n in found.items() if w in log_known))
                     ids.append(_ids(encoder, value or ""))
+                    answers.append(layout.answers(value or ""))
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array(tokens, pa.int64()), pa.array(base, pa.float64()),
                     pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()),
+                    pa.array(answers, pa.list_(pa.int64())),
                     pa.array([counts.rare_pairs(x) for x in ids], pa.list_(pa.int64())),
                     pa.array([[{"word": w, "n": n} for w, n in r] for r in rare],
                              pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                    ["id", "training", "n_tokens", "base", "ids", "pairs", "rare"])
+                    ["id", "training", "n_tokens", "base", "ids", "layout", "pairs", "rare"])
 
     rows = stored(docs.select(F.col(f"`{id_col}`").cast("long"), is_training, text)
                   .mapInArrow(encode, "id long, training boolean, n_tokens long, base double, ids binary, "
-                                      "pairs array<long>, rare array<struct<word: binary, n: long>>")
+                                      "layout array<long>, pairs array<long>, rare array<struct<word: binary, n: long>>")
                   .withColumn("row", F.monotonically_increasing_id()))
     pairs = stored(rows.select("row", F.explode("pairs").alias("pair")).join(rare_pairs, "pair").groupBy("row")
                    .agg(F.collect_list(F.struct("pair", *KIND_COUNTS)).alias("known")))
     texts = stored(rows.drop("pairs", "rare").join(pairs, "row", "left"))
     weights = train(texts.filter("training"), counted)
+    seen = np.zeros(2 * layout.QUESTIONS)
+    for r in texts.filter("training").select(F.posexplode("layout")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
+        seen[r["pos"]] = r["n"]
+    layout_chances = layout.log10_chances(seen)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = counted.value
@@ -429,10 +437,11 @@ def score_texts(docs: DataFrame, is_training: Column, id_col: str = "doc_id", te
             for text_at, inputs, chances, once in counts.windows(ids, rare=rare):
                 sums = (model.log_chance(inputs, chances) * once).sum(axis=1, dtype=float)
                 chance += np.bincount(text_at, sums, len(ids))
+            answers = part["layout"].flatten().to_numpy().reshape(len(ids), -1)
             yield pa.RecordBatch.from_arrays([*(part[n] for n in ("row", "id", "n_tokens", "base")),
-                                              pa.array(chance / np.log(10))], ["row", "id", "n_tokens", "base", "score"])
+                                              pa.array(chance / np.log(10) + answers @ layout_chances)], ["row", "id", "n_tokens", "base", "score"])
 
-    scored = (texts.select("row", "id", "n_tokens", "base", "ids", "known")
+    scored = (texts.select("row", "id", "n_tokens", "base", "ids", "layout", "known")
               .mapInArrow(score, "row long, id long, n_tokens long, base double, score double"))
     known = (rows.select("row", F.inline("rare")).join(words.select("word", "c"), "word", "left").groupBy("row")
              .agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1.0)).alias("more"),

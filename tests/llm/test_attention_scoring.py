@@ -111,3 +111,26 @@ def test_training_reads_texts_from_start_to_end(spark):
                for ids in (usual, other_start, other_end)]
     assert not np.allclose(weights[0], weights[1], atol=1e-6)
     assert not np.allclose(weights[0], weights[2], atol=1e-6)
+
+
+def test_gaps_and_case_have_chances_of_their_own(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").limit(60)
+    texts = ["hello!", "hello !", "a1b", "a 1 b", "a 1b", "12", "1 2", "É", "é", "a b", "a\xa0b", "Hello!", "hello!\n"]
+    more = spark.createDataFrame([(-i - 1, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    scored = scoring.score_texts(docs.unionByName(more), F.col("doc_id") >= 0).filter("id < 0").collect()
+    score = {texts[-r.id - 1]: r.score for r in scored}
+    assert score["Hello!"] == score["hello!\n"] == score["hello!"]
+    assert len({round(s, 6) for s in score.values()}) == len(texts) - 2
+    assert score["hello!"] > score["hello !"]
+
+
+def test_answers_to_each_question_share_one_chance():
+    from agrolake.llm import layout
+    seen = layout.answers("One, two ,3 4 56 É é\xa0e (x)")
+    # letter-sign: "One," "two ,", "(x)"; sign-letter: ", two", "(x"; sign-number ",3"; numbers "3 4", "4 5", "56".
+    pairs = {(a, b): tuple(seen[(3 * a + b) * 2:][:2]) for a in range(3) for b in range(3)}
+    assert pairs == {(0, 0): (0, 0), (0, 1): (0, 0), (0, 2): (2, 2), (1, 0): (0, 1), (1, 1): (1, 2), (1, 2): (0, 0),
+                     (2, 0): (1, 1), (2, 1): (1, 0), (2, 2): (0, 0)}
+    assert tuple(seen[18:]) == (1, 1, 8 - 1, 1)
+    chances = 10 ** layout.log10_chances(seen).reshape(-1, 2)
+    assert np.allclose(chances.sum(axis=1), 1)
