@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrolake.llm.common import ascii_lower, settled, whole_row
+from agrolake.llm.common import ascii_lower, broadcast_if_small, settled, whole_row
 
 # Splitters are sampled to the driver, so they hold only this many leading characters;
 # a hash of the whole text spreads texts that share a longer start.
@@ -35,11 +35,10 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ident = F.col(f"row.`{id_col}`")
     rows = docs.select(whole_row(docs).alias("row"))
 
-    # At most one row for every slice_rows documents, so this side is safe to broadcast.
     large = settled(rows.groupBy(F.xxhash64(text).alias("h")).count()
                     .filter(F.col("count") > slice_rows)
                     .select("h", F.ceil(F.col("count") / slice_rows).alias("slices")))
-    sliced = rows.withColumn("h", F.xxhash64(text)).join(F.broadcast(large), "h", "left")
+    sliced = rows.withColumn("h", F.xxhash64(text)).join(broadcast_if_small(large), "h", "left")
 
     # The window's keys contain the range keys, so its sort reuses the range partitions.
     equal = Window.partitionBy("start", "h", "slice", "norm").orderBy(order)
@@ -54,13 +53,13 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.count(F.lit(1)).over(group).alias("slice_size"),
                 F.row_number().over(equal).alias("place")))
 
-    # Totals of the sliced groups: few texts, counted before any shuffle.
-    totals = (sliced.filter(F.col("slices").isNotNull()).groupBy(text.alias("norm"))
-              .agg((F.max if largest else F.min)(ident).alias("all_keep"),
-                   F.count(F.lit(1)).alias("all_size"))
-              .select(F.sha2("norm", 256).alias("text_sha256"), "all_keep", "all_size"))
+    # Totals of the sliced groups, one row for each, counted before any shuffle.
+    totals = settled(
+        sliced.filter(F.col("slices").isNotNull()).groupBy(text.alias("norm"))
+        .agg((F.max if largest else F.min)(ident).alias("all_keep"), F.count(F.lit(1)).alias("all_size"))
+        .select(F.sha2("norm", 256).alias("text_sha256"), "all_keep", "all_size"))
     keep_id = F.when(F.col("all_size").isNotNull(), F.col("all_keep")).otherwise(F.col("slice_keep"))
-    return (compared.join(F.broadcast(totals), "text_sha256", "left")
+    return (compared.join(broadcast_if_small(totals), "text_sha256", "left")
             .select("row", keep_id.alias("keep_id"),
                     F.coalesce("all_size", "slice_size").alias("group_size"),
                     ((F.col("place") == 1) & F.col("id").eqNullSafe(keep_id)).alias("kept"),

@@ -3,12 +3,15 @@ from hashlib import sha256
 
 import pytest
 
+from agrolake.llm import exact_dedup
 from agrolake.llm.exact_dedup import drop_duplicates, mark_duplicates
 from tests.llm.rows import documents, lower
 
 
-@pytest.mark.parametrize("keep,slice_rows", [("largest", 1000), ("largest", 7), ("smallest", 7)])
-def test_groups_match_brute_force(spark, keep, slice_rows):
+@pytest.mark.parametrize("keep,slice_rows,small", [("largest", 1000, True), ("largest", 7, True), ("smallest", 7, False)])
+def test_groups_match_brute_force(spark, monkeypatch, keep, slice_rows, small):
+    if not small:  # as if there were too many large groups to broadcast
+        monkeypatch.setattr(exact_dedup, "broadcast_if_small", lambda df: df)
     docs = documents(spark)
     groups = defaultdict(list)
     for r in docs.collect():

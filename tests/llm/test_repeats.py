@@ -41,3 +41,16 @@ def test_matches_brute_force(spark, monkeypatch, large_group):
                  for r in remove_repeats(docs, length=100).collect())
     assert got == want
     assert remove_repeats(docs.limit(0), length=100).count() == 0
+
+
+def test_text_of_several_segments_matches_brute_force(spark):
+    rng = random.Random(9)
+    long_text = "".join(rng.choices("abcdefgh ", k=(1 << repeats.SEGMENT_BITS) + 90_000))
+    edge = 1 << repeats.SEGMENT_BITS
+    # Repeats across the segments' border, from one segment in the other, and in another text.
+    long_text += long_text[edge - 250:edge + 150] + "é" + long_text[1000:1130]
+    texts = [long_text, "x" + long_text[edge - 60:edge + 80], long_text[5000:5099]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.id, (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans)) for r in remove_repeats(docs, length=100).collect())
+    want = list(enumerate(plain(texts, 100)))
+    assert [w[1][2:] for w in want] != [(0, 0)] * 3 and got == want
