@@ -5,12 +5,13 @@ import random
 
 import pytest
 
-from agrolake.plans import grain, reports, sites, supplies, swine, trucks, vet
+from agrolake.plans import grain, producers, reports, sites, supplies, swine, trucks, vet
 from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (trucks.trucks_double_booked, trucks.TRUCKS_DOUBLE_BOOKED_SQL),
     (trucks.trucks_empty_runs, trucks.TRUCKS_EMPTY_RUNS_SQL),
+    (producers.producer_accounts, producers.PRODUCER_ACCOUNTS_SQL),
     (reports.stage_transitions, reports.STAGE_TRANSITIONS_SQL),
     (reports.raw_column_profile, reports.RAW_COLUMN_PROFILE_SQL),
     (supplies.supplies_stock_age, supplies.SUPPLIES_STOCK_AGE_SQL),
@@ -117,3 +118,16 @@ def test_profile_of_a_small_column(spark):
         ("x", 7, 1, 4, 1, 1, 10, "a", 2), ("y", 7, 7, 0, 0, 0, None, None, 0)}
     assert {tuple(r) for r in reports.column_profile_rows(raw.limit(0), ("x",)).collect()} == {
         ("x", 0, 0, 0, 0, 0, None, None, 0)}
+
+
+def test_producer_accounts_add_both_kinds_of_sales(spark):
+    sold = [("e1", day(0), "VENTA", "P1", "S"), ("e1", day(0), "VENTA", "P1", "S"), ("e2", day(3), "VENTA", "P1", "R"),
+            ("e3", day(9), "COMPRA", "P1", "R"), ("e4", day(5), "VENTA", None, "R"), ("e5", day(1), "VENTA", "P2", None)]
+    seeds = [("s1", day(4), "VENTA", "P1", "R", 30), ("s2", day(4), "TRANSFERENCIA", "P1", "R", 50)]
+    rows = producers.account_rows(
+        spark.createDataFrame([(*r, str(i)) for i, r in enumerate(sold)], "event_id string, event_ts timestamp, "
+                              "tipo_movimiento string, destino string, sucursal string, execution_date string"),
+        spark.createDataFrame([(*r, "x") for r in seeds], "event_id string, event_ts timestamp, evento string, destino string, "
+                              "origen string, cantidad_bolsas int, execution_date string"))
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("P1", 2, 1, 30, day(0).date(), day(4).date(), 0, "R"), ("P2", 1, 0, 0, day(1).date(), day(1).date(), 3, None)]
