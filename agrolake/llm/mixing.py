@@ -3,7 +3,8 @@
 Every source gets a target number of words. Its documents first get the whole copies
 that the target covers. For the rest, each document has a random number u and an
 inclusion probability p, and documents are taken by rising odds(u) / odds(p) until the
-source's remaining words are used up.
+source's remaining words are used up. Longer documents have a higher p, because they hold
+more context.
 
 Everything per row is one comparison with its source's threshold. The thresholds come
 from a histogram over the ranks, so no source is ever sorted as a whole.
@@ -20,18 +21,21 @@ from pyspark.sql import functions as F
 from agrolake.llm.common import broadcast_if_small, settled, whole_row, word_count
 
 RANK_CELLS = 1 << 14
+HALF_LENGTH = 256  # words of a document halfway between the least and the most likely ones
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], total_ratio: float,
                    max_ratio: float) -> DataFrame:
-    """Return ``source``, ``source_size`` and ``target`` for every source of ``sizes``.
+    """Return ``source``, ``source_size``, ``target`` and ``mean_length`` for every source of ``sizes``.
 
     Sources take the weights in turn, by code point with NULL last, and share
     ``total_ratio`` of all words. A target stops at ``max_ratio`` times its source's
     words; what is over goes to the others by weight. That fixed point is a water level:
     each target is the smaller of its cap and its weight times one common level.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # Whole numbers add up to the same sum in any order, so reruns agree.
+    totals = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * _length()).alias("lengths"))
+              .withColumn("mean_length", F.coalesce(F.try_divide("lengths", "source_size"), F.lit(0.0))))
     by_name = Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]),
                           (F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights))) + 1).cast("int"))
@@ -43,14 +47,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_ratio: floa
               - F.coalesce(F.sum("cap").over(filled), F.lit(0.0))) / F.sum("weight").over(rest))
     return (totals.withColumns({"weight": weight, "cap": F.col("source_size") * float(max_ratio)})
             .withColumn("level", level)
-            .select("source", "source_size",
+            .select("source", "source_size", "mean_length",
                     F.least("cap", F.col("weight") * F.max("level").over(everyone)).alias("target")))
 
 
-def _rank(chance: Column, seed: int) -> Column:
+def _length() -> Column:
+    """A document's length on a scale from 0 to 1000."""
+    return F.floor(F.col("size") * 1000 / (F.col("size") + HALF_LENGTH))
+
+
+def inclusion_chance() -> Column:
+    """A document's inclusion probability, between r * r and r * (2 - r) for its source's ``chance`` r.
+
+    Weighted by words, the probabilities of a source average to r, so its sample has the
+    expected number of words.
+    """
+    r = F.col("chance")
+    return r * (1 + (1 - r) * (_length() - F.col("mean_length")) / 1000)
+
+
+def _rank(seed: int) -> Column:
     """odds(u) / odds(p), squeezed from (0, infinity) to (0, 1) with the order kept."""
     u = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    p = F.greatest(chance, F.lit(1e-9))
+    p = F.greatest(inclusion_chance(), F.lit(1e-9))
     odds = u / (1 - u) / (p / (1 - p))
     return odds / (1 + odds)
 
@@ -99,7 +118,7 @@ def plan_copies(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), total_ra
     closing = (_ranked(sizes, plan, seed).filter(~_in_sample() & ~_is_filled() & (off < F.col("missing")))
                .groupBy("source").agg(F.min(F.struct(off.alias("off"), "rank", "id", "size")).alias("closing")))
     return settled(_by_source(plan, closing).select(
-        "source", "source_size", "target", "whole", "chance", "rank_to", "id_to", "filled", "closing"))
+        "source", "source_size", "target", "mean_length", "whole", "chance", "rank_to", "id_to", "filled", "closing"))
 
 
 def _filling(ranked: DataFrame) -> DataFrame:
@@ -146,7 +165,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     extra = _in_sample() | _is_filled() | F.coalesce((F.col("closing.id") == F.col("id"))
                                       & (F.col("closing.size") == F.col("size")), F.lit(False))
     return (_by_source(sized(whole_row(docs)), broadcast_if_small(plan))
-            .withColumn("rank", _rank(F.col("chance"), seed))
+            .withColumn("rank", _rank(seed))
             .select("row", "size", "source_size", "target",
                     F.when(F.col("size") == 0, F.lit(0))
                     .otherwise(F.col("whole") + (extra & (F.col("chance") > 0)).cast("int"))
@@ -162,7 +181,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 def _ranked(sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     return (_by_source(sizes, broadcast_if_small(plan))
             .filter((F.col("chance") > 0) & (F.col("size") > 0))
-            .withColumn("rank", _rank(F.col("chance"), seed))
+            .withColumn("rank", _rank(seed))
             .withColumn("cell", F.floor(F.col("rank") * RANK_CELLS)))
 
 

@@ -92,7 +92,7 @@ def best_fit(lengths: np.ndarray, capacity: Sequence[float], weights: Sequence[f
 
 
 def pack(pieces: DataFrame, max_tokens: int = 2048, max_documents: int | None = None,
-         max_attention: float | None = None, weights: Sequence[float] = (1.0, 0.0, 0.0),
+         max_attention: float | None = None, weights: Sequence[float] = (1.0, 0.1, 0.1),
          rule: str = "norm", group_rows: int = 20_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces; every row of ``pieces`` gets a place.
 
@@ -117,6 +117,9 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, max_documents: int | None =
             .groupBy("part").applyInPandas(pack_group, f"{schema}, offset long, sequence_id long"))
 
 
-def packed_documents(docs: DataFrame, max_tokens: int = 2048, **options) -> DataFrame:
-    """Tokenize ``docs`` and pack the pieces; see ``token_pieces`` and ``pack``."""
-    return pack(settled(token_pieces(docs, max_tokens=max_tokens, **options)), max_tokens)
+def packed_documents(docs: DataFrame, max_tokens: int = 2048, max_documents: int | None = None,
+                     max_attention: float | None = None, weights: Sequence[float] = (1.0, 0.1, 0.1),
+                     rule: str = "norm", **options) -> DataFrame:
+    """Tokenize ``docs`` and pack the pieces; see ``token_pieces`` for ``options``, and ``pack``."""
+    return pack(settled(token_pieces(docs, max_tokens=max_tokens, **options)), max_tokens, max_documents,
+                max_attention, weights, rule)

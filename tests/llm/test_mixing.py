@@ -62,3 +62,17 @@ def test_small_sources_miss_by_less_than_the_smallest_document_left(spark):
             left[r.row.source].append(r.size)
     for source, sizes in left.items():
         assert want[source] - taken[source] < min(sizes), source
+
+
+def test_longer_documents_are_likelier_and_words_stay_on_target(spark):
+    rows = [(i, " ".join(["w"] * (10 if i % 2 else 400)), "s") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, words = defaultdict(int), 0
+    for r in mix(docs, total_ratio=0.5, max_ratio=1.0).collect():
+        taken[r.size] += r.copies
+        words += r.size * r.copies
+    length = {n: n * 1000 // (n + 256) / 1000 for n in (10, 400)}
+    mean = (10 * length[10] + 400 * length[400]) / 410
+    for n in (10, 400):
+        assert taken[n] / 3000 == pytest.approx(0.5 * (1 + 0.5 * (length[n] - mean)), abs=0.03)
+    assert abs(words - 3000 * 410 / 2) < 10

@@ -53,6 +53,31 @@ def test_every_limit_holds(rule):
         assert inside.sum() <= 200 and len(inside) <= 5 and (inside ** 2).sum() <= 12_000
 
 
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_pieces_go_where_all_three_residuals_say(rule):
+    lengths = np.sort(np.random.default_rng(5).integers(1, 100, 600))[::-1]
+
+    def rooms(weights, capacity=np.array([200, 9, 15_000.0])):
+        """Go through every open sequence for each piece."""
+        rooms = []
+        for n in lengths.tolist():
+            need = np.array([n, 1, n * n])
+            fits = [i for i, room in enumerate(rooms) if (room >= need).all()]
+            cost = {"norm": lambda i: (((rooms[i] - need) / capacity) ** 2 * weights).sum(),
+                    "dot": lambda i: -(rooms[i] * need / capacity ** 2 * weights).sum()}[rule]
+            if fits:
+                rooms[min(fits, key=cost)] -= need
+            else:
+                rooms.append(capacity - need)
+        return sorted(map(tuple, rooms))
+
+    weights = np.array([1, 0.37, 0.61])
+    bins, _ = best_fit(lengths, (200, 9, 15_000), weights, rule)
+    inside = [lengths[bins == b].astype(float) for b in np.unique(bins)]
+    got = sorted((200 - x.sum(), 9.0 - len(x), 15_000 - (x ** 2).sum()) for x in inside)
+    assert got == rooms(weights) != rooms(np.array([1, 0, 0]))
+
+
 def test_a_piece_over_a_limit_is_an_error(spark):
     pieces = token_pieces(documents(spark), max_tokens=256)
     with pytest.raises(Exception, match="over a sequence's limits"):
