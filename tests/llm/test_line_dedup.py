@@ -6,21 +6,28 @@ from agrolake.llm.line_dedup import drop_repeated_lines
 from tests.llm.rows import documents
 
 
-def plain(docs, length):
+def gone_lines(docs, length, over_words=-1):
     """Walk all windows of lines in order; lines of later copies go unless a first copy needs them."""
     seen, windows = {}, []
     for key, text in sorted(docs, key=lambda d: (d[0] is not None, d[0] or 0)):
         lines = text.split("\n")
         for i in range(len(lines) - length + 1):
             run = tuple(lines[i:i + length])
-            windows.append((key, i, run, run in seen))
-            seen[run] = seen.get(run, 0) + 1
+            if sum(len(line.split()) for line in run) > over_words:
+                windows.append((key, i, run, run in seen))
+                seen[run] = seen.get(run, 0) + 1
     gone, stay = set(), set()
     for key, i, run, later in windows:
         if seen[run] > 1:
             (gone if later else stay).update((key, j) for j in range(i, i + length))
-    return {key: "\n".join(x for j, x in enumerate(text.split("\n")) if (key, j) not in gone - stay)
-            for key, text in docs}
+    return gone - stay
+
+
+def plain(docs, length, long_words=None):
+    gone = gone_lines(docs, length)
+    for shorter in range(1, length if long_words is not None else 1):
+        gone |= gone_lines(docs, shorter, long_words)
+    return {key: "\n".join(x for j, x in enumerate(text.split("\n")) if (key, j) not in gone) for key, text in docs}
 
 
 @pytest.mark.parametrize("min_lines", [1, 2, 3, 5, 8])
@@ -55,3 +62,15 @@ def test_long_runs_of_few_lines_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.row.doc_id: r.kept_text for r in drop_repeated_lines(docs, min_lines=3, long_words=50).collect()}
     assert got == dict(rows) | {2: "", 3: "own line", 5: "before\nafter"}
+
+
+def test_runs_of_any_length_match_brute_force(spark):
+    rng = random.Random(4)
+    block = [" ".join(f"w{i}" for i in range(at, at + rng.randint(0, 9))) for at in range(0, 150, 10)]
+    rows = []
+    for i in range(60):
+        at = rng.randint(0, 12)
+        rows.append((i, "\n".join([rng.choice("ab"), *block[at:at + rng.randint(1, 4)], str(rng.random())][rng.randint(0, 1):])))
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_lines=3, long_words=6).collect()
+    want = plain(rows, 3, 6)
+    assert {r.row.doc_id: r.kept_text for r in got} == want != plain(rows, 3)

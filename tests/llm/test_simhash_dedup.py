@@ -46,6 +46,14 @@ def test_documents_match_brute_force(spark):
     assert mark_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_very_long_texts_count_all_shingles(spark):
+    rng = random.Random(8)
+    start = " ".join(str(rng.randrange(50)) for _ in range(70_000))
+    texts = [f"{start} {' '.join(rng.choice('xyz') for _ in range(90_000))}" for _ in range(2)] + [start]
+    got = mark_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: r.fingerprint for r in got} == {i: signed(plain_fingerprint(t)) for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("large_group", [4096, 8])
 def test_chains_and_dense_groups_lose_no_link(spark, monkeypatch, large_group):
     monkeypatch.setattr(simhash_dedup, "LARGE_GROUP", large_group)
