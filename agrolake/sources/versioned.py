@@ -80,7 +80,8 @@ def merge(spark: SparkSession, table_dir: str, rows: DataFrame, bucket: Column,
         old = _read(spark, root, {"schema": current["schema"] or rows.schema.jsonValue()},
                     [f for b, f in current["folders"].items() if b in touched])
         content = combine(old, rows)
-        (content.withColumn(BUCKET, bucket).repartition(BUCKET)
+        # Rebalancing gathers each bucket in few files and splits one too large for a task.
+        (content.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
          .write.partitionBy(BUCKET).parquet(f"{root}/{folder}"))
     finally:
         rows.unpersist()
