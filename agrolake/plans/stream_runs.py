@@ -1,9 +1,11 @@
 """Streaming jobs over the landing tables.
 
-Each job lands the domain's batches one at a time in execution-date order (so
-file modification order follows batch order), runs the stream until it has
-consumed everything (stopping and resuming from its checkpoint after the first
-batch, as an interrupted deployment would), and returns the sink's content.
+Each job lands the domain's batches in execution-date order (so file modification
+order follows batch order), runs the stream until it has consumed everything, and
+returns the sink's content. The first batch comes alone, so the stream stops and
+resumes from its checkpoint, as an interrupted deployment would. The others come in
+a few runs of consecutive batches: a start of the stream costs as much for one
+batch as for a hundred, and each one rewrites what its keys touch.
 """
 
 from __future__ import annotations
@@ -19,14 +21,17 @@ from agrolake.sources.landing import read_landing
 from agrolake.streaming import jobs
 
 PRODUCER = "agrolake-stream-landing"
+LANDINGS = 4  # starts of a stream, however long the history is
 
 
 def _land_in_order(spark, tables_dir, domain, layout, on_each):
     raw = read_landing(spark, tables_dir, domain)
     dates = sorted(r[0] for r in raw.select("execution_date").distinct().collect() if r[0] is not None)
-    for date in dates:
-        P.land_raw_batches(raw.filter(F.col("execution_date") == date), layout, domain, PRODUCER)
-        on_each()
+    size = max(1, -(-(len(dates) - 1) // (LANDINGS - 1)))
+    for run in [dates[:1], *(dates[i:i + size] for i in range(1, len(dates), size))]:
+        if run:
+            P.land_raw_batches(raw.filter(F.col("execution_date").between(run[0], run[-1])), layout, domain, PRODUCER)
+            on_each()
 
 
 def stream_bronze_trucks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from agrolake.plans import cattle, pipeline as P, stream_runs, supplies, trucks
 from agrolake.sources import versioned
-from agrolake.sources.landing import read_landing
+from agrolake.sources.landing import landing_schema, read_landing
 from agrolake.sources.storage import Layout
 from agrolake.streaming import jobs
 from tests.sqlcheck import assert_same, duck, rows_of_spark
@@ -76,3 +76,25 @@ def test_daily_stream_updates_late_days(spark, odd, layout):
 ], ids=["bronze_trucks", "supplies_daily", "cattle_location"])
 def test_stream_jobs_match_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+def test_a_long_history_takes_few_starts_in_date_order(spark, tmp_path, monkeypatch):
+    # Made-up moves of three animals, one batch a day; every third one arrives after a later move.
+    days = [f"2026-03-{d:02d}" for d in range(1, 15)]
+    schema = landing_schema("ganaderia")
+    names = [f.name for f in spark.createDataFrame([], schema).schema]
+    usual = {"unidad_negocio": "ganaderia", "tipo_evento": "movimiento", "tipo_movimiento": "TRASLADO", "categoria": "Vaca",
+             "peso_kg": "400", "origen": "A", "destino": "B", "created_at": "2026-03-01T00:00:00"}
+    rows = [usual | {"event_id": f"e{i}", "animal_id": f"a{i % 3}", "establecimiento": f"E{i}", "batch_id": i, "execution_date": day,
+                     "event_timestamp": f"2026-02-{28 - i if i % 3 == 0 else i + 1:02d}T08:00:00"} for i, day in enumerate(days)]
+    spark.createDataFrame([tuple(r[n] for n in names) for r in rows], schema).write.parquet(f"{tmp_path}/ganaderia_eventos.parquet")
+    landed, land = [], P.land_raw_batches
+
+    def spy(raw, *args):
+        landed.append(sorted(r[0] for r in raw.select("execution_date").distinct().collect()))
+        return land(raw, *args)
+
+    monkeypatch.setattr(P, "land_raw_batches", spy)
+    got = rows_of_spark(stream_runs.stream_cattle_current_location(spark, str(tmp_path)))
+    assert len(got) == 3 and got == rows_of_spark(cattle.cattle_current_location(spark, str(tmp_path)))
+    assert landed[0] == days[:1] and sum(landed, []) == days and len(landed) == stream_runs.LANDINGS
