@@ -408,33 +408,35 @@ def ingest_declared(raw: DataFrame, manifests: DataFrame, layout: Layout, domain
 # ---------------------------------------------------------------- merged truck history
 
 def read_merged_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    return versioned.read_current(spark, table_dir)
+    layers = versioned.read_current(spark, table_dir)
+    return None if layers is None else trucks.merged_history_rows(layers)
 
 
 def merge_trucks_batch(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> None:
     """Upsert one silver batch into the merged truck history: the newest record per trip, milestone and time.
 
-    The table has a bucket for each month of events, so a batch rewrites the months it
-    reports on and leaves the older history as it is. Merging a batch again is a no-op.
+    Late and mistyped times spread a batch over many months, so the batch becomes a layer of its
+    own instead of rewriting what it touches. Merging a batch again changes no content.
     """
-    versioned.merge(spark, table_dir, silver_batch.select(*trucks.MERGE_COLUMNS), versioned.month("event_ts"),
-                    lambda old, new: trucks.merged_history_rows(old.unionByName(new)))
+    versioned.add(spark, table_dir, silver_batch.select(*trucks.MERGE_COLUMNS), trucks.merged_history_rows)
 
 
 # ---------------------------------------------------------------- cattle ranch history (SCD2)
 
+def _history_points(rows: DataFrame) -> DataFrame:
+    return cattle.history_points(rows).select(*cattle.HISTORY_POINT_COLUMNS)
+
+
 def upsert_cattle_history(spark: SparkSession, table_dir: str, silver_batch: DataFrame) -> None:
     """Upsert one silver cattle batch into the ranch-history table.
 
-    The table stores the kept movement points (one per animal and time), in a bucket for each
-    month of movements. Intervals are derived when the table is read, so a new movement closes
-    the interval before it without touching that interval's bucket.
+    The table stores movement points (one per animal and time is kept). Intervals are derived when
+    the table is read, so a new movement closes the interval before it without touching it.
     """
-    versioned.merge(spark, table_dir, silver_batch.select(*cattle.HISTORY_POINT_COLUMNS), versioned.month("event_ts"),
-                    lambda old, new: cattle.history_points(old.unionByName(new)).select(*cattle.HISTORY_POINT_COLUMNS))
+    versioned.add(spark, table_dir, silver_batch.select(*cattle.HISTORY_POINT_COLUMNS), _history_points)
 
 
 def read_cattle_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The ranch history as validity intervals, from the stored movement points."""
-    points = versioned.read_current(spark, table_dir)
-    return None if points is None else cattle.intervals_from_points(points)
+    layers = versioned.read_current(spark, table_dir)
+    return None if layers is None else cattle.intervals_from_points(_history_points(layers))

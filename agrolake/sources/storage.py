@@ -124,6 +124,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """Bytes of all files in a folder."""
+    fs, hpath = _fs(spark, folder)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Full paths of a folder's data files; names that start with ``_`` or a dot are no data."""
     fs, hpath = _fs(spark, folder)

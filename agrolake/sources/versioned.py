@@ -4,7 +4,10 @@ A version is a small list of the folder that holds each bucket. An upsert reads
 only the buckets that its keys fall into, in a folder of its own, and then adds a pointer to the
 new list by renaming a complete file. A reader always sees a complete version, and a job stopped
 at any moment leaves the previous one current. Used where a table is updated batch by batch
-(merged histories, streaming upserts).
+(streaming upserts).
+
+A merged history, whose content follows from all rows ever added, is kept in layers instead:
+``add`` writes a batch beside the older ones and settles them only now and then.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from agrolake.sources.storage import file_names, read_batch, read_text, rename_new, write_text
+from agrolake.sources.storage import file_names, folder_size, read_batch, read_text, rename_new, write_text
 
 POINTERS = "_versions"
 BUCKET = "__bucket"
+UNSETTLED = 4  # how many times the lowest layer's size the layers above it may reach
 
 
 def _last_pointer(spark: SparkSession, table_dir: str) -> int:
@@ -64,22 +68,50 @@ def month(column: str) -> Column:
     return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("none"))
 
 
-def merge(spark: SparkSession, table_dir: str, rows: DataFrame, bucket: Column,
-          combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Settle the table's old rows and new ones with ``combine``.
+def _publish(spark: SparkSession, root: str, last: int, folder: str, version: dict) -> None:
+    pointer = f"{root}/{POINTERS}/{folder}.new"
+    write_text(spark, pointer, json.dumps(version))
+    rename_new(spark, pointer, f"{root}/{POINTERS}/{last + 1}")
+
+
+def add(spark: SparkSession, table_dir: str, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
+    """Add rows to a table whose content is ``settle`` of all rows ever added; readers apply it too.
 
-    ``combine`` gets the old rows of all buckets that ``rows`` touch, and ``rows``. It returns
-    what those buckets shall hold. ``bucket`` must depend on the table's keys alone and stay the
-    same for the table's life. Raises an error if another job published a version in the meantime.
+    ``settle`` must give the same for any order of rows, for repeated rows and for its own output.
+    The rows become a layer of their own. Once the upper layers reach ``UNSETTLED`` times the
+    lowest, the next call settles all of them into one. So what is written grows with the rows
+    added and not with the table's size at each call. Raises an error if another job published a
+    version in the meantime.
     """
     root, last = table_dir.rstrip("/"), _last_pointer(spark, table_dir)
     current, folder = _version(spark, table_dir, last), f"v={uuid.uuid4().hex}"
+    layers, sizes = list(current["folders"].values()), current.get("sizes", [])
+    if sum(sizes[1:]) >= UNSETTLED * sum(sizes[:1]):
+        rows = settle(_read(spark, root, current, layers).unionByName(rows) if layers else rows)
+        layers, sizes = [], []
+    rows.write.option("compression", "zstd").parquet(f"{root}/{folder}")
+    _publish(spark, root, last, folder, {
+        "schema": rows.schema.jsonValue(), "folders": {str(i): f for i, f in enumerate([*layers, folder])},
+        "sizes": [*sizes, folder_size(spark, f"{root}/{folder}")]})
+
+
+def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str],
+           bucket: Column | None = None, buckets: int = 16) -> None:
+    """Replace the rows whose keys appear in ``rows`` and add the new keys (NULL keys match NULL).
+
+    ``bucket`` must depend on the keys alone and stay the same for the table's life. Raises an
+    error if another job published a version in the meantime.
+    """
+    bucket = hashed(keys, buckets) if bucket is None else bucket
+    root, last = table_dir.rstrip("/"), _last_pointer(spark, table_dir)
+    current, folder = _version(spark, table_dir, last), f"v={uuid.uuid4().hex}"
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = {r[0] for r in rows.select(bucket).distinct().collect()}  # at most the number of buckets
         old = _read(spark, root, {"schema": current["schema"] or rows.schema.jsonValue()},
                     [f for b, f in current["folders"].items() if b in touched])
-        content = combine(old, rows)
+        same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(rows[k]) for k in keys])
+        content = old.join(rows, same, "left_anti").unionByName(rows)
         # Rebalancing gathers each bucket in few files and splits one too large for a task.
         (content.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
          .write.partitionBy(BUCKET).parquet(f"{root}/{folder}"))
@@ -88,17 +120,4 @@ def merge(spark: SparkSession, table_dir: str, rows: DataFrame, bucket: Column,
     prefix = f"{BUCKET}="
     written = {n.removeprefix(prefix): f"{folder}/{n}" for n in file_names(spark, f"{root}/{folder}") if n.startswith(prefix)}
     kept = {b: f for b, f in current["folders"].items() if b not in touched}
-    pointer = f"{root}/{POINTERS}/{folder}.new"
-    write_text(spark, pointer, json.dumps({"schema": content.schema.jsonValue(), "folders": kept | written}))
-    rename_new(spark, pointer, f"{root}/{POINTERS}/{last + 1}")
-
-
-def upsert(spark: SparkSession, table_dir: str, rows: DataFrame, keys: Sequence[str],
-           bucket: Column | None = None, buckets: int = 16) -> None:
-    """Replace the rows whose keys appear in ``rows`` and add the new keys (NULL keys match NULL).
-    """
-    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
-        same = reduce(lambda a, b: a & b, [old[k].eqNullSafe(new[k]) for k in keys])
-        return old.join(new, same, "left_anti").unionByName(new)
-
-    merge(spark, table_dir, rows, hashed(keys, buckets) if bucket is None else bucket, replaced)
+    _publish(spark, root, last, folder, {"schema": content.schema.jsonValue(), "folders": kept | written})

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from agrolake.sources import versioned
 from agrolake.sources.storage import write_text
@@ -54,3 +55,17 @@ def test_empty_upserts(spark, tmp_path):
     versioned.upsert(spark, table, spark.createDataFrame([("a", 1)], "k string, n int"), ["k"])
     versioned.upsert(spark, table, none, ["k"])
     assert content(spark, table) == {("a", 1)}
+
+
+def test_added_batches_write_in_proportion_to_their_rows(spark, tmp_path):
+    table, batches, size = str(tmp_path / "table"), 16, 500
+    newest = lambda rows: rows.groupBy("k").agg(F.max("n").alias("n"))
+    for i in range(batches):  # every batch has new keys and one that all batches share
+        versioned.add(spark, table, spark.range(i * size, (i + 1) * size).selectExpr(f"IF(id % {size} = 0, -1, id) AS k", f"{i} AS n"), newest)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(*map(str, tmp_path.glob("table/v=*"))).count()
+    assert stored <= 3 * batches * size
+    want = {(k, k // size) for k in range(batches * size) if k % size} | {(-1, batches - 1)}
+    settled = lambda: [tuple(r) for r in newest(versioned.read_current(spark, table)).collect()]
+    assert set(settled()) == want and len(settled()) == len(want)
+    versioned.add(spark, table, spark.createDataFrame([(-1, 0)], "k long, n int"), newest)  # an old batch again
+    assert set(settled()) == want and len(settled()) == len(want)
