@@ -21,7 +21,7 @@ from typing import Iterable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from agrolake.operators import rules as R
 from agrolake.operators.kpis import compute
@@ -33,7 +33,8 @@ from agrolake.sources import manifests as M
 from agrolake.sources import versioned
 from agrolake.sources.landing import DOMAINS, LANDING_COLUMNS, landing_schema, raw_columns, raw_schema
 from agrolake.sources.storage import (
-    Layout, read_batch, read_history, validate_date, validate_domain, write_batch, write_kpi_tables,
+    Layout, file_names, place_tables, read_batch, read_history, validate_date, validate_domain, write_batch, write_batches,
+    write_kpi_tables,
 )
 
 log = logging.getLogger(__name__)
@@ -135,6 +136,15 @@ def read_raw_batch(spark: SparkSession, layout: Layout, domain: str, execution_d
 
 # ---------------------------------------------------------------- layers
 
+def _bronze_and_quarantine(typed: DataFrame, domain: str) -> dict[str, DataFrame]:
+    """Rows of the two bronze folders of a domain, from typed rows marked ``__valid``."""
+    columns, rules = plan(domain).BRONZE_COLUMNS, plan(domain).bronze_rules()
+    parts = {domain: typed.filter("__valid").select(*columns)}
+    if rules:
+        parts[f"{domain}_quarantine"] = typed.filter(~F.col("__valid")).select(*columns, R.failed_rules(rules).alias("failed_rules"))
+    return parts
+
+
 def run_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> dict:
     """Validate one raw batch: replace its bronze batch and its quarantine; returns the counts.
 
@@ -155,16 +165,8 @@ def run_bronze(spark: SparkSession, layout: Layout, domain: str, execution_date:
                         F.count_if("__valid").alias("valid_rows")).first()
         counts = {"total_rows": row["total_rows"], "valid_rows": row["valid_rows"],
                   "rejected_rows": row["total_rows"] - row["valid_rows"]}
-        bronze = typed.filter("__valid").select(*module.BRONZE_COLUMNS)
-        writes = [lambda: write_batch(bronze.drop("execution_date"),
-                                      layout.batch_dir("bronze", domain, execution_date))]
-        if rules:
-            rejected = typed.filter(~F.col("__valid")).select(
-                *[c for c in module.BRONZE_COLUMNS if c != "execution_date"],
-                R.failed_rules(rules).alias("failed_rules"))
-            writes.append(lambda: write_batch(
-                rejected, layout.batch_dir("bronze", f"{domain}_quarantine", execution_date)))
-        in_parallel(writes, 2)
+        in_parallel([lambda f=folder, r=rows: write_batch(r.drop("execution_date"), layout.batch_dir("bronze", f, execution_date))
+                     for folder, rows in _bronze_and_quarantine(typed, domain).items()], 2)
     finally:
         typed.unpersist()
     if counts["valid_rows"] == 0 and policy == WARN:
@@ -238,6 +240,22 @@ GOLD_DEFINITIONS = {
 }
 
 
+# Gold tables that must have rows.
+REQUIRED_GOLD = {"cerdos": (swine.FEED_CONVERSION.table, swine.MORTALITY.table, swine.CYCLE_BY_LOT.table)}
+
+
+def gold_tables(silver: DataFrame, domain: str) -> dict[str, DataFrame]:
+    """Every dated KPI table of a domain, for all batches in ``silver``."""
+    tables = {k.table: compute(silver, k, per_batch=domain != "veterinaria") for k in GOLD_DEFINITIONS[domain]}
+    if domain == "insumos":
+        tables[supplies.DAILY_TABLE] = supplies.daily_rows(silver)
+    if domain == "cerdos":
+        cycle = swine.cycle_by_lot_rows(silver)
+        tables[swine.CYCLE_BY_LOT.table] = cycle
+        tables[swine.CYCLE_SUMMARY.table] = compute(cycle, swine.CYCLE_SUMMARY)
+    return tables
+
+
 def run_gold(spark: SparkSession, layout: Layout, domain: str, execution_date: str) -> list[str]:
     """Write every KPI table of the domain for one batch (seed KPIs: whole history, undated).
 
@@ -254,21 +272,15 @@ def run_gold(spark: SparkSession, layout: Layout, domain: str, execution_date: s
     silver = read_silver(spark, layout, domain, execution_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_not_empty(silver, EMPTY_POLICY[domain][3], f"silver {domain} {execution_date}")
-        tables = {k.table: compute(silver, k, per_batch=domain != "veterinaria").drop("execution_date")
-                  for k in GOLD_DEFINITIONS[domain]}
+        tables = gold_tables(silver, domain)
         empty = []
-        if domain == "insumos":
-            tables[supplies.DAILY_TABLE] = supplies.daily_rows(silver).drop("execution_date")
         if domain == "cerdos":
-            cycle = swine.cycle_by_lot_rows(silver)
-            tables[swine.CYCLE_BY_LOT.table] = cycle.drop("execution_date")
-            tables[swine.CYCLE_SUMMARY.table] = compute(cycle, swine.CYCLE_SUMMARY).drop("execution_date")
             feed, health = silver.agg(F.count_if(swine.FEED_CONVERSION.where()),
                                       F.count_if(swine.MORTALITY.where())).first()
             empty += [] if feed else [swine.FEED_CONVERSION.table]
             empty += [] if health else [swine.MORTALITY.table]
-            empty += [swine.CYCLE_BY_LOT.table, swine.CYCLE_SUMMARY.table] if cycle.isEmpty() else []
-        write_kpi_tables({name: table for name, table in tables.items() if name not in empty},
+            empty += [swine.CYCLE_BY_LOT.table, swine.CYCLE_SUMMARY.table] if tables[swine.CYCLE_BY_LOT.table].isEmpty() else []
+        write_kpi_tables({name: table.drop("execution_date") for name, table in tables.items() if name not in empty},
                          layout, domain, execution_date)
         if empty:
             raise EmptyBatchError(f"gold {domain} {execution_date}: no rows for {', '.join(empty)}")
@@ -298,15 +310,105 @@ def backfill(spark: SparkSession, layout: Layout, domain: str, dates) -> dict[st
     return {d: run_domain(spark, layout, domain, d) for d in checked}
 
 
+def _bronze_batches(spark: SparkSession, layout: Layout, domain: str, dates: list[str]) -> dict[str, int]:
+    """Bronze and quarantine of several raw batches, each in one write; returns the valid rows of each batch done."""
+    root, columns = layout.domain_dir("raw", domain), LANDING_COLUMNS[domain]
+    raw = (spark.read.schema(_text_schema([*columns, "date"])).options(**CSV_OPTIONS).option("enforceSchema", "false")
+           .option("basePath", root).csv([layout.batch_dir("raw", domain, d) for d in dates])
+           .withColumnRenamed("date", "execution_date"))
+    typed = plan(domain).bronze_typed(raw).withColumn("__valid", R.all_pass(plan(domain).bronze_rules())) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["execution_date"]: r for r in typed.groupBy("execution_date").agg(
+            F.count_if("__valid").alias(domain), F.count_if(~F.col("__valid")).alias(f"{domain}_quarantine")).collect()}
+        done = [d for d in dates if d in counts or EMPTY_POLICY[domain][0] != FAIL]
+        parts = _bronze_and_quarantine(typed, domain)
+        in_parallel([lambda f=folder, r=rows: write_batches(r, layout.domain_dir("bronze", f)) for folder, rows in parts.items()], 2)
+        # A partitioned write leaves out batches without rows.
+        in_parallel([lambda f=folder, r=rows, d=d: write_batch(r.drop("execution_date").limit(0), layout.batch_dir("bronze", f, d))
+                     for folder, rows in parts.items() for d in done if d not in counts or not counts[d][folder]])
+    finally:
+        typed.unpersist()
+    return {d: counts[d][domain] if d in counts else 0 for d in done}
+
+
+def _gold_batches(spark: SparkSession, layout: Layout, domain: str, silver: DataFrame, dates: list[str]) -> set[str]:
+    """Every gold table of batches that have none yet, one write for each table; returns the batches that lack a required one."""
+    staged = f"{layout.gold.rstrip('/')}/_staged/{uuid.uuid4().hex}"
+    ordered = {k.table for k in GOLD_DEFINITIONS[domain] if k.order} | {supplies.DAILY_TABLE}
+
+    def write(name: str, table: DataFrame) -> set[str]:
+        write_batches(table if name in ordered else table.hint("rebalance", F.col("execution_date")), f"{staged}/{name}")
+        return place_tables(spark, f"{staged}/{name}", lambda date: layout.gold_table_dir(domain, name, date))
+
+    tables = gold_tables(silver.filter(F.col("execution_date").isin(dates)), domain)
+    written = dict(zip(tables, in_parallel([lambda n=n, t=t: write(n, t) for n, t in tables.items()])))
+    return {d for d in dates for name in REQUIRED_GOLD.get(domain, ()) if d not in written[name]}
+
+
+def _replace_gold(spark: SparkSession, layout: Layout, domain: str, date: str) -> set[str]:
+    """Gold of one batch; returns the batch if it lacks a required table."""
+    try:
+        run_gold(spark, layout, domain, date)
+    except EmptyBatchError:
+        return {date}
+    return set()
+
+
+def _run_together(spark: SparkSession, layout: Layout, domain: str, dates: list[str]) -> dict[str, dict]:
+    """Run batches of one domain from raw to gold with as many Spark jobs as for one batch; returns outcomes by date."""
+    outcomes = {d: {"domain": domain, "execution_date": d, "bronze_rows": 0, "silver_rows": 0, "state": "manifest"} for d in dates}
+    readable = []
+    for date in dates:
+        try:
+            M.validate_manifest(M.read_manifest(spark, layout.batch_dir("raw", domain, date)), ("csv",))
+            readable.append(date)
+        except M.ManifestError as refused:
+            log.warning("%s %s stopped: %s", domain, date, refused)
+    bronze = _bronze_batches(spark, layout, domain, readable) if readable else {}
+    for date, rows in bronze.items():
+        outcomes[date].update(bronze_rows=rows, state="silver")
+    if not bronze:
+        return outcomes
+
+    root = layout.domain_dir("bronze", domain)
+    stored = (spark.read.schema(StructType([*bronze_schema(domain), StructField("date", StringType())])).option("basePath", root)
+              .parquet(*[layout.batch_dir("bronze", domain, d) for d in bronze]).withColumnRenamed("date", "execution_date"))
+    silver = plan(domain).silver_rows(stored).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["execution_date"]: r["count"] for r in silver.groupBy("execution_date").count().collect()}
+        write_batches(silver.hint("rebalance", F.col("execution_date")), layout.domain_dir("silver", domain))
+        for date, rows in counts.items():
+            outcomes[date].update(silver_rows=rows, state="ok")
+        if EMPTY_POLICY[domain][2] != FAIL:
+            for date in bronze.keys() - counts.keys():
+                write_batch(silver.drop("execution_date").limit(0), layout.batch_dir("silver", domain, date))
+                outcomes[date]["state"] = "ok"
+        if domain != "semillero":
+            present = set(file_names(spark, layout.domain_dir("gold", domain)))
+            old, new = ([d for d in counts if (f"date={d}" in present) == known] for known in (True, False))
+            refused = _gold_batches(spark, layout, domain, silver, new) if new else set()
+            refused.update(*in_parallel([lambda d=d: _replace_gold(spark, layout, domain, d) for d in old]))
+            for date in refused:
+                log.warning("%s %s stopped: a gold table has no rows", domain, date)
+                outcomes[date]["state"] = "gold"
+    finally:
+        silver.unpersist()
+    return outcomes
+
+
 def run_batches(spark: SparkSession, layout: Layout, batches: Iterable[tuple[str, str]],
                 workers: int = 6) -> list[dict]:
     """Run landed batches (domain, date) from raw to gold, past those that fail; returns each one's outcome.
 
     ``state`` is ``ok``, or the first layer that refused the batch: ``manifest``, ``silver`` or
     ``gold``. It is ``error`` if a step broke for another reason, which is logged. Rows that a
-    layer did not write count as 0. Batches share nothing, so they run concurrently; each
-    replaces its own folders only, and a layer that fails keeps its earlier output. Seed KPIs
-    cover the whole history, so they are written once, after all batches.
+    layer did not write count as 0. The batches of a domain go through each layer together, so a
+    long history takes few Spark jobs. If that breaks, for example on one unreadable file, they
+    run one by one, so no batch changes another's outcome. Only the folders of these batches are
+    replaced, and a layer that fails keeps its earlier output. Gold tables that exist already are
+    replaced batch by batch. Seed KPIs cover the whole history, so they are written once, after
+    all batches.
     """
     def one(domain: str, date: str) -> dict:
         outcome, step = {"domain": domain, "execution_date": date, "bronze_rows": 0, "silver_rows": 0}, "manifest"
@@ -325,8 +427,17 @@ def run_batches(spark: SparkSession, layout: Layout, batches: Iterable[tuple[str
             step = "error"
         return outcome | {"state": step}
 
+    def together(domain: str, dates: list[str]) -> dict[str, dict]:
+        try:
+            return _run_together(spark, layout, domain, dates)
+        except Exception:
+            log.exception("%s: the batches broke together and now run one by one", domain)
+            return dict(zip(dates, in_parallel([lambda d=d: one(domain, d) for d in dates], workers)))
+
     batches = [(validate_domain(domain), validate_date(date)) for domain, date in batches]
-    outcomes = in_parallel([lambda b=b: one(*b) for b in batches], workers)
+    dates = {domain: sorted({d for name, d in batches if name == domain}) for domain, _ in batches}
+    done = dict(zip(dates, in_parallel([lambda n=n, d=d: together(n, d) for n, d in dates.items()], workers)))
+    outcomes = [done[domain][date] for domain, date in batches]
     seeds = [o["execution_date"] for o in outcomes if o["domain"] == "semillero" and o["state"] == "ok"]
     if seeds:
         run_gold(spark, layout, "semillero", max(seeds))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,12 @@ def write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_batches(rows: DataFrame, folder: str) -> None:
+    """Replace the batch of every ``execution_date`` in ``rows`` in one write; other batches stay."""
+    (rows.withColumnRenamed("execution_date", "date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(folder))
+
+
 def read_batch(spark: SparkSession, path: str | list[str], schema=None) -> DataFrame:
     """Read one Parquet batch (or several), optionally through an expected schema."""
     reader = spark.read
@@ -149,13 +156,24 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def rename_new(spark: SparkSession, path: str, new_path: str) -> None:
-    """Rename a file to a name that must still be free."""
+    """Rename a file or folder to a name that must still be free."""
     fs, hpath = _fs(spark, path)
     target = _fs(spark, new_path)[1]
     if fs.exists(target) or not fs.rename(hpath, target):
         raise FileExistsError(f"{new_path} was written by another job")
 
 
+def place_tables(spark: SparkSession, staged: str, place: Callable[[str], str]) -> set[str]:
+    """Move each ``date=`` folder in ``staged`` to ``place(date)``, which must still be free; returns the dates."""
+    dates = {n.removeprefix("date=") for n in file_names(spark, staged) if n.startswith("date=")}
+    for date in dates:
+        write_text(spark, f"{staged}/date={date}/_SUCCESS", "")
+        fs, target = _fs(spark, place(date))
+        fs.mkdirs(target.getParent())
+        rename_new(spark, f"{staged}/date={date}", place(date))
+    return dates
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a manifest) through the Hadoop FileSystem API."""
     fs, hpath = _fs(spark, path)

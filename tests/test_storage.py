@@ -308,6 +308,66 @@ def test_backfill_goes_on_past_failed_batches(spark, sf001, layout):
     assert _digest(layout.batch_dir("silver", "cereales", days[0])) == kept
 
 
+def _land_days(spark, tables, layout, domain, days, rows=150):
+    """The same few landing rows under made-up batch labels."""
+    raw = read_landing(spark, tables, domain).limit(rows).drop("execution_date")
+    labels = spark.createDataFrame([(d,) for d in days], "execution_date string")
+    P.land_raw_batches(raw.crossJoin(F.broadcast(labels)), layout, domain, "t")
+
+
+def test_a_long_backfill_takes_few_more_jobs_than_a_short_one(spark, sf001, layout):
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    taken = []
+    for month, days in (("01", 2), ("02", 12)):
+        dates = [f"2026-{month}-{d + 1:02}" for d in range(days)]
+        _land_days(spark, sf001, layout, "cereales", dates)
+        before = last_job()
+        assert {o["state"] for o in P.run_batches(spark, layout, [("cereales", d) for d in dates])} == {"ok"}
+        taken.append(last_job() - before)
+    assert taken[1] < 2 * taken[0]
+
+
+@pytest.mark.parametrize("domain", ["cerdos", "insumos", "camiones"])
+def test_batches_run_together_store_what_single_runs_store(spark, odd, layout, domain):
+    P.land_raw_batches(read_landing(spark, odd, domain), layout, domain, "t")
+    dates = [r[0] for r in read_landing(spark, odd, domain).select("execution_date").distinct().collect()]
+    single = Layout(layout.raw, f"{layout.bronze}_1", f"{layout.silver}_1", f"{layout.gold}_1")
+    outcomes = P.run_batches(spark, layout, [(domain, d) for d in dates])
+    for date, outcome in zip(dates, outcomes):
+        counts = P.run_bronze(spark, single, domain, date), P.run_silver(spark, single, domain, date)
+        assert (outcome["bronze_rows"], outcome["silver_rows"]) == (counts[0]["valid_rows"], counts[1]["silver_rows"])
+        folders = [(P.Layout.batch_dir, "bronze", domain, date), (P.Layout.batch_dir, "silver", domain, date)]
+        if domain != "cerdos":
+            folders.append((P.Layout.batch_dir, "bronze", f"{domain}_quarantine", date))
+        try:
+            P.run_gold(spark, single, domain, date)
+            assert outcome["state"] == "ok"
+        except EmptyBatchError:
+            assert outcome["state"] == "gold"
+        tables = [t for t in P.gold_tables(P.read_silver(spark, single, domain, date), domain)
+                  if os.path.exists(single.gold_table_dir(domain, t, date))]
+        assert tables
+        folders += [(P.Layout.gold_table_dir, domain, t, date) for t in tables]
+        for place, *names in folders:
+            got, want = (spark.read.parquet(place(where, *names)) for where in (layout, single))
+            assert got.dtypes == want.dtypes and rows_of_spark(got) == rows_of_spark(want), names
+        if domain == "insumos":  # largest first, in the stored file too
+            largest = [spark.read.parquet(where.gold_table_dir(domain, "kpi_sucursal", date)).collect() for where in (layout, single)]
+            assert largest[0] == largest[1]
+
+
+def test_an_unreadable_batch_leaves_the_others_alone(spark, sf001, layout):
+    days = ["2026-01-01", "2026-01-02", "2026-01-03"]
+    _land_days(spark, sf001, layout, "cereales", days)
+    for path in glob.glob(os.path.join(layout.batch_dir("raw", "cereales", days[1]), "*.csv")):
+        with open(path) as f:
+            text = f.read()
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+        with open(path, "w") as f:  # a header whose first two columns are swapped on purpose
+            f.write(text.replace("event_id,event_timestamp", "event_timestamp,event_id", 1))
+    assert [o["state"] for o in P.run_batches(spark, layout, [("cereales", d) for d in days])] == ["ok", "error", "ok"]
+
+
 def test_treatments_come_back_unchanged(spark, layout):
     from agrolake.plans.batch_runs import ingest_treatments
     # Made-up values that are easily lost on the way through a text format.
