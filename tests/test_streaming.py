@@ -69,6 +69,19 @@ def test_daily_stream_updates_late_days(spark, odd, layout):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_daily_stream_keeps_its_small_state_in_few_partitions(spark, odd, layout):
+    name, ckpt = "spark.sql.shuffle.partitions", os.path.join(layout.gold, "ckpt")
+    usual = spark.conf.get(name)
+    P.land_raw_batches(read_landing(spark, odd, "insumos").limit(50), layout, "insumos", "test")
+    spark.conf.set(name, "40")
+    try:
+        jobs.supplies_daily_stream(spark, layout, ckpt, os.path.join(layout.gold, "daily"))
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, usual)
+    assert len([n for n in os.listdir(os.path.join(ckpt, "state", "0")) if n.isdigit()]) == jobs.SMALL_STATE
+
+
 @pytest.mark.parametrize("job,sql", [
     (stream_runs.stream_bronze_trucks, trucks.BRONZE_TRUCKS_SQL),
     (stream_runs.stream_supplies_daily, stream_runs.STREAM_SUPPLIES_DAILY_SQL),
