@@ -377,7 +377,9 @@ def _run_together(spark: SparkSession, layout: Layout, domain: str, dates: list[
     silver = plan(domain).silver_rows(stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["execution_date"]: r["count"] for r in silver.groupBy("execution_date").count().collect()}
-        write_batches(silver.hint("rebalance", F.col("execution_date")), layout.domain_dir("silver", domain))
+        # The search for the newest truck rows spreads each batch over all tasks; other domains' rows still lie batch by batch.
+        gathered = silver.hint("rebalance", F.col("execution_date")) if domain == "camiones" else silver
+        write_batches(gathered, layout.domain_dir("silver", domain))
         for date, rows in counts.items():
             outcomes[date].update(silver_rows=rows, state="ok")
         if EMPTY_POLICY[domain][2] != FAIL:

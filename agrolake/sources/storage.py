@@ -81,7 +81,7 @@ def write_batch(df: DataFrame, path: str) -> None:
 
 def write_batches(rows: DataFrame, folder: str) -> None:
     """Replace the batch of every ``execution_date`` in ``rows`` in one write; other batches stay."""
-    (rows.withColumnRenamed("execution_date", "date").write.mode("overwrite")
+    (rows.withColumnRenamed("execution_date", "date").write.mode("overwrite").option("compression", "zstd")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(folder))
 
 
