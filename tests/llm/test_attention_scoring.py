@@ -99,6 +99,14 @@ def test_rare_pairs_count_like_frequent_ones(spark, sf0001, monkeypatch):
     assert scores[1] == pytest.approx(scores[0], rel=1e-5)
 
 
+def test_pairs_are_rare_only_beyond_the_limit(spark):
+    counts = ", ".join(f"{n} long" for n in scoring.KIND_COUNTS)
+    often, once = [50_000_000] * scoring.KINDS, [1] + [0] * (scoring.KINDS - 1)
+    words = spark.createDataFrame([(b"harvesting", *often), (b"zyxwvutsrq", *once)], f"word binary, {counts}")
+    _, rare = scoring.subword_counts(words, scoring.tokenizer_json())
+    assert rare.count() == 0
+
+
 def test_training_reads_texts_from_start_to_end(spark):
     counts = made_up_counts()
     usual = np.random.default_rng(2).choice(counts.pairs % scoring.VOCABULARY, 1000)
